@@ -1,0 +1,76 @@
+"""Write first, then publish.
+
+Jobs write to new folders only. A small numbered JSON file then says which folders are current, so
+a job that stops midway changes nothing that a reader sees, and no job ever deletes stored data.
+"""
+
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from tilth import files
+
+
+def new_folder_name() -> str:
+    """A unique name that sorts by the time it was made."""
+    return f"{datetime.now(UTC):%Y%m%dt%H%M%S}-{uuid4().hex[:8]}"
+
+
+class Versions:
+    """The numbered JSON files of one table or output. The highest is the current state."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = f"{folder}/_versions"
+        self._number: int | None = None
+        self._state: dict = {}
+
+    def current(self) -> dict:
+        """The current state; empty before the first update."""
+        number = self._highest_listed() if self._number is None else self._number
+        while files.exists(self._spark, self._path(number + 1)):
+            number += 1
+        if number and number != self._number:
+            self._state = json.loads(files.read_text(self._spark, self._path(number)))
+        self._number = number
+        return self._state
+
+    def update(self, change: Callable[[dict], dict]) -> None:
+        """Publish ``change(state)``, starting over from the newer state if another writer was faster."""
+        while True:
+            text = json.dumps(change(self.current()))
+            if files.create_text(self._spark, self._path(self._number + 1), text):
+                return
+
+    def _highest_listed(self) -> int:
+        stems = (name.removesuffix(".json") for name in files.list_names(self._spark, self._folder))
+        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
+
+class Output:
+    """A folder of exported files, or a saved model, that each run replaces as a whole."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder.rstrip("/")
+        self._versions = Versions(spark, self.folder)
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """Gives a new folder to write to, which becomes the current one if the block succeeds."""
+        name = new_folder_name()
+        yield f"{self.folder}/{name}"
+        self._versions.update(lambda _: {"current": name})
+
+    def current(self) -> str:
+        """The folder of the last run that succeeded."""
+        state = self._versions.current()
+        if not state:
+            raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        return f"{self.folder}/{state['current']}"
