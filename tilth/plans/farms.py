@@ -100,7 +100,7 @@ def anomaly_hotspots(
         .where("stressed")
     )
     position = ["latitude", "longitude"]
-    located = farms.select("farm_id", *position).where(F.least(*(is_finite(F.col(c)) for c in position)))
+    located = farms.select("farm_id", *position).where(is_finite(farms.latitude) & is_finite(farms.longitude))
     cell = _cell(*(F.floor(F.col(name) * cells_per_degree) for name in position))
     placed = first_per_key(located, ["farm_id"], position).join(stressed, "farm_id")
     placed = materialize(placed.select("farm_id", cell.alias("node")), "stressed-farms")

@@ -8,18 +8,39 @@ warehouse, which makes them a way to try a delivery out before loading it.
 DuckDB's dialect. The tests hold each function to its statement.
 """
 
+import inspect
+import pkgutil
 import re
-from importlib.resources import files
+from collections.abc import Callable
+from importlib import import_module, resources
 
+from pyspark.sql import DataFrame
+
+_STATEMENTS = resources.files(__name__) / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = (import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def has_statement(name: str) -> bool:
+    return (_STATEMENTS / f"{name}.sql").is_file()
+
+
 def sql_statement(name: str) -> str:
-    """The SQL of a query, preceded by the shared relations that its ``-- uses:`` line names."""
+    """The SQL of a query, preceded by the shared relations ``_<name>.sql`` that it ``-- uses:``."""
     relations: dict[str, str] = {}
 
     def read(file_name: str) -> str:
-        text = (files(__name__) / "sql" / f"{file_name}.sql").read_text(encoding="utf-8")
+        text = (_STATEMENTS / f"{file_name}.sql").read_text(encoding="utf-8")
         for used in " ".join(_USES.findall(text)).split():
             relations.setdefault(used, read(f"_{used}"))
         return text
