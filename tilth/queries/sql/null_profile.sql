@@ -1,15 +1,15 @@
 WITH cells AS (
     SELECT 'farm_survey' AS table_name, * FROM (UNPIVOT (
         SELECT {'kind': typeof(first(COLUMNS(*))), 'total': count(*), 'present': count(COLUMNS(*)),
-                'nans': count(*) FILTER (suffix(COLUMNS(*)::VARCHAR, 'nan'))} FROM farm_survey
+                'nans': count(nullif(suffix(COLUMNS(*)::VARCHAR, 'nan'), false))} FROM farm_survey
     ) ON COLUMNS(*))
     UNION ALL SELECT 'crop_samples', * FROM (UNPIVOT (
         SELECT {'kind': typeof(first(COLUMNS(*))), 'total': count(*), 'present': count(COLUMNS(*)),
-                'nans': count(*) FILTER (suffix(COLUMNS(*)::VARCHAR, 'nan'))} FROM crop_samples
+                'nans': count(nullif(suffix(COLUMNS(*)::VARCHAR, 'nan'), false))} FROM crop_samples
     ) ON COLUMNS(*))
     UNION ALL SELECT 'sensor_feed', * FROM (UNPIVOT (
         SELECT {'kind': typeof(first(COLUMNS(*))), 'total': count(*), 'present': count(COLUMNS(*)),
-                'nans': count(*) FILTER (suffix(COLUMNS(*)::VARCHAR, 'nan'))} FROM sensor_feed
+                'nans': count(nullif(suffix(COLUMNS(*)::VARCHAR, 'nan'), false))} FROM sensor_feed
     ) ON COLUMNS(*))
 )
 SELECT table_name, name AS column_name,
