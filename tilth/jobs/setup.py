@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators.columns import union_all
-from tilth.plans.views import SOURCES, VIEWS
+from tilth.plans.views import SOURCES, VIEWS, view_sql
 from tilth.session import small_frame
 from tilth.warehouse.star import REGIONS, STAR_TABLES, MissingTableError
 from tilth.warehouse.table import Load
@@ -59,10 +59,19 @@ def publish_views(warehouse: Warehouse) -> None:
     tables = {placeholder: _registered(warehouse, table.name) for placeholder, table in SOURCES.items()}
     for name, text in VIEWS.items():
         stored = f"{warehouse.database}.{name}"
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {stored} AS {text.format(**tables)}")
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {stored} AS {view_sql(text, tables)}")
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {stored}")
 
 
+def use_in_session(warehouse: Warehouse) -> None:
+    """Name all tables, as they are now, and the five views in this session. It needs no database."""
+    for table in warehouse.tables():
+        table.read().createOrReplaceTempView(table.name)
+    tables = {placeholder: table.name for placeholder, table in SOURCES.items()}
+    for name, text in VIEWS.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {view_sql(text, tables)}")
+
+
 def describe_views(warehouse: Warehouse) -> DataFrame:
     """The rows and columns that a SQL query on each published view returns."""
     published = {name: warehouse.spark.sql(f"SELECT * FROM {warehouse.database}.{name}") for name in VIEWS}

@@ -18,6 +18,15 @@ def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_bytes
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """``lookup`` with a size that Spark can plan by.
+
+    Spark takes an aggregate to be as large as its input, and would start shuffling the other side of
+    a join before finding out otherwise. So unless even that estimate is small, it is written out.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
@@ -27,8 +36,7 @@ def join_lookup(
     each hot key spread over several tasks. ``where`` is a further join condition. Apart from the
     keys ``on``, the two sides must not share a column name.
     """
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup, "lookup")
+    lookup = measured(lookup)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), on, how, where)
     salted_rows, copied_lookup = _salt(rows, lookup, on)

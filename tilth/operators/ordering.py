@@ -16,14 +16,18 @@ from tilth.scratch import materialize
 BLOCK = "_block"
 
 
+def spread_by_range(rows: DataFrame, order: Order) -> DataFrame:
+    """Partition ``rows`` into evenly sized, consecutive ranges of ``order``."""
+    # The input partition is the last key, so that a long run of equal rows can be cut too.
+    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+
+
 def cut_into_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """Sort ``rows`` into evenly sized blocks, numbered in that order by the column ``BLOCK``.
 
     The cuts come from a sample, so materialize the result before using it more than once.
     """
-    # The input partition is the last sort key, so that a long run of equal rows can be cut too.
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    return ranges.sortWithinPartitions(*order).withColumn(BLOCK, F.spark_partition_id()).drop("_origin")
+    return spread_by_range(rows, order).sortWithinPartitions(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:

@@ -51,6 +51,20 @@ def not_null_violations(star: Star) -> DataFrame:
     )
 
 
+def season_length_problems(harvests: DataFrame) -> DataFrame:
+    """The harvests that fail the days check, with the length that their dates give and the likely cause."""
+    dated_days = F.datediff("harvest_date", "sowing_date").cast("bigint")
+    problem = (
+        F.when(dated_days.isNull(), "date missing")
+        .when(dated_days < 0, "dates reversed")
+        .when(F.isnull("total_days"), "length missing")
+        .otherwise("length differs")
+    )
+    reported = ("yield_id", "farm_id", "sowing_date", "harvest_date", "total_days")
+    failing = harvests.where(F.col("days_check") == 0)
+    return failing.select(*reported, dated_days.alias("dated_days"), problem.alias("problem"))
+
+
 def orphan_readings(readings: DataFrame, farms: DataFrame) -> DataFrame:
     """The farms that send readings without being registered. Readings without a farm form one group."""
     return (

@@ -48,22 +48,28 @@ def approximate_fences(
     readings: DataFrame, regions: DataFrame, factor: float = FENCE_FACTOR, rank_error: float = 0.0005
 ) -> DataFrame:
     """Fences per region, crop and watched measure, from one pass with mergeable quantile sketches."""
-    summaries = (
+    shares, accuracy = list(QUARTILES.values()), round(1 / rank_error)
+    groups = (
+        readings.where(F.isnotnull("crop_type"))
+        .groupBy("region_id", "crop_type")
+        .agg(
+            *(F.count(name).alias(f"{name}_count") for name in WATCHED_MEASURES),
+            *(F.percentile_approx(name, shares, accuracy).alias(name) for name in WATCHED_MEASURES),
+        )
+    )
+    per_metric = (
         F.struct(
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, list(QUARTILES.values()), round(1 / rank_error)).alias("quartiles"),
-        ).alias(name)
+            F.lit(name).alias("metric"),
+            F.col(f"{name}_count").alias("value_count"),
+            *(F.col(name)[place].alias(quartile) for place, quartile in enumerate(QUARTILES)),
+        )
         for name in WATCHED_MEASURES
     )
-    groups = readings.where(F.isnotnull("crop_type")).groupBy("region_id", "crop_type").agg(*summaries)
     return (
         with_region_name(groups, regions)
-        .unpivot(["region_name", "crop_type"], list(WATCHED_MEASURES), "metric", "summary")
-        .select("region_name", "crop_type", "metric", "summary.*")
+        .select("region_name", "crop_type", F.inline(F.array(*per_metric)))
         .where(F.col("value_count") > 0)
-        .withColumns({name: F.col("quartiles")[place] for place, name in enumerate(QUARTILES)})
         .withColumns(_fences(factor))
-        .drop("quartiles")
     )
 
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tilth.functions.agronomy import INSTRUMENT_RANGES
+from tilth.functions.temporal import utc_date
 from tilth.functions.text import standard_crop_name
 from tilth.operators.columns import union_all
 from tilth.operators.quantiles import exact_quantiles
+from tilth.sources.weather_replies import SLOTS_PER_REPLY
 
 
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,3 +87,27 @@ def crop_spellings(crop_names: Mapping[str, DataFrame], profiled_in: Sequence[st
         )
         .withColumn("has_profile", has_profile)
     )
+
+
+def reply_completeness(parsed: DataFrame) -> DataFrame:
+    """Per region and UTC day of fetching, how many replies failed or came short, and the slots received."""
+    slots = F.array_size("slots")
+    return parsed.groupBy("region_id", utc_date("fetched_at").alias("fetched_on")).agg(
+        F.count("*").alias("replies"),
+        F.count("message").alias("rejected_replies"),
+        F.count_if(slots < SLOTS_PER_REPLY).alias("short_replies"),
+        F.zeroifnull(F.sum(slots)).alias("slots"),
+        (F.count("*") * SLOTS_PER_REPLY).alias("expected_slots"),
+    )
+
+
+def clamped_values(messages: DataFrame) -> DataFrame:
+    """Per sensor and measure with values beyond the instrument's range: how many, and how extreme."""
+    beyond = (F.when(~F.col(name).between(*limits), F.col(name)).alias(name) for name, limits in INSTRUMENT_RANGES.items())
+    return (
+        messages.select("sensor_id", *beyond)
+        .unpivot("sensor_id", list(INSTRUMENT_RANGES), "metric", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("sensor_id", "metric")
+        .agg(F.count("*").alias("clamped"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    )

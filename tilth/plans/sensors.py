@@ -1,57 +1,92 @@
-"""Each sensor's readings in time order. A busy sensor is worked on day by day, never in one piece."""
+"""Each sensor's readings in time order. A busy sensor is worked on week by week, never in one piece."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.temporal import DAY, period_number, whole_second
+from tilth.functions.temporal import SECOND, period_number
 from tilth.operators.joins import join_lookup
-from tilth.operators.ordering import neighbours, running_totals
+from tilth.operators.ordering import neighbours
 from tilth.scratch import materialize
 
+# Stored times are whole seconds, so no sensor has more than 604,800 distinct ones in a block.
+_BLOCK = timedelta(weeks=1)
+
 
 def anomaly_episodes(readings: DataFrame) -> DataFrame:
-    """Runs of flagged moments of one sensor. Only an unflagged moment ends a run, never a silence."""
+    """Runs of flagged moments of one sensor. Only a calm moment ends a run, never a silence."""
     moments = (
         readings.dropna(subset=["sensor_id", "reading_ts"])
         .groupBy("sensor_id", "reading_ts")
         .agg(
-            (1 - F.max("anomaly_flag")).alias("calm"),
-            F.min("soil_moisture_pct").alias("min_moisture"),
-            F.max("temperature_c").alias("max_temp"),
+            (F.max("anomaly_flag") == 0).alias("calm"),
+            F.min("soil_moisture_pct").alias("moisture"),
+            F.max("temperature_c").alias("temp"),
         )
     )
-    # The moments of one episode all have the same number of calm moments before them.
-    counted = running_totals(moments, ["sensor_id"], "reading_ts", period_number("reading_ts", DAY), ["calm"])
+    runs = _runs_in_blocks(moments.withColumn("block", period_number("reading_ts", _BLOCK)))
+
+    # Only a block's first and last run can reach into other blocks. All others are complete, and
+    # stay among themselves.
+    runs = runs.withColumn("inside", F.when((F.col("run") > 0) & ~F.col("is_last"), F.col("block")))
+    in_order = Window.partitionBy("sensor_id", "inside").orderBy("block", "run")
     return (
-        counted.where(F.col("calm") == 0)
-        .groupBy("sensor_id", "running_calm")
+        runs.withColumn("episode", F.count_if(F.col("run") > 0).over(in_order))
+        .where(F.col("moments") > 0)
+        .groupBy("sensor_id", "inside", "episode")
         .agg(
-            F.min("reading_ts").alias("start_ts"),
-            F.max("reading_ts").alias("end_ts"),
-            F.count("*").alias("moments"),
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("moments").alias("moments"),
             F.min("min_moisture").alias("min_moisture"),
             F.max("max_temp").alias("max_temp"),
         )
-        .drop("running_calm")
+        .drop("inside", "episode")
+    )
+
+
+def _runs_in_blocks(moments: DataFrame) -> DataFrame:
+    """Run ``n`` of a block holds the flagged moments, perhaps none, that follow its ``n``th calm one."""
+    in_block = Window.partitionBy("sensor_id", "block").orderBy("reading_ts")
+    placed = moments.select(
+        "*",
+        F.count_if("calm").over(in_block.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
+        F.lead("reading_ts").over(in_block).isNull().alias("is_last"),
+    )
+
+    def flagged(name: str) -> Column:
+        return F.when(~F.col("calm"), F.col(name))
+
+    return (
+        placed.where(~F.col("calm") | F.col("is_last"))
+        .groupBy("sensor_id", "block", "run")
+        .agg(
+            F.bool_or("is_last").alias("is_last"),
+            F.min(flagged("reading_ts")).alias("start_ts"),
+            F.max(flagged("reading_ts")).alias("end_ts"),
+            F.count(flagged("reading_ts")).alias("moments"),
+            F.min(flagged("moisture")).alias("min_moisture"),
+            F.max(flagged("temp")).alias("max_temp"),
+        )
     )
 
 
 def reporting_gaps(readings: DataFrame, times_usual: float = 3) -> DataFrame:
     """Silences longer than ``times_usual`` times the sensor's own median interval."""
-    moments = (
-        readings.dropna(subset=["sensor_id", "reading_ts"])
-        .select("sensor_id", whole_second("reading_ts").alias("gap_end"))
-        .distinct()
+    seconds = readings.select("sensor_id", F.unix_seconds("reading_ts").alias("second")).dropna().distinct()
+    pairs = neighbours(seconds, "sensor_id", "second", F.floor(F.col("second") / (_BLOCK // SECOND)))
+    intervals = materialize(
+        pairs.select("sensor_id", "second", (F.col("second") - F.col("previous")).alias("gap_seconds")), "intervals"
     )
-    intervals = neighbours(moments, "sensor_id", "gap_end", period_number("gap_end", DAY)).select(
-        "sensor_id",
-        F.col("previous").alias("gap_start"),
-        "gap_end",
-        (F.unix_seconds("gap_end") - F.unix_seconds("previous")).alias("gap_seconds"),
-    )
-    intervals = materialize(intervals, "intervals")
     # The median keeps a count per distinct length. Those lengths add up to no more than the time
     # span, so a year allows fewer than 8,000 of them, whatever the number of readings.
     paces = intervals.groupBy("sensor_id").agg(F.median("gap_seconds").alias("usual_seconds"))
     is_gap = F.col("gap_seconds") > times_usual * F.col("usual_seconds")
-    return join_lookup(intervals, paces, ["sensor_id"], where=is_gap)
+    return join_lookup(intervals, paces, ["sensor_id"], where=is_gap).select(
+        "sensor_id",
+        F.timestamp_seconds(F.col("second") - F.col("gap_seconds")).alias("gap_start"),
+        F.timestamp_seconds("second").alias("gap_end"),
+        "gap_seconds",
+        "usual_seconds",
+    )

@@ -8,8 +8,10 @@ from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilth.functions.agronomy import LOG_SEVERITY
+from tilth.operators.joins import measured
 from tilth.operators.selection import newest_rows
 from tilth.plans.regions import region_lookup
 from tilth.warehouse.star import CROPS, FARMS, HARVESTS, READINGS, REGIONS, WEATHER, Star
@@ -26,13 +28,10 @@ SOURCES = {
     "weather": WEATHER,
 }
 
-# A join on farm and time, where a ranking window would send all of a large farm to one task.
-NEWEST_PER_FARM = """
-    SELECT *
-    FROM {readings}
-    LEFT SEMI JOIN (SELECT farm_id, max(reading_ts) AS reading_ts FROM {readings} GROUP BY farm_id)
-        USING (farm_id, reading_ts)
-"""
+NEWEST_TIMES = "SELECT farm_id, max(reading_ts) AS reading_ts FROM {readings} GROUP BY farm_id"
+
+# A join on farm and time, because a ranking window would send all of a farm's ties to one task.
+NEWEST_PER_FARM = "SELECT * FROM {readings} LEFT SEMI JOIN {newest_times} USING (farm_id, reading_ts)"
 
 LATEST_READINGS = f"""
     SELECT {", ".join(f"newest.{name}" for name in READINGS.columns)},
@@ -54,7 +53,7 @@ FARM_TOTALS = """
 
 # The figures are defined over all pairs of a reading and a harvest of the same farm. Those pairs
 # are never formed: each side is summed up per farm and weighted by the other side's row count.
-ZONES_FROM_FARM_TOTALS = """
+ZONE_SUMMARY = """
     SELECT region_name,
            count(farm_id) AS active_farms,
            round(try_divide(sum(weight * moisture_sum), sum(weight * moisture_count)), 2) AS avg_moisture,
@@ -77,8 +76,6 @@ ZONES_FROM_FARM_TOTALS = """
     GROUP BY region_id, region_name
 """
 
-ZONE_SUMMARY = ZONES_FROM_FARM_TOTALS.replace("{farm_totals}", f"({FARM_TOTALS})")
-
 ANOMALY_LOG = f"""
     SELECT reading_id, reading_ts, listed.region_name, crop_type, sensor_id, farm_id,
            soil_moisture_pct, temperature_c, humidity_pct,
@@ -121,20 +118,44 @@ VIEWS: Mapping[str, str] = {
     "vw_sensor_weather": SENSOR_WEATHER,
 }
 
+# Placeholders that stand for a summary of the readings.
+_SUMMARIES = {"newest_times": NEWEST_TIMES, "farm_totals": FARM_TOTALS}
+
+
+def view_sql(text: str, table_names: Mapping[str, str]) -> str:
+    """One of the texts above as complete SQL over catalog tables."""
+    summaries = {name: f"({summary.format(**table_names)})" for name, summary in _SUMMARIES.items()}
+    return text.format(**table_names, **summaries)
+
 
 def evaluate(text: str, **tables: DataFrame) -> DataFrame:
-    """One of the texts above over the given DataFrames, which may be streams."""
+    """One of the texts above over the given DataFrames. Summaries that are not given are computed."""
+    wanted = _placeholders(text) - tables.keys()
+    if "newest_times" in wanted:
+        tables["newest_times"] = measured(evaluate(NEWEST_TIMES, readings=tables["readings"]))
+    if "farm_totals" in wanted:
+        tables["farm_totals"] = evaluate(FARM_TOTALS, readings=tables["readings"])
     if "regions" in tables:
         tables["regions"] = region_lookup(tables["regions"])
     return next(iter(tables.values())).sparkSession.sql(text, **tables)
 
 
 def view(text: str, star: Star) -> DataFrame:
-    """A view over ``star``, of which it opens only the tables that it names."""
-    names = {name for _, name, _, _ in Formatter().parse(text) if name}
+    """A view over ``star``, of which it opens only the tables that it needs."""
+    names = {"readings" if name in _SUMMARIES else name for name in _placeholders(text)}
     return evaluate(text, **{name: star.read(SOURCES[name]) for name in names})
 
 
 def recent_anomalies(star: Star, count: int = RECENT_ANOMALIES) -> DataFrame:
     """The newest rows of the anomaly log."""
     return newest_rows(view(ANOMALY_LOG, star), count, "reading_ts", "reading_id")
+
+
+def anomalies_by_severity(star: Star) -> DataFrame:
+    """The anomaly log sorted from critical to normal, and within a grade from new to old."""
+    grade = F.array_position(F.lit(["Critical", "Warning", "Normal"]), F.col("severity"))
+    return view(ANOMALY_LOG, star).orderBy(grade, F.desc("reading_ts"), F.desc("reading_id"))
+
+
+def _placeholders(text: str) -> set[str]:
+    return {name for _, name, _, _ in Formatter().parse(text) if name}

@@ -3,16 +3,17 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilth.dataset import Dataset
 from tilth.jobs import loads, setup
-from tilth.jobs.cleaning import CROP_FILES, FARM_FILES, Cleaned, clean_lines
+from tilth.jobs.cleaning import FILE_KINDS, Cleaned, clean_lines
 from tilth.jobs.rebuild import RawDeliveries, rebuild
+from tilth.operators.columns import union_all
 from tilth.scratch import scratch_database, scratch_folder
-from tilth.warehouse.star import CROPS, FARMS, HARVESTS, READINGS, REGIONS, WEATHER
+from tilth.warehouse.star import HARVESTS, READINGS, REGIONS, WEATHER
 
 _DELIVERY = "trial"
-_FILE_KINDS = {"farms": FARM_FILES, "crops": CROP_FILES}
 
 
 def clean_farm_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +26,17 @@ def clean_crop_csv(spark: SparkSession, folder: str) -> DataFrame:
     return _clean(Dataset(spark, folder), "crops").rows
 
 
+def quarantined_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw CSV lines that cleaning sets aside, each with its reason."""
+    data = Dataset(spark, folder)
+    return union_all(_clean(data, kind).quarantine.select(F.lit(kind).alias("file_kind"), "*") for kind in FILE_KINDS)
+
+
+def farm_cleaning_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """The nulls in each column of the cleaned farm file, before and after defaults are filled in."""
+    return _clean(Dataset(spark, folder), "farms").null_counts
+
+
 def create_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Create the six tables, seed the regions, and list the columns that the catalog reports."""
     regions = Dataset(spark, folder).regions
@@ -71,9 +83,11 @@ def load_fact_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_fact_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich the sensor messages, append them to the stored readings, and return the new rows."""
+    """Enrich and append the sensor messages, their ids following the stored ones; return the new rows."""
     data = Dataset(spark, folder)
-    warehouse = data.scratch_warehouse(REGIONS, READINGS)
+    warehouse = data.scratch_warehouse(REGIONS)
+    # An append reads nothing but the highest id, so the largest table stays where it is.
+    warehouse.table(READINGS).continue_ids_of(data.table("sensor_readings"))
     written = loads.load_messages(warehouse, data.table("sensor_feed"), _DELIVERY)
     return warehouse.table(READINGS).read(written.parts).select("msg_id", *READINGS.columns)
 
@@ -118,4 +132,4 @@ def raw_to_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean(data: Dataset, kind: str) -> Cleaned:
-    return clean_lines(data.csv_lines(kind), scratch_folder(data.spark, f"cleaned-{kind}"), _FILE_KINDS[kind])
+    return clean_lines(data.csv_lines(kind), scratch_folder(data.spark, f"cleaned-{kind}"), FILE_KINDS[kind])

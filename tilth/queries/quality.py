@@ -7,7 +7,8 @@ from tilth.dataset import Dataset, open_star
 from tilth.functions.text import title_case
 from tilth.jobs import verification
 from tilth.operators.selection import drop_copies
-from tilth.plans import audits, profiling
+from tilth.plans import audits, json_loads, profiling
+from tilth.sources.json_lines import parse_reading_lines
 from tilth.sources.weather_replies import parse_replies, rejected_replies
 
 # The columns of each delivery whose values come from a short list, or should.
@@ -63,6 +64,21 @@ def rejected_weather_replies(spark: SparkSession, folder: str) -> DataFrame:
     return rejected_replies(parse_replies(Dataset(spark, folder).table("weather_replies")))
 
 
+def weather_reply_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region and day of fetching, the forecast slots received against the 40 expected per reply."""
+    return profiling.reply_completeness(parse_replies(Dataset(spark, folder).table("weather_replies")))
+
+
+def json_load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each JSON-lines load with its good and bad lines, and whether it stays within its budget."""
+    return json_loads.outcomes(parse_reading_lines(Dataset(spark, folder).table("reading_lines")))
+
+
+def clamped_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The sensors that send values beyond their instrument's range, which ingest would silently clamp."""
+    return profiling.clamped_values(Dataset(spark, folder).table("sensor_feed"))
+
+
 def verify_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The after-load checks on counts, orphans and coverage, each passed or failed."""
     data = Dataset(spark, folder)
@@ -77,6 +93,16 @@ def key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return verification.audit_keys(open_star(spark, folder))
 
 
+def not_null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each column that is declared not null, with the rows in which it is null."""
+    return audits.not_null_violations(open_star(spark, folder))
+
+
+def season_length_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored harvests whose reported season length does not agree with their dates, and why."""
+    return audits.season_length_problems(open_star(spark, folder).harvests)
+
+
 def orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The farms that send readings without being registered."""
     star = open_star(spark, folder)

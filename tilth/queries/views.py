@@ -26,6 +26,11 @@ def vw_anomaly_log_recent(spark: SparkSession, folder: str) -> DataFrame:
     return views.recent_anomalies(open_star(spark, folder))
 
 
+def anomaly_log_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole anomaly log in the order to work through it: most severe first, then newest."""
+    return views.anomalies_by_severity(open_star(spark, folder))
+
+
 def vw_yield_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Each harvest with its farm's practices and its crop's ideal nutrients and pH."""
     return views.view(views.YIELD_ANALYSIS, open_star(spark, folder))

@@ -7,10 +7,13 @@ from pyspark.sql.types import StructType
 from tilth.operators.columns import nan_to_null
 from tilth.operators.ordering import number_rows
 
+# A malformed record fails the read, and so does a CSV header that differs from the schema.
+_STRICT = {"mode": "FAILFAST", "timeZone": "UTC", "header": True, "enforceSchema": False, "escape": '"'}
+
 
 def read_records(spark: SparkSession, path: str, schema: StructType, kind: str = "parquet") -> DataFrame:
-    """Parquet or JSON records under a declared schema. A malformed record fails the read."""
-    return nan_to_null(spark.read.load(path, kind, schema, mode="FAILFAST", timeZone="UTC"))
+    """Machine-written ``parquet``, ``json`` or ``csv`` records under a declared schema."""
+    return nan_to_null(spark.read.load(path, kind, schema, **_STRICT))
 
 
 def stream_records(
@@ -24,7 +27,7 @@ def stream_records(
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return nan_to_null(reader.load(path, kind, schema, mode="FAILFAST", timeZone="UTC"))
+    return nan_to_null(reader.load(path, kind, schema, **_STRICT))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,7 +66,7 @@ def track_zone_summary(
 
     def summarise(farm_totals: DataFrame) -> DataFrame:
         tables = {"farm_totals": farm_totals, "harvests": star.harvests, "regions": star.regions}
-        return views.evaluate(views.ZONES_FROM_FARM_TOTALS, **tables)
+        return views.evaluate(views.ZONE_SUMMARY, **tables)
 
     totals = views.evaluate(views.FARM_TOTALS, readings=readings)
     table = warehouse.ensure_table(ZONE_SUMMARY, Layout(summarise(totals).schema, "The live zone summary"))

@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 
 from tilth.warehouse.layout import BATCH, Layout, Part
 
+# Spark broadcasts a catalog table only if it knows its size, which it forgets with every change.
+# A table of more parts than this is slow to measure and unlikely to be small.
+_MAX_MEASURED_PARTS = 1000
+
 
 def quoted(text: str) -> str:
     """``text`` as a SQL string literal."""
@@ -24,6 +28,8 @@ def register_table(spark: SparkSession, name: str, layout: Layout, location: str
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
     if dropped := [_partition(layout, part) for part in listed - parts]:
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(dropped)}")
+    if (added or dropped) and len(parts) <= _MAX_MEASURED_PARTS:
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
 
 
 def register_database(spark: SparkSession, database: str, folder: str) -> None:

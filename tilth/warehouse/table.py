@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.temporal import MICROSECOND, as_utc, utc_date
 from tilth.operators.columns import conform
-from tilth.operators.ordering import number_rows
+from tilth.operators.ordering import number_rows, spread_by_range
 from tilth.operators.selection import Order
 from tilth.scratch import scratch_scope
 from tilth.warehouse import catalog
@@ -66,6 +66,10 @@ class Table:
         """One more than the highest id stored so far. Expiry does not make ids available again."""
         return _next_id(self._versions.current())
 
+    def continue_ids_of(self, earlier: DataFrame) -> None:
+        """Make new ids follow those of ``earlier`` rows, which are kept somewhere else."""
+        self.publish(Written(max_id=earlier.agg(F.max(self.layout.id_column)).first()[0]))
+
     def days_of(self, rows: DataFrame) -> set[date | None]:
         """The days into which ``rows`` would go."""
         if not self.layout.day_column:
@@ -134,11 +138,12 @@ class Table:
             "_undated": F.count_if(F.isnull(day)),
             **(metrics or {}),
         }
-        observation = Observation()
-        # Rebalancing gathers a small day in one file and splits a heavy one over many tasks.
-        arranged = self._with_day(conform(rows, layout.schema)).hint("rebalance", *layout.day_columns)
+        observation, order = Observation(), [*layout.day_columns, *layout.cluster_by]
+        rows = self._with_day(conform(rows, layout.schema))
+        # Ranges keep a small day in one file, and split a heavy one along its clustering columns.
+        arranged = spread_by_range(rows, order) if layout.day_column else rows.hint("rebalance")
         arranged = arranged.observe(observation, *(value.alias(name) for name, value in measured.items()))
-        if order := [*layout.day_columns, *layout.cluster_by]:
+        if order:
             arranged = arranged.sortWithinPartitions(*order)
         arranged.write.partitionBy(*layout.day_columns).parquet(f"{self.data_folder}/{BATCH}={batch}")
 
