@@ -3,10 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import REGION_ROWS, frame
+from tests.awkward_data import AwkwardData
+from tests.helpers import REGION_ROWS, frame, write_dataset
+from tilth.dataset import Dataset
 from tilth.jobs.setup import create_warehouse
 from tilth.session import build_session
 from tilth.warehouse.star import REGIONS
+from tilth.warehouse.table import Table
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +50,45 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps Spark from merging the small partitions of a test into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables() -> dict[str, list[dict]]:
+    return AwkwardData().tables()
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_tables, tmp_path_factory) -> Dataset:
+    return Dataset(spark, write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables))
+
+
+@pytest.fixture(scope="session")
+def sample(spark, data_root) -> Dataset:
+    return Dataset(spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Makes the next publication of a table fail once, just before or just ``after`` it takes effect."""
+
+    def arrange(table_name: str, after: bool = False) -> None:
+        publish = Table.publish
+
+        def stopping(table, *arguments, **options):
+            if after or table.name != table_name:
+                publish(table, *arguments, **options)
+            if table.name == table_name:
+                monkeypatch.setattr(Table, "publish", publish)
+                raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(Table, "publish", stopping)
+
+    return arrange

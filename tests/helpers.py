@@ -3,6 +3,7 @@
 import math
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -91,5 +92,9 @@ def _normalized(rows) -> list[tuple]:
     return sorted((tuple(map(in_utc, row)) for row in rows), key=order)
 
 
+def local_path(address: str) -> Path:
+    return Path(urlparse(address).path)
+
+
 def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tilth.scratch import materialize
 
+# Hashing may put several pieces of hot keys into one task, so a piece is far smaller than a task's share.
+_PIECES_PER_TASK = 32
+
 
 def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether the size Spark derives from the files stays within ``max_bytes``.
@@ -66,12 +69,12 @@ def _salt(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFr
 
 
 def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
-    """The heaviest keys, at most one per shuffle task, and over how many tasks to spread each.
+    """The heaviest keys, at most one per shuffle task, and into how many pieces to split each.
 
     A key that is left out cannot hold more than one task's fair share of the rows.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(key.alias("_key")).count()
     heaviest = materialize(sizes.orderBy(F.desc("count")).limit(tasks), "hot-keys")
-    share = (heaviest.agg(F.sum("count")).first()[0] or 1) / tasks
-    return heaviest.select("_key", F.ceil(F.col("count") / share).alias("_ways"))
+    piece = max(1, (heaviest.agg(F.sum("count")).first()[0] or 0) / (tasks * _PIECES_PER_TASK))
+    return heaviest.select("_key", F.ceil(F.col("count") / piece).alias("_ways"))
