@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import REGION_ROWS, at, frame, local_path, rows_of
-from tilth.jobs import setup
+from tests.helpers import REGION_ROWS, assert_same_rows, at, frame, local_path, rows_of
+from tilth.jobs import loads, setup
 from tilth.jobs.maintenance import unused_folders
-from tilth.plans.views import VIEWS, view
+from tilth.queries import views
 from tilth.scratch import materialize, scratch_database, scratch_folder, scratch_scope
 from tilth.warehouse.star import READINGS, REGIONS, STAR_TABLES, MissingTableError
+from tilth.warehouse.stored_views import view_definitions
 from tilth.warehouse.table import ConcurrentWriteError, Load
 from tilth.warehouse.versions import Output
 from tilth.warehouse.warehouse import Warehouse
@@ -144,14 +145,17 @@ def test_setup_refuses_ambiguous_regions_and_another_warehouses_database(spark,
         Warehouse(spark, str(tmp_path / "two"))
 
 
-def test_published_views_follow_their_tables(spark, awkward):
+def test_published_views_follow_their_tables_and_equal_the_computed_ones(spark, awkward):
     warehouse = awkward.scratch_warehouse(REGIONS, in_catalog=True)
     setup.publish_views(warehouse)
     assert spark.table("vw_anomaly_log").isEmpty()
 
     awkward.copy_into(warehouse, *awkward.stored_names)
-    for name in ("vw_latest_readings", "vw_zone_summary", "vw_anomaly_log", "vw_sensor_weather"):
-        assert rows_of(spark.table(name)) == rows_of(view(VIEWS[name], awkward))
+    loads.load_crops(warehouse, awkward.crop_file)
+    for name in view_definitions(None):
+        computed = getattr(views, name)(spark, awkward.folder)
+        assert spark.table(name).dtypes == computed.dtypes
+        assert_same_rows(rows_of(spark.table(name)), rows_of(computed))
 
     warehouse.table(READINGS).replace(awkward.readings.limit(0))
     assert spark.table("vw_anomaly_log").isEmpty()

@@ -32,6 +32,9 @@ FLAG_COLUMNS = {
 }
 WATCHED_MEASURES = tuple(FLAG_COLUMNS)
 
+# The grades of severity, worst first.
+GRADES = ("Critical", "Warning", "Normal")
+
 
 def anomaly_flags(ranges: Mapping[str, tuple[float, float]] = NORMAL_RANGES) -> dict[str, Column]:
     """The 0/1 flag of each watched measure, and ``anomaly_flag`` for any. A missing value never flags."""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators.columns import union_all
-from tilth.plans.views import SOURCES, VIEWS, view_sql
 from tilth.session import small_frame
 from tilth.warehouse.star import REGIONS, STAR_TABLES, MissingTableError
+from tilth.warehouse.stored_views import view_definitions
 from tilth.warehouse.table import Load
 from tilth.warehouse.warehouse import Warehouse
 
@@ -56,10 +56,11 @@ def publish_views(warehouse: Warehouse) -> None:
     They are stored as text, so they show whatever their tables hold when they are queried. In this
     session they can also be used without the database's name.
     """
-    tables = {placeholder: _registered(warehouse, table.name) for placeholder, table in SOURCES.items()}
-    for name, text in VIEWS.items():
+    for table in STAR_TABLES:
+        _registered(warehouse, table.name)
+    for name, text in view_definitions(warehouse.database).items():
         stored = f"{warehouse.database}.{name}"
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {stored} AS {view_sql(text, tables)}")
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {stored} AS {text}")
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {stored}")
 
 
@@ -67,14 +68,14 @@ def use_in_session(warehouse: Warehouse) -> None:
     """Name all tables, as they are now, and the five views in this session. It needs no database."""
     for table in warehouse.tables():
         table.read().createOrReplaceTempView(table.name)
-    tables = {placeholder: table.name for placeholder, table in SOURCES.items()}
-    for name, text in VIEWS.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {view_sql(text, tables)}")
+    for name, text in view_definitions(None).items():
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text}")
 
 
 def describe_views(warehouse: Warehouse) -> DataFrame:
     """The rows and columns that a SQL query on each published view returns."""
-    published = {name: warehouse.spark.sql(f"SELECT * FROM {warehouse.database}.{name}") for name in VIEWS}
+    database = warehouse.database
+    published = {name: warehouse.spark.sql(f"SELECT * FROM {database}.{name}") for name in view_definitions(database)}
     return union_all(
         rows.agg(
             F.lit(name).alias("view_name"),

@@ -58,10 +58,11 @@ def verify(star: Star, expected_crops: DataFrame | None = None) -> DataFrame:
 
 def previews(star: Star) -> dict[str, DataFrame]:
     """What to look over beside the checks: all regions, a few farms and a few latest readings."""
+    latest = views.latest_readings(star.readings, star.farms, star.regions)
     return {
         "regions": star.regions.orderBy("region_id"),
         "farms": star.farms.limit(audits.PREVIEW_ROWS),
-        "latest readings": views.view(views.LATEST_READINGS, star).limit(audits.PREVIEW_ROWS),
+        "latest readings": latest.limit(audits.PREVIEW_ROWS),
     }
 
 

@@ -15,10 +15,10 @@ from tilth.functions.text import standard_crop_name
 from tilth.models.training import Trained, keep_model, model_path
 from tilth.operators.joins import join_lookup
 from tilth.operators.selection import last_per_key
+from tilth.plans.dimensions import PRACTICES
 from tilth.scratch import materialize
 
-_PRACTICES = ("irrigation_type", "fertilizer_type")
-_CATEGORIES = tuple(f"x_{name}" for name in ("crop_type", "region_id", *_PRACTICES))
+_CATEGORIES = tuple(f"x_{name}" for name in ("crop_type", "region_id", *PRACTICES))
 
 # The numeric inputs, each with the highest value that can be meant.
 _AMOUNTS = {"ndvi_index": 1.0, "total_days": 366.0}
@@ -57,9 +57,9 @@ def with_crop_mean(rows: DataFrame, training: DataFrame) -> DataFrame:
 
 def _with_inputs(harvests: DataFrame, farms: DataFrame) -> DataFrame:
     """Add the ``x_`` columns, none of them null. That a value is missing is an input of its own."""
-    registered = farms.select("farm_id", "created_at", *_PRACTICES)
-    practices = last_per_key(registered, ["farm_id"], ["created_at", *_PRACTICES]).drop("created_at")
-    inputs = {f"x_{name}": F.col(name).cast("string") for name in ("region_id", *_PRACTICES)}
+    registered = farms.select("farm_id", "created_at", *PRACTICES)
+    practices = last_per_key(registered, ["farm_id"], ["created_at", *PRACTICES]).drop("created_at")
+    inputs = {f"x_{name}": F.col(name).cast("string") for name in ("region_id", *PRACTICES)}
     inputs["x_crop_type"] = standard_crop_name(F.col("crop_type"))
     inputs = {name: F.concat_ws(":", F.lit("is"), value) for name, value in inputs.items()}
     for name, highest in _AMOUNTS.items():

@@ -21,29 +21,30 @@ def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_bytes
 
 
-def measured(lookup: DataFrame) -> DataFrame:
-    """``lookup`` with a size that Spark can plan by.
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
+) -> DataFrame:
+    """Join ``rows``, which may be heavily skewed, to a stored table with few rows per key.
 
-    Spark takes an aggregate to be as large as its input, and would start shuffling the other side of
-    a join before finding out otherwise. So unless even that estimate is small, it is written out.
+    A small ``lookup`` is broadcast. A larger one is shuffled, with the rows of each hot key spread
+    over many tasks. ``how`` is an inner or any left join and ``where`` a further condition. Apart
+    from the keys ``on``, the two sides must not share a column name.
     """
-    return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
+    if fits_broadcast(lookup):
+        return _join(rows, F.broadcast(lookup), on, how, where)
+    salted_rows, copied_lookup = _salt(rows, lookup, on)
+    return _join(salted_rows, copied_lookup, [*on, "_salt"], how, where).drop("_salt")
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
-    """Inner or left join of ``rows``, which may be heavily skewed, to a lookup with few rows per key.
+    """``join_skewed`` for a ``lookup`` that is computed.
 
-    A lookup that is small by measurement is broadcast. A larger one is shuffled, with the rows of
-    each hot key spread over several tasks. ``where`` is a further join condition. Apart from the
-    keys ``on``, the two sides must not share a column name.
+    Spark takes an aggregate to be as large as its input. So unless even that estimate is small, the
+    lookup is first written out, which shows its true size.
     """
-    lookup = measured(lookup)
-    if fits_broadcast(lookup):
-        return _join(rows, F.broadcast(lookup), on, how, where)
-    salted_rows, copied_lookup = _salt(rows, lookup, on)
-    return _join(salted_rows, copied_lookup, [*on, "_salt"], how, where).drop("_salt")
+    return join_skewed(rows, lookup if fits_broadcast(lookup) else materialize(lookup, "lookup"), on, how, where)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, where: Column | None) -> DataFrame:

@@ -10,7 +10,8 @@ from tilth.operators.selection import first_per_key
 from tilth.plans.cleaning import capitalize_crop_labels, fill_farm_defaults
 from tilth.plans.regions import with_region_id
 
-FARM_ATTRIBUTES = ("region_id", "latitude", "longitude", "irrigation_type", "fertilizer_type")
+PRACTICES = ("irrigation_type", "fertilizer_type")
+FARM_ATTRIBUTES = ("region_id", "latitude", "longitude", *PRACTICES)
 NUTRIENTS = ("n", "p", "k")
 
 # The sample column behind each ideal range of a crop profile.

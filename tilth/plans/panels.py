@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.agronomy import DASHBOARD_SEVERITY, WATCHED_MEASURES
+from tilth.functions.agronomy import DASHBOARD_SEVERITY, FLAG_COLUMNS
 from tilth.functions.means import mean_parts, pooled_mean, weighted_mean
 from tilth.functions.temporal import HOUR, period_start
 from tilth.operators.selection import last_per_key, newest_rows, top_rows
 from tilth.plans import views
 from tilth.plans.dimensions import NUTRIENTS
-from tilth.plans.regions import EVERYWHERE, RegionScope, with_region_id, with_region_name
+from tilth.plans.regions import EVERYWHERE, RegionScope, in_listed_regions, with_region_id, with_region_name
 
 GRID_SENSORS = 50
 FEED_ALERTS = 20
@@ -23,26 +23,23 @@ def kpi_strip(
     scope: RegionScope = EVERYWHERE,
 ) -> DataFrame:
     """One row: the means and the anomaly count of the latest-readings view, and the mean yield."""
-    measures = dict(
-        moisture="soil_moisture_pct", ndvi="ndvi_index", temp="temperature_c", humidity="humidity_pct"
-    )
-    live = (
-        with_region_name(views.evaluate(views.NEWEST_PER_FARM, readings=readings), regions)
-        .groupBy("farm_id", "region_id")
-        .agg(F.sum("anomaly_flag").alias("anomalies"), *mean_parts(**measures))
-        .join(_registrations(farms), "farm_id")
-    )
+    shown = readings.select("farm_id", "reading_ts", "region_id", "anomaly_flag", *views.CONDITIONS.values())
+    live = in_listed_regions(views.newest_per_farm(shown, _registrations(farms)), regions)
     # Stacked, the unrelated inputs need no join. The bare region rows give idle regions a result too.
     stacked = live.unionByName(
         harvests.select("region_id", "yield_kg_per_ha"), allowMissingColumns=True
     ).unionByName(regions.select("region_id"), allowMissingColumns=True)
+    means = (
+        weighted_mean(views.CONDITIONS[name], "registrations").alias(f"avg_{name}")
+        for name in ("moisture", "ndvi", "temp", "humidity")
+    )
     return (
         scope.select(stacked)
         .groupBy(*scope.keys)
         .agg(
             F.avg("yield_kg_per_ha").alias("avg_yield"),
-            *(pooled_mean(name, weight="registrations").alias(f"avg_{name}") for name in measures),
-            F.zeroifnull(F.sum(F.col("anomalies") * F.col("registrations"))).alias("anomaly_count"),
+            *means,
+            F.zeroifnull(F.sum(F.col("anomaly_flag") * F.col("registrations"))).alias("anomaly_count"),
         )
     )
 
@@ -51,7 +48,7 @@ def zone_health(
     readings: DataFrame, regions: DataFrame, harvests: DataFrame, scope: RegionScope = EVERYWHERE
 ) -> DataFrame:
     """One card per region: the yield, vegetation index and soil moisture of the zone summary."""
-    zones = views.evaluate(views.ZONE_SUMMARY, readings=readings, regions=regions, harvests=harvests)
+    zones = views.zone_summary(readings, regions, harvests)
     return scope.select(with_region_id(zones, regions)).select(
         *scope.keys, "region_name", "avg_yield", "avg_ndvi", "avg_moisture"
     )
@@ -104,17 +101,7 @@ def alert_feed(
     readings: DataFrame, regions: DataFrame, scope: RegionScope = EVERYWHERE, size: int = FEED_ALERTS
 ) -> DataFrame:
     """The newest flagged readings, graded by the dashboard's own thresholds."""
-    alerts = scope.select(with_region_name(readings.where(F.col("anomaly_flag") == 1), regions)).select(
-        *scope.keys,
-        "reading_id",
-        "reading_ts",
-        "region_name",
-        "crop_type",
-        "sensor_id",
-        "farm_id",
-        *WATCHED_MEASURES,
-        DASHBOARD_SEVERITY.grade().alias("severity"),
-    )
+    alerts = views.anomaly_log(readings, regions, DASHBOARD_SEVERITY, scope).drop(*FLAG_COLUMNS.values())
     return newest_rows(alerts, size, "reading_ts", "reading_id", per=scope.keys)
 
 

@@ -1,161 +1,164 @@
-"""The five analytical views.
-
-They are SQL text, because that is what a catalog stores. The same text, with DataFrames in the
-place of ``{readings}`` and the other tables, gives each view as a DataFrame.
-"""
-
-from collections.abc import Mapping
-from string import Formatter
+"""The five analytical views. ``tilth.warehouse.stored_views`` has the form in which SQL clients get them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.agronomy import LOG_SEVERITY
-from tilth.operators.joins import measured
+from tilth.functions.agronomy import FLAG_COLUMNS, GRADES, LOG_SEVERITY, WATCHED_MEASURES, Severity
+from tilth.functions.means import mean_parts, pooled_mean
+from tilth.operators.joins import join_lookup, join_skewed
 from tilth.operators.selection import newest_rows
-from tilth.plans.regions import region_lookup
-from tilth.warehouse.star import CROPS, FARMS, HARVESTS, READINGS, REGIONS, WEATHER, Star
+from tilth.plans.dimensions import NUTRIENTS, PRACTICES
+from tilth.plans.regions import EVERYWHERE, RegionScope, region_lookup, with_region_name
+from tilth.warehouse.star import READINGS
 
 RECENT_ANOMALIES = 500
 
-# The table behind each placeholder.
-SOURCES = {
-    "regions": REGIONS,
-    "farms": FARMS,
-    "crops": CROPS,
-    "readings": READINGS,
-    "harvests": HARVESTS,
-    "weather": WEATHER,
+# The conditions that the live cards and the zone summary show, by their short names.
+CONDITIONS = {
+    "moisture": "soil_moisture_pct",
+    "temp": "temperature_c",
+    "humidity": "humidity_pct",
+    "ndvi": "ndvi_index",
 }
 
-NEWEST_TIMES = "SELECT farm_id, max(reading_ts) AS reading_ts FROM {readings} GROUP BY farm_id"
-
-# A join on farm and time, because a ranking window would send all of a farm's ties to one task.
-NEWEST_PER_FARM = "SELECT * FROM {readings} LEFT SEMI JOIN {newest_times} USING (farm_id, reading_ts)"
-
-LATEST_READINGS = f"""
-    SELECT {", ".join(f"newest.{name}" for name in READINGS.columns)},
-           irrigation_type, fertilizer_type, listed.region_name AS rg_region_name
-    FROM ({NEWEST_PER_FARM}) AS newest
-    JOIN {{regions}} AS listed USING (region_id)
-    JOIN {{farms}} USING (farm_id)
-"""
-
-FARM_TOTALS = """
-    SELECT region_id, farm_id, count(*) AS readings, sum(anomaly_flag) AS anomalies,
-           sum(soil_moisture_pct) AS moisture_sum, count(soil_moisture_pct) AS moisture_count,
-           sum(temperature_c) AS temp_sum, count(temperature_c) AS temp_count,
-           sum(humidity_pct) AS humidity_sum, count(humidity_pct) AS humidity_count,
-           sum(ndvi_index) AS ndvi_sum, count(ndvi_index) AS ndvi_count
-    FROM {readings}
-    GROUP BY region_id, farm_id
-"""
-
-# The figures are defined over all pairs of a reading and a harvest of the same farm. Those pairs
-# are never formed: each side is summed up per farm and weighted by the other side's row count.
-ZONE_SUMMARY = """
-    SELECT region_name,
-           count(farm_id) AS active_farms,
-           round(try_divide(sum(weight * moisture_sum), sum(weight * moisture_count)), 2) AS avg_moisture,
-           round(try_divide(sum(weight * temp_sum), sum(weight * temp_count)), 2) AS avg_temp,
-           round(try_divide(sum(weight * humidity_sum), sum(weight * humidity_count)), 2) AS avg_humidity,
-           round(try_divide(sum(weight * ndvi_sum), sum(weight * ndvi_count)), 3) AS avg_ndvi,
-           sum(bigint(weight) * anomalies) AS anomaly_count,
-           round(try_divide(sum(readings * yield_sum), sum(readings * yield_count)), 1) AS avg_yield
-    FROM (
-        SELECT *, double(coalesce(harvests, 1)) AS weight
-        FROM {farm_totals}
-        LEFT JOIN (
-            SELECT farm_id, count(*) AS harvests,
-                   sum(yield_kg_per_ha) AS yield_sum, double(count(yield_kg_per_ha)) AS yield_count
-            FROM {harvests}
-            GROUP BY farm_id
-        ) USING (farm_id)
-    )
-    JOIN {regions} USING (region_id)
-    GROUP BY region_id, region_name
-"""
-
-ANOMALY_LOG = f"""
-    SELECT reading_id, reading_ts, listed.region_name, crop_type, sensor_id, farm_id,
-           soil_moisture_pct, temperature_c, humidity_pct,
-           anomaly_moisture, anomaly_temp, anomaly_humidity,
-           {LOG_SEVERITY.sql} AS severity
-    FROM {{readings}}
-    JOIN {{regions}} AS listed USING (region_id)
-    WHERE anomaly_flag = 1
-"""
-
-YIELD_ANALYSIS = """
-    SELECT yield_id, farm_id, listed.region_name, crop_type, sowing_date, harvest_date, total_days,
-           yield_kg_per_ha, ndvi_index, irrigation_type, fertilizer_type,
-           n_avg AS ideal_n, p_avg AS ideal_p, k_avg AS ideal_k, ideal_ph_min, ideal_ph_max
-    FROM {harvests}
-    JOIN {regions} AS listed USING (region_id)
-    LEFT JOIN {crops} USING (crop_type, region_id)
-    JOIN {farms} USING (farm_id)
-"""
-
-# By definition a reading repeats for every slot of its day. For figures over these pairs, use
-# plans.forecasts, which does without forming them.
-SENSOR_WEATHER = """
-    SELECT sensor.reading_ts, listed.region_name, sensor.crop_type,
-           sensor.temperature_c AS sensor_temp, slot.temperature_c AS api_temp,
-           sensor.humidity_pct AS sensor_humidity, slot.humidity_pct AS api_humidity,
-           sensor.rainfall_mm AS sensor_rainfall, slot.rainfall_mm AS api_rainfall_hourly,
-           slot.wind_speed_ms
-    FROM {readings} AS sensor
-    JOIN {regions} AS listed USING (region_id)
-    LEFT JOIN {weather} AS slot
-        ON slot.region_id = sensor.region_id AND slot.fetch_date = sensor.reading_date
-"""
-
-VIEWS: Mapping[str, str] = {
-    "vw_latest_readings": LATEST_READINGS,
-    "vw_zone_summary": ZONE_SUMMARY,
-    "vw_anomaly_log": ANOMALY_LOG,
-    "vw_yield_analysis": YIELD_ANALYSIS,
-    "vw_sensor_weather": SENSOR_WEATHER,
-}
 
-# Placeholders that stand for a summary of the readings.
-_SUMMARIES = {"newest_times": NEWEST_TIMES, "farm_totals": FARM_TOTALS}
+def newest_per_farm(readings: DataFrame, farms: DataFrame | None = None) -> DataFrame:
+    """Each farm's readings at its greatest time, ties included; with ``farms``, joined to those rows.
 
+    It is a join on farm and time, because a ranking window would send all of a farm's ties to one task.
+    """
+    newest = readings.groupBy("farm_id").agg(F.max("reading_ts").alias("reading_ts"))
+    return join_lookup(readings, newest if farms is None else newest.join(farms, "farm_id"), ["farm_id", "reading_ts"])
 
-def view_sql(text: str, table_names: Mapping[str, str]) -> str:
-    """One of the texts above as complete SQL over catalog tables."""
-    summaries = {name: f"({summary.format(**table_names)})" for name, summary in _SUMMARIES.items()}
-    return text.format(**table_names, **summaries)
 
+def latest_readings(readings: DataFrame, farms: DataFrame, regions: DataFrame) -> DataFrame:
+    """The newest readings of registered farms. A farm whose newest has no listed region is left out."""
+    newest = newest_per_farm(readings.select(*READINGS.columns), farms.select("farm_id", *PRACTICES))
+    listed = region_lookup(regions).withColumnRenamed("region_name", "rg_region_name")
+    return newest.join(listed, "region_id").select(*READINGS.columns, *PRACTICES, "rg_region_name")
 
-def evaluate(text: str, **tables: DataFrame) -> DataFrame:
-    """One of the texts above over the given DataFrames. Summaries that are not given are computed."""
-    wanted = _placeholders(text) - tables.keys()
-    if "newest_times" in wanted:
-        tables["newest_times"] = measured(evaluate(NEWEST_TIMES, readings=tables["readings"]))
-    if "farm_totals" in wanted:
-        tables["farm_totals"] = evaluate(FARM_TOTALS, readings=tables["readings"])
-    if "regions" in tables:
-        tables["regions"] = region_lookup(tables["regions"])
-    return next(iter(tables.values())).sparkSession.sql(text, **tables)
 
+def farm_totals(readings: DataFrame) -> DataFrame:
+    """All that the zone summary needs of the readings: sums per region and farm. Works on a stream."""
+    return readings.groupBy("region_id", "farm_id").agg(
+        F.count("*").alias("readings"), F.sum("anomaly_flag").alias("anomalies"), *mean_parts(**CONDITIONS)
+    )
 
-def view(text: str, star: Star) -> DataFrame:
-    """A view over ``star``, of which it opens only the tables that it needs."""
-    names = {"readings" if name in _SUMMARIES else name for name in _placeholders(text)}
-    return evaluate(text, **{name: star.read(SOURCES[name]) for name in names})
+
+def zones_from_totals(totals: DataFrame, regions: DataFrame, harvests: DataFrame) -> DataFrame:
+    """The zone summary from ``farm_totals``.
+
+    Its figures are defined over all pairs of a reading and a harvest of the same farm. Those pairs
+    are never formed: each side is summed up per farm and weighted by the other side's row count.
+    """
+    harvested = harvests.groupBy("farm_id").agg(
+        F.count("*").alias("harvests"), *mean_parts(crop_yield="yield_kg_per_ha")
+    )
+    places = {"moisture": 2, "temp": 2, "humidity": 2, "ndvi": 3}
+    return (
+        with_region_name(totals, regions)
+        .join(harvested, "farm_id", "left")
+        .fillna({"harvests": 1})
+        .groupBy("region_name")
+        .agg(
+            F.count("farm_id").alias("active_farms"),
+            *(F.round(pooled_mean(name, "harvests"), places[name]).alias(f"avg_{name}") for name in CONDITIONS),
+            F.sum(F.col("anomalies") * F.col("harvests")).alias("anomaly_count"),
+            F.round(pooled_mean("crop_yield", "readings"), 1).alias("avg_yield"),
+        )
+    )
 
 
-def recent_anomalies(star: Star, count: int = RECENT_ANOMALIES) -> DataFrame:
+def zone_summary(readings: DataFrame, regions: DataFrame, harvests: DataFrame) -> DataFrame:
+    """Active farms, mean conditions, anomalies and reading-weighted yield per region."""
+    return zones_from_totals(farm_totals(readings), regions, harvests)
+
+
+def anomaly_log(
+    readings: DataFrame, regions: DataFrame, severity: Severity = LOG_SEVERITY, scope: RegionScope = EVERYWHERE
+) -> DataFrame:
+    """Every flagged reading of a listed region, with its severity. Works on a stream."""
+    return scope.select(with_region_name(readings.where(F.col("anomaly_flag") == 1), regions)).select(
+        *scope.keys,
+        "reading_id",
+        "reading_ts",
+        "region_name",
+        "crop_type",
+        "sensor_id",
+        "farm_id",
+        *WATCHED_MEASURES,
+        *FLAG_COLUMNS.values(),
+        severity.grade().alias("severity"),
+    )
+
+
+def recent_anomalies(readings: DataFrame, regions: DataFrame, count: int = RECENT_ANOMALIES) -> DataFrame:
     """The newest rows of the anomaly log."""
-    return newest_rows(view(ANOMALY_LOG, star), count, "reading_ts", "reading_id")
+    return newest_rows(anomaly_log(readings, regions), count, "reading_ts", "reading_id")
 
 
-def anomalies_by_severity(star: Star) -> DataFrame:
+def anomalies_by_severity(readings: DataFrame, regions: DataFrame) -> DataFrame:
     """The anomaly log sorted from critical to normal, and within a grade from new to old."""
-    grade = F.array_position(F.lit(["Critical", "Warning", "Normal"]), F.col("severity"))
-    return view(ANOMALY_LOG, star).orderBy(grade, F.desc("reading_ts"), F.desc("reading_id"))
+    grade = F.array_position(F.lit(list(GRADES)), F.col("severity"))
+    # The last key lets Spark cut a long run of copies.
+    order = [grade, F.desc("reading_ts"), F.desc("reading_id"), F.spark_partition_id()]
+    return anomaly_log(readings, regions).orderBy(*order)
 
 
-def _placeholders(text: str) -> set[str]:
-    return {name for _, name, _, _ in Formatter().parse(text) if name}
+def yield_analysis(harvests: DataFrame, regions: DataFrame, farms: DataFrame, crops: DataFrame) -> DataFrame:
+    """Each harvest once per registry row of its farm, with the ideals of its crop and region if known."""
+    profile = ["crop_type", "region_id"]
+    ideals = crops.select(
+        *profile, *(F.col(f"{name}_avg").alias(f"ideal_{name}") for name in NUTRIENTS), "ideal_ph_min", "ideal_ph_max"
+    )
+    listed = with_region_name(harvests, regions).select(
+        "yield_id",
+        "farm_id",
+        "region_name",
+        *profile,
+        "sowing_date",
+        "harvest_date",
+        "total_days",
+        "yield_kg_per_ha",
+        "ndvi_index",
+    )
+    profiled = join_lookup(listed, ideals, profile, "left")
+    registered = join_skewed(profiled, farms.select("farm_id", *PRACTICES), ["farm_id"])
+    return registered.select(*listed.columns, *PRACTICES, *ideals.drop(*profile).columns).drop("region_id")
+
+
+def sensor_weather(readings: DataFrame, regions: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each reading beside every forecast slot of its region and day.
+
+    Those pairs are what this view is. For figures over them, ``plans.forecasts`` does without.
+    """
+    sensed = with_region_name(readings, regions).selectExpr(
+        "region_id",
+        "reading_date",
+        "reading_ts",
+        "region_name",
+        "crop_type",
+        "temperature_c AS sensor_temp",
+        "humidity_pct AS sensor_humidity",
+        "rainfall_mm AS sensor_rainfall",
+    )
+    slots = weather.selectExpr(
+        "region_id",
+        "fetch_date AS reading_date",
+        "temperature_c AS api_temp",
+        "humidity_pct AS api_humidity",
+        "rainfall_mm AS api_rainfall_hourly",
+        "wind_speed_ms",
+    )
+    return join_skewed(sensed, slots, ["region_id", "reading_date"], "left").select(
+        "reading_ts",
+        "region_name",
+        "crop_type",
+        "sensor_temp",
+        "api_temp",
+        "sensor_humidity",
+        "api_humidity",
+        "sensor_rainfall",
+        "api_rainfall_hourly",
+        "wind_speed_ms",
+    )

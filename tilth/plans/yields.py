@@ -7,6 +7,7 @@ from tilth.functions.means import pooled_mean, weighted_mean
 from tilth.operators.joins import join_lookup
 from tilth.operators.quantiles import quantile, rank_values
 from tilth.operators.selection import drop_copies
+from tilth.plans.dimensions import PRACTICES
 from tilth.plans.farms import DAILY_MEASURES, farm_days
 from tilth.plans.regions import in_listed_regions, with_region_name
 
@@ -46,10 +47,9 @@ def _rank_by_yield(harvests: DataFrame, key: str) -> DataFrame:
 
 def yield_by_practice(harvests: DataFrame, farms: DataFrame, regions: DataFrame) -> DataFrame:
     """Mean and median yield per crop, irrigation and fertilizer, and the mean relative to the crop's."""
-    practice = ["irrigation_type", "fertilizer_type"]
-    registered = farms.groupBy("farm_id", *practice).agg(F.count("*").alias("registrations"))
+    registered = farms.groupBy("farm_id", *PRACTICES).agg(F.count("*").alias("registrations"))
     yields = in_listed_regions(harvests, regions).select("farm_id", "crop_type", "yield_kg_per_ha")
-    keys = ["crop_type", *practice]
+    keys = ["crop_type", *PRACTICES]
     groups = (
         rank_values(join_lookup(yields, registered, ["farm_id"]), keys, "yield_kg_per_ha", "registrations")
         .groupBy(*keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tilth.dataset import Dataset, open_star
 from tilth.functions.agronomy import WATCHED_MEASURES
 from tilth.jobs import maintenance, merges, repairs
+from tilth.operators.joins import join_skewed
 from tilth.plans import audits
 from tilth.plans.corrections import READING_KEY
 from tilth.plans.farms import DAILY_MEASURES
@@ -71,7 +72,7 @@ def merge_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = data.scratch_warehouse(REGIONS, READINGS)
     changes = merges.merge_messages(warehouse, data.table("sensor_feed"))
     merged = warehouse.readings.select(*READING_KEY, "farm_id", *WATCHED_MEASURES, "ingested_at")
-    return merged.join(changes, READING_KEY, "left").fillna({"merge_action": "kept"})
+    return join_skewed(merged, changes, READING_KEY, "left").fillna({"merge_action": "kept"})
 
 
 def renumber_readings(spark: SparkSession, folder: str) -> DataFrame:

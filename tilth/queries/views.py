@@ -8,34 +8,41 @@ from tilth.plans import views
 
 def vw_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each farm's newest readings, with its irrigation, fertilizer and region."""
-    return views.view(views.LATEST_READINGS, open_star(spark, folder))
+    star = open_star(spark, folder)
+    return views.latest_readings(star.readings, star.farms, star.regions)
 
 
 def vw_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Active farms, mean conditions, anomalies and reading-weighted yield per region."""
-    return views.view(views.ZONE_SUMMARY, open_star(spark, folder))
+    star = open_star(spark, folder)
+    return views.zone_summary(star.readings, star.regions, star.harvests)
 
 
 def vw_anomaly_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every flagged reading with its region and severity."""
-    return views.view(views.ANOMALY_LOG, open_star(spark, folder))
+    star = open_star(spark, folder)
+    return views.anomaly_log(star.readings, star.regions)
 
 
 def vw_anomaly_log_recent(spark: SparkSession, folder: str) -> DataFrame:
     """The newest 500 rows of the anomaly log."""
-    return views.recent_anomalies(open_star(spark, folder))
+    star = open_star(spark, folder)
+    return views.recent_anomalies(star.readings, star.regions)
 
 
 def anomaly_log_by_severity(spark: SparkSession, folder: str) -> DataFrame:
     """The whole anomaly log in the order to work through it: most severe first, then newest."""
-    return views.anomalies_by_severity(open_star(spark, folder))
+    star = open_star(spark, folder)
+    return views.anomalies_by_severity(star.readings, star.regions)
 
 
 def vw_yield_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Each harvest with its farm's practices and its crop's ideal nutrients and pH."""
-    return views.view(views.YIELD_ANALYSIS, open_star(spark, folder))
+    star = open_star(spark, folder)
+    return views.yield_analysis(star.harvests, star.regions, star.farms, star.crops)
 
 
 def vw_sensor_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading beside every forecast slot of its region and day."""
-    return views.view(views.SENSOR_WEATHER, open_star(spark, folder))
+    star = open_star(spark, folder)
+    return views.sensor_weather(star.readings, star.regions, star.weather)

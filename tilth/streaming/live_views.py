@@ -39,7 +39,7 @@ def track_newest_readings(
     table = warehouse.ensure_table(NEWEST_READINGS, Layout(readings.schema, "Each farm's newest readings"))
 
     def fold_in(batch: DataFrame, load: Load) -> None:
-        table.replace(views.evaluate(views.NEWEST_PER_FARM, readings=batch.unionByName(table.read())), load)
+        table.replace(views.newest_per_farm(batch.unionByName(table.read())), load)
 
     return start_stream(warehouse, NEWEST_READINGS, readings, fold_in, every)
 
@@ -47,8 +47,7 @@ def track_newest_readings(
 def latest_readings(warehouse: Warehouse, dimensions: Star | None = None) -> DataFrame:
     """The latest-readings view over the tracked snapshot, which spares it the whole history."""
     star = dimensions or warehouse
-    snapshot = warehouse.read(NEWEST_READINGS)
-    return views.evaluate(views.LATEST_READINGS, readings=snapshot, farms=star.farms, regions=star.regions)
+    return views.latest_readings(warehouse.read(NEWEST_READINGS), star.farms, star.regions)
 
 
 def track_zone_summary(
@@ -65,10 +64,9 @@ def track_zone_summary(
     star = dimensions or warehouse
 
     def summarise(farm_totals: DataFrame) -> DataFrame:
-        tables = {"farm_totals": farm_totals, "harvests": star.harvests, "regions": star.regions}
-        return views.evaluate(views.ZONE_SUMMARY, **tables)
+        return views.zones_from_totals(farm_totals, star.regions, star.harvests)
 
-    totals = views.evaluate(views.FARM_TOTALS, readings=readings)
+    totals = views.farm_totals(readings)
     table = warehouse.ensure_table(ZONE_SUMMARY, Layout(summarise(totals).schema, "The live zone summary"))
 
     def publish(batch: DataFrame, load: Load) -> None:
@@ -84,7 +82,7 @@ def feed_anomalies(
     dimensions: Star | None = None,
 ) -> StreamingQuery:
     """Append the anomaly log's rows to ``live_anomaly_feed`` as their readings arrive."""
-    alerts = views.evaluate(views.ANOMALY_LOG, readings=readings, regions=(dimensions or warehouse).regions)
+    alerts = views.anomaly_log(readings, (dimensions or warehouse).regions)
     table = warehouse.ensure_table(ANOMALY_FEED, Layout(alerts.schema, "Flagged readings in arrival order"))
     return start_stream(warehouse, ANOMALY_FEED, alerts, table.append, every)
 
