@@ -28,6 +28,14 @@ def test_every_awkward_row_gets_an_answer_and_no_rows_give_none(spark, awkward,
     assert empty.dtypes == result.dtypes and empty.isEmpty()
 
 
+def test_an_infinite_value_does_not_stop_training(awkward, tmp_path):
+    samples = awkward.crop_file.replace(61.0, float("inf"))
+    harvests = awkward.harvests.replace(1000.0, float("inf"))
+    assert crop_recommendation.train(samples, str(tmp_path / "crops")).report.first().accuracy is not None
+    predicted = yield_prediction.train(harvests, awkward.farms, str(tmp_path / "yields")).predictions
+    assert np.isfinite(rows_of(predicted, "predicted_yield")).all()
+
+
 def test_the_forest_recommends_the_right_crop_and_can_be_reloaded(sample, tmp_path):
     trained = crop_recommendation.train(sample.crop_file, str(tmp_path))
 
@@ -106,7 +114,8 @@ def test_in_season_forecasts_beat_the_crop_mean_and_never_look_ahead(sample, tmp
 
     cutoff, shown = date(2025, 5, 20), ("farm_id", "sowing_date", "season_week", "forecast_yield")
     week_is_over = F.date_add("sowing_date", (7 * F.col("season_week")).cast("int")) <= cutoff
-    earlier = yield_sequence.forecast(sample.readings.where(F.col("reading_date") < cutoff), sample.harvests, str(tmp_path))
+    known_by_then = sample.readings.where(F.col("reading_date") < cutoff)
+    earlier = yield_sequence.forecast(known_by_then, sample.harvests, str(tmp_path))
     expected = rows_of(trained.predictions.where(week_is_over), *shown)
     assert expected
     assert_same_rows(rows_of(earlier.where(week_is_over), *shown), expected)

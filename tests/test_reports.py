@@ -143,7 +143,8 @@ def test_approximate_quartiles_are_within_half_a_percent_of_their_rank(spark, da
 
 
 def test_active_farms_are_exact_while_they_are_few(spark, awkward):
-    seen = rows_of(with_region_name(awkward.readings, awkward.regions).select("region_name", "reading_date", "farm_id").dropna())
+    listed = with_region_name(awkward.readings, awkward.regions)
+    seen = rows_of(listed.select("region_name", "reading_date", "farm_id").dropna())
 
     def reported(region: str, day: date, days: int) -> list[str]:
         return [farm for where, when, farm in seen if where == region and 0 <= (day - when).days < days]

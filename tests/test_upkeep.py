@@ -120,7 +120,8 @@ def test_flat_readings_move_to_their_new_days_with_every_other_value(stocked, st
 
     moved = repairs.repair_flat_timestamps(stocked)
 
-    assert not moved.isEmpty() and moved.drop("old_ts", "reading_date").exceptAll(stocked.readings.drop("reading_date")).isEmpty()
+    assert not moved.isEmpty()
+    assert moved.drop("old_ts", "reading_date").exceptAll(stocked.readings.drop("reading_date")).isEmpty()
     assert rows_of(stocked.readings.drop("reading_ts", "reading_date")) == other_values
     assert stocked.readings.where(~utc_date("reading_ts").eqNullSafe(F.col("reading_date"))).isEmpty()
 

@@ -6,10 +6,12 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,9 +68,12 @@ def rebuild(
 
 
 @command
-def clean(spark, kind: Literal["farms", "crops"], raw: str, output: str):
-    """Clean a folder of raw CSV files, and show the null counts before and after."""
-    return cleaning.clean_folder(spark, raw, output, cleaning.FILE_KINDS[kind]).null_counts
+def clean(spark, kind: Literal["farms", "crops"], raw: str, output: str, drop_copies: bool = False):
+    """Clean raw CSV files and show their null counts. Repeated crop samples stay unless --drop-copies."""
+    rules = cleaning.FILE_KINDS[kind]
+    if drop_copies:
+        rules = replace(rules, drops_copies=True)
+    return cleaning.clean_folder(spark, raw, output, rules).null_counts
 
 
 @command
@@ -364,7 +369,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if function.__annotations__.get("warehouse") is Warehouse:
             options["warehouse"] = Warehouse(spark, options["warehouse"])
         result = function(spark, **options)
-    except (MissingTableError, ConcurrentWriteError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, MissingTableError, ConcurrentWriteError, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 2
     if isinstance(result, DataFrame):

@@ -27,6 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, target = locate(spark, path)
+    system.mkdirs(target)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is absent."""
     system, target = locate(spark, folder)

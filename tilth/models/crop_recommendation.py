@@ -2,11 +2,14 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.models.training import SEED, Trained, keep_model, model_path
+from tilth.functions.numeric import clamp
+from tilth.models.training import LARGEST_INPUT, SEED, Trained, keep_model, model_path
+from tilth.operators.sizing import on_all_cores
 from tilth.schemas import CROP_FEATURES
 
 # Every fifth row of the file is held out to measure accuracy.
@@ -31,7 +34,7 @@ def train(samples: DataFrame, folder: str, trees: int = 24, depth: int = 9) -> T
         nothing = training.withColumn("predicted_crop", F.col("actual_crop")).drop(*CROP_FEATURES)
         return Trained(nothing, _accuracy(nothing))
 
-    model = _fit(training, trees, depth)
+    model = _fit(on_all_cores(training), trees, depth)
     predictions = _score(model, rows).drop(*CROP_FEATURES)
     return Trained(predictions, keep_model(folder, model.save, _accuracy(predictions)))
 
@@ -44,14 +47,18 @@ def recommend(samples: DataFrame, folder: str) -> DataFrame:
 
 def _fit(training: DataFrame, trees: int, depth: int) -> PipelineModel:
     crops = StringIndexer(inputCol="actual_crop", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    features = VectorAssembler(inputCols=list(CROP_FEATURES), outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=SEED)
     names = IndexToString(inputCol="prediction", outputCol="predicted_crop", labels=crops.labelsArray[0])
-    return PipelineModel([features, forest.fit(features.transform(crops.transform(training))), names])
+    return PipelineModel([forest.fit(_with_features(crops.transform(training))), names])
 
 
 def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).select(*rows.columns, "predicted_crop")
+    return model.transform(_with_features(rows)).select(*rows.columns, "predicted_crop")
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    finite = (clamp(F.col(name), -LARGEST_INPUT, LARGEST_INPUT) for name in CROP_FEATURES)
+    return rows.withColumn("features", array_to_vector(F.array(*finite)))
 
 
 def _accuracy(predictions: DataFrame) -> DataFrame:

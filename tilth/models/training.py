@@ -15,6 +15,9 @@ log = logging.getLogger(__name__)
 
 SEED = 7
 
+# Spark's learners refuse infinite values, so those are cut to this, which no real value comes near.
+LARGEST_INPUT = 1e6
+
 
 class Trained(NamedTuple):
     """The model's output for every input row, and a few rows that say how good it is."""

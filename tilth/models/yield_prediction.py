@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.numeric import clamp
 from tilth.functions.text import standard_crop_name
-from tilth.models.training import Trained, keep_model, model_path
+from tilth.models.training import LARGEST_INPUT, Trained, keep_model, model_path
 from tilth.operators.joins import join_lookup
 from tilth.operators.selection import last_per_key
 from tilth.plans.dimensions import PRACTICES
@@ -36,7 +36,7 @@ def train(harvests: DataFrame, farms: DataFrame, folder: str) -> Trained:
     if training.isEmpty():
         predictions = rows.withColumn("predicted_yield", F.lit(None).cast("double")).select(*shown)
         return Trained(predictions, _errors(predictions, training))
-    model = _pipeline().fit(training.withColumn("label", F.greatest("yield_kg_per_ha", F.lit(0.0))))
+    model = _pipeline().fit(training.withColumn("label", clamp(F.col("yield_kg_per_ha"), 0.0, LARGEST_INPUT)))
     predictions = model.transform(rows).select(*shown)
     return Trained(predictions, keep_model(folder, model.save, _errors(predictions, training)))
 

@@ -5,22 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilth.operators.sizing import fits_broadcast
 from tilth.scratch import materialize
 
 # Hashing may put several pieces of hot keys into one task, so a piece is far smaller than a task's share.
 _PIECES_PER_TASK = 32
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
-    """Whether the size Spark derives from the files stays within ``max_bytes``.
-
-    The default limit is the session's ``spark.sql.autoBroadcastJoinThreshold``.
-    """
-    if max_bytes is None:
-        max_bytes = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_bytes
-
-
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
@@ -64,8 +55,9 @@ def _salt(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFr
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot_keys, key == F.col("_key"), "left").select(*side.columns, salt.alias("_salt"))
 
-    # The same on a retry, unlike a random salt. The input partition tells identical rows apart.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    # A row must get the same salt when its task is run again. That rules out random numbers, and
+    # doubles too, whose last digit can depend on the order of a sum. The partition tells copies apart.
+    spread = F.xxhash64(F.spark_partition_id(), *(name for name, kind in rows.dtypes if kind != "double"))
     return with_salt(rows, F.pmod(spread, ways)), with_salt(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
 
 

@@ -1,12 +1,13 @@
 """Anomaly thresholds derived from the data's own quartiles, and a comparison of the fixed rules."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.agronomy import DASHBOARD_SEVERITY, LOG_SEVERITY, WATCHED_MEASURES
 from tilth.functions.numeric import is_finite
+from tilth.operators.columns import union_all
 from tilth.operators.joins import join_lookup
 from tilth.operators.quantiles import exact_quantiles, quantile, rank_values
 from tilth.plans.regions import in_listed_regions, with_region_name
@@ -87,43 +88,45 @@ def settled_fences(messages: DataFrame, regions: DataFrame, factor: float = FENC
     )
     ranked = materialize(rank_values(values, group, "value"), "ranked-values")
     nothing = F.lit(0).cast("bigint")
-    unsettled = ranked.groupBy(*group).agg(
+    stretches = ranked.groupBy(*group).agg(
         nothing.alias("skipped"), F.max("value_count").alias("kept_values"), nothing.alias("rounds")
     )
-    settled = None
-    while settled is None or not unsettled.isEmpty():
-        trimmed = materialize(_trim_once(ranked, unsettled, group, factor), "fences")
-        unchanged = trimmed.where(~F.col("shrank"))
-        settled = unchanged if settled is None else settled.unionByName(unchanged)
-        unsettled = trimmed.where("shrank").select(*unsettled.columns)
+    trim = _trimmer(ranked, group, stretches.columns, factor)
+    passes = [trim(stretches)]
+    while not (unsettled := passes[-1].where("shrank")).isEmpty():
+        passes.append(trim(unsettled.select(*stretches.columns)))
+    settled = union_all(passes).where(~F.col("shrank"))
     return settled.select(*group, "rounds", "kept_values", "removed_values", "low_fence", "high_fence")
 
 
-def _trim_once(ranked: DataFrame, stretches: DataFrame, group: list[str], factor: float) -> DataFrame:
+def _trimmer(
+    ranked: DataFrame, group: list[str], state: list[str], factor: float
+) -> Callable[[DataFrame], DataFrame]:
+    """One pass: take the fences of each stretch, then count what lies beyond them off its two ends."""
     skipped, kept = F.col("skipped"), F.col("kept_values")
     in_stretch = F.col("first_rank").between(skipped, skipped + kept - 1)
-    fences = (
-        join_lookup(ranked, stretches, group, where=in_stretch)
-        .groupBy(*stretches.columns)
-        .agg(*(quantile(share, skipped, kept).alias(name) for name, share in QUARTILES.items()))
-        .withColumns(_fences(factor))
-    )
+    quartiles = [quantile(share, skipped, kept).alias(name) for name, share in QUARTILES.items()]
+    fences = _fences(factor)
     too_low, too_high = (F.sum(test("value").cast("int") * F.col("copies")) for test in (_below, _above))
     removed = F.col("too_low") + F.col("too_high")
-    return (
-        join_lookup(ranked, fences, group, where=in_stretch)
-        .groupBy(*fences.columns, "value_count")
-        .agg(too_low.alias("too_low"), too_high.alias("too_high"))
-        .withColumns(
-            {
-                "skipped": skipped + F.col("too_low"),
-                "kept_values": kept - removed,
-                "removed_values": F.col("value_count") - kept + removed,
-                "rounds": F.col("rounds") + (removed > 0).cast("int"),
-                "shrank": removed > 0,
-            }
+    narrowed = {
+        "skipped": skipped + F.col("too_low"),
+        "kept_values": kept - removed,
+        "removed_values": F.col("value_count") - kept + removed,
+        "rounds": F.col("rounds") + (removed > 0).cast("int"),
+        "shrank": removed > 0,
+    }
+
+    def trim(stretches: DataFrame) -> DataFrame:
+        fenced = join_lookup(ranked, stretches, group, where=in_stretch).groupBy(*state).agg(*quartiles)
+        counted = (
+            join_lookup(ranked, fenced.withColumns(fences), group, where=in_stretch)
+            .groupBy(*state, *fences, "value_count")
+            .agg(too_low.alias("too_low"), too_high.alias("too_high"))
         )
-    )
+        return materialize(counted.withColumns(narrowed), "fences")
+
+    return trim
 
 
 def severity_rule_comparison(readings: DataFrame) -> DataFrame:

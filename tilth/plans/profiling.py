@@ -103,7 +103,10 @@ def reply_completeness(parsed: DataFrame) -> DataFrame:
 
 def clamped_values(messages: DataFrame) -> DataFrame:
     """Per sensor and measure with values beyond the instrument's range: how many, and how extreme."""
-    beyond = (F.when(~F.col(name).between(*limits), F.col(name)).alias(name) for name, limits in INSTRUMENT_RANGES.items())
+    beyond = (
+        F.when(~F.col(name).between(low, high), F.col(name)).alias(name)
+        for name, (low, high) in INSTRUMENT_RANGES.items()
+    )
     return (
         messages.select("sensor_id", *beyond)
         .unpivot("sensor_id", list(INSTRUMENT_RANGES), "metric", "value")

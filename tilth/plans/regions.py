@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.operators.joins import fits_broadcast
+from tilth.operators.sizing import estimated_bytes
 
 # The hand-kept region list does not grow with the data. Beyond this size Spark chooses the join.
 MAX_BROADCAST_BYTES = 8 << 20
@@ -15,7 +15,7 @@ MAX_BROADCAST_BYTES = 8 << 20
 def region_lookup(regions: DataFrame, *more_columns: str) -> DataFrame:
     """Region ids and names, marked for broadcast after a check of their size."""
     lookup = regions.select("region_id", "region_name", *more_columns)
-    return F.broadcast(lookup) if fits_broadcast(lookup, MAX_BROADCAST_BYTES) else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
 def with_region_id(rows: DataFrame, regions: DataFrame) -> DataFrame:

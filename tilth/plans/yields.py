@@ -97,8 +97,9 @@ def season_conditions(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     seasons = harvests.dropna(subset=season).groupBy(*season).agg(F.avg("yield_kg_per_ha").alias("avg_yield"))
     return (
         days_in_season(seasons, farm_days(readings), "left", F.col("harvest_date"))
-        .groupBy(*seasons.columns)
+        .groupBy(*season)
         .agg(
+            F.max("avg_yield").alias("avg_yield"),
             *(F.zeroifnull(F.sum(name)).alias(name) for name in ("readings", "anomaly_count")),
             *(pooled_mean(name).alias(f"avg_{name}") for name in DAILY_MEASURES),
         )

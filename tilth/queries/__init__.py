@@ -5,7 +5,8 @@ a warehouse. Nothing here changes the folder: jobs and streams run for real, but
 warehouse, which makes them a way to try a delivery out before loading it.
 
 ``sql/<name>.sql`` states what the function of that name returns, as plainly as possible and in
-DuckDB's dialect. The tests hold each function to its statement.
+DuckDB's dialect. The tests hold each function to its statement. The statements look for NaN as
+text, because DuckDB may conclude from Parquet's statistics that a column has none.
 """
 
 import inspect

@@ -3,8 +3,7 @@ SELECT min(src_row) AS src_row, * EXCLUDE (src_row)
 FROM (
     SELECT src_row, farm_id, sensor_id, region_name, crop_type, sowing_date, harvest_date, total_days,
            irrigation_type, fertilizer_type, recorded_at, crop_disease_status,
-           if(isnan(COLUMNS('(_pct|_ph|_c|_mm|_hours|_ml|_index|_hectare|tude)$')), NULL,
-              COLUMNS('(_pct|_ph|_c|_mm|_hours|_ml|_index|_hectare|tude)$'))
+           nullif(COLUMNS('(_pct|_ph|_c|_mm|_hours|_ml|_index|_hectare|tude)$')::VARCHAR, 'nan')::DOUBLE
     FROM farm_survey
 )
 GROUP BY ALL

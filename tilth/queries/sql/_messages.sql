@@ -1,6 +1,5 @@
 -- The sensor messages with NaN as null and times as UTC wall clock.
 SELECT msg_id, farm_id, sensor_id, crop_type, region_name,
        make_timestamp(epoch_us(COLUMNS(['reading_ts', 'received_at']))),
-       if(isnan(COLUMNS('_(pct|ph|c|mm|hours|ml|index)$')), NULL,
-          COLUMNS('_(pct|ph|c|mm|hours|ml|index)$'))
+       nullif(COLUMNS('_(pct|ph|c|mm|hours|ml|index)$')::VARCHAR, 'nan')::DOUBLE
 FROM sensor_feed

@@ -13,8 +13,7 @@ FROM (
            min(rainfall) AS ideal_rainfall_min, max(rainfall) AS ideal_rainfall_max
     FROM (
         SELECT crop_label, region_name,
-               if(isnan(COLUMNS('^(n|p|k|temperature|humidity|soil_ph|rainfall)$')), NULL,
-                  COLUMNS('^(n|p|k|temperature|humidity|soil_ph|rainfall)$'))
+               nullif(COLUMNS('^(n|p|k|temperature|humidity|soil_ph|rainfall)$')::VARCHAR, 'nan')::DOUBLE
         FROM crop_samples
         WHERE crop_label IS NOT NULL AND region_name IS NOT NULL
     )

@@ -10,8 +10,7 @@ FROM (
     FROM (
         SELECT reading_id, farm_id, sensor_id, crop_type, region_id, region_name,
                make_timestamp(epoch_us(COLUMNS(['reading_ts', 'ingested_at']))),
-               if(isnan(COLUMNS('_(pct|ph|c|mm|hours|ml|index)$')), NULL,
-                  COLUMNS('_(pct|ph|c|mm|hours|ml|index)$'))
+               nullif(COLUMNS('_(pct|ph|c|mm|hours|ml|index)$')::VARCHAR, 'nan')::DOUBLE
         FROM sensor_readings
     )
 )

@@ -1,6 +1,6 @@
 -- The stored harvests with NaN as null.
 SELECT * REPLACE (
-    if(isnan(yield_kg_per_ha), NULL, yield_kg_per_ha) AS yield_kg_per_ha,
-    if(isnan(ndvi_index), NULL, ndvi_index) AS ndvi_index
+    nullif(yield_kg_per_ha::VARCHAR, 'nan')::DOUBLE AS yield_kg_per_ha,
+    nullif(ndvi_index::VARCHAR, 'nan')::DOUBLE AS ndvi_index
 )
 FROM harvests

@@ -10,7 +10,8 @@ WITH RECURSIVE passes(region_name, metric, rounds, total, kept) AS (
     FROM (
         SELECT *, [x FOR x IN kept IF x BETWEEN q1 - 1.5 * (q3 - q1) - 1e-9 AND q3 + 1.5 * (q3 - q1) + 1e-9] AS inside
         FROM (
-            SELECT *, list_aggregate(kept, 'quantile_cont', 0.25) AS q1, list_aggregate(kept, 'quantile_cont', 0.75) AS q3
+            SELECT *, list_aggregate(kept, 'quantile_cont', 0.25) AS q1,
+                   list_aggregate(kept, 'quantile_cont', 0.75) AS q3
             FROM passes
         )
     )

@@ -2,8 +2,8 @@
 WITH earlier AS (
     SELECT farm_id, struct_pack(region_id, latitude, longitude, irrigation_type, fertilizer_type) AS was
     FROM (
-        SELECT * REPLACE (if(isnan(latitude), NULL, latitude) AS latitude,
-                          if(isnan(longitude), NULL, longitude) AS longitude)
+        SELECT * REPLACE (nullif(latitude::VARCHAR, 'nan')::DOUBLE AS latitude,
+                          nullif(longitude::VARCHAR, 'nan')::DOUBLE AS longitude)
         FROM farm_registry
     )
     QUALIFY row_number() OVER (

@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilth.functions.temporal import DAY, period_number, period_start, whole_second
 from tilth.jobs.setup import seeded_regions
+from tilth.operators.joins import join_skewed
 from tilth.operators.ordering import running_totals
 from tilth.operators.selection import first_per_key
 from tilth.plans.corrections import READING_KEY
 from tilth.plans.facts import readings_from_messages, with_stored_measures
 from tilth.schemas import SENSOR_MESSAGE
+from tilth.scratch import materialize
 from tilth.streaming.runner import DEFAULT_INTERVAL, keep_current, start_stream
 from tilth.warehouse.layout import Layout
 from tilth.warehouse.star import READINGS
@@ -77,9 +79,11 @@ def drop_resends(
     comparable = F.isnotnull("sensor_id") & F.isnotnull("reading_ts")
 
     def append_new(batch: DataFrame, load: Load) -> None:
-        keyed = batch.where(comparable)
-        seen = table.read(table.parts(table.days_of(keyed)))
-        new = first_per_key(keyed, READING_KEY, ["received_at", "msg_id"]).join(seen, READING_KEY, "left_anti")
+        firsts = materialize(first_per_key(batch.where(comparable), READING_KEY, ["received_at", "msg_id"]), "firsts")
+        stored = table.read(table.parts(table.days_of(firsts))).select(*READING_KEY)
+        # The batch is the small side, so the stored days are scanned for its keys but not shuffled.
+        seen = join_skewed(stored, firsts.select(*READING_KEY), READING_KEY, "left_semi")
+        new = firsts.join(seen, READING_KEY, "left_anti")
         table.append(new.unionByName(batch.where(~comparable)), load)
 
     to_the_second = messages.withColumn("reading_ts", whole_second("reading_ts"))

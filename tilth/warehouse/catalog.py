@@ -4,6 +4,7 @@ from collections.abc import Set
 
 from pyspark.sql import SparkSession
 
+from tilth import files
 from tilth.warehouse.layout import BATCH, Layout, Part
 
 # Spark broadcasts a catalog table only if it knows its size, which it forgets with every change.
@@ -22,6 +23,7 @@ def register_table(spark: SparkSession, name: str, layout: Layout, location: str
     Dropping a partition of an external table leaves its files in place.
     """
     if not spark.catalog.tableExists(name):
+        files.make_folder(spark, location)
         spark.sql(_create_statement(name, layout, location))
     listed = {layout.part_in(row.partition) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     if added := [_partition(layout, part) for part in parts - listed]:
@@ -34,7 +36,9 @@ def register_table(spark: SparkSession, name: str, layout: Layout, location: str
 
 def register_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create the catalog database of the warehouse in ``folder``; refuse one that serves another."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(folder)} COMMENT {quoted(folder)}")
+    # Whoever drops a database deletes its location, so that is an empty folder and not the data's.
+    location = quoted(f"{folder}/_database")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location} COMMENT {quoted(folder)}")
     if spark.catalog.getDatabase(database).description != folder:
         raise ValueError(f"the database {database} exists and does not belong to the warehouse in {folder}")
 

@@ -14,6 +14,7 @@ from tilth.functions.temporal import MICROSECOND, as_utc, utc_date
 from tilth.operators.columns import conform
 from tilth.operators.ordering import number_rows, spread_by_range
 from tilth.operators.selection import Order
+from tilth.operators.sizing import in_file_sized_tasks
 from tilth.scratch import scratch_scope
 from tilth.warehouse import catalog
 from tilth.warehouse.layout import BATCH, Layout, Part
@@ -141,7 +142,7 @@ class Table:
         observation, order = Observation(), [*layout.day_columns, *layout.cluster_by]
         rows = self._with_day(conform(rows, layout.schema))
         # Ranges keep a small day in one file, and split a heavy one along its clustering columns.
-        arranged = spread_by_range(rows, order) if layout.day_column else rows.hint("rebalance")
+        arranged = spread_by_range(rows, order) if layout.day_column else in_file_sized_tasks(rows)
         arranged = arranged.observe(observation, *(value.alias(name) for name, value in measured.items()))
         if order:
             arranged = arranged.sortWithinPartitions(*order)
