@@ -1,12 +1,13 @@
 """The models: held-out quality, saved copies, and inputs that leave little to learn from."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, rows_of, write_dataset
+from tests.awkward_data import NAN
+from tests.helpers import assert_same_rows, at, frame, rows_of, write_dataset
 from tilth.models import crop_recommendation, farm_clusters, gru, yield_prediction, yield_sequence
 from tilth.queries import models
 from tilth.schemas import CROP_FEATURES
@@ -47,6 +48,38 @@ def test_the_forest_recommends_the_right_crop_and_can_be_reloaded(sample, tmp_pa
     assert rows_of(reloaded, "src_row", "predicted_crop") == [(row[0], row[3]) for row in rows]
 
 
+def test_the_forest_learns_from_training_rows_only(spark, tmp_path):
+    def sample(src_row: int, label: str | None, level: float | None) -> dict:
+        return dict(src_row=src_row, crop_label=label, **dict.fromkeys(CROP_FEATURES, level))
+
+    training = [sample(n, *((" RICE", 10.0) if n % 2 else ("wheat", 90.0))) for n in range(100) if n % 5]
+    others = [sample(100, "Teff", 12.0), sample(101, None, 88.0), sample(102, "rice", None), sample(103, "rice", NAN)]
+
+    result = models.crop_recommendation_model(spark, write_dataset(tmp_path, crop_samples=training + others))
+
+    scored = rows_of(result.where("src_row >= 100"))
+    assert scored == [(100, "test", "teff", "rice"), (101, "unlabelled", None, "wheat")]
+
+
+def test_the_yield_model_recovers_known_factors_without_seeing_the_latest_year(spark, tmp_path):
+    def true_yield(farm: str, crop: str) -> float:
+        return {"Rice": 4000, "Cotton": 2000}[crop] * {"wet": 1.5, "dry": 1.0}[farm]
+
+    harvests = [
+        dict(farm_id=farm, crop_type=crop, harvest_date=date(year, 6, 1), yield_kg_per_ha=true_yield(farm, crop) * luck)
+        for farm in ("wet", "dry")
+        for crop in ("Rice", "Cotton")
+        for year, luck in ((2023, 0.9), (2024, 1.1), (2024, NAN), (2025, 50.0))
+    ]
+    registry = [dict(farm_id="wet", irrigation_type="Drip")] * 2
+
+    result = models.yield_prediction_model(spark, write_dataset(tmp_path, harvests=harvests, farm_registry=registry))
+
+    rows = rows_of(result, "farm_id", "crop_type", "predicted_yield")
+    assert len(rows) == 12
+    assert all(predicted == pytest.approx(true_yield(farm, crop), rel=0.02) for farm, crop, predicted in rows)
+
+
 def test_the_yield_model_beats_the_crop_mean_and_copes_with_the_unseen(spark, sample, tmp_path):
     trained = yield_prediction.train(sample.harvests, sample.farms, str(tmp_path))
 
@@ -84,6 +117,22 @@ def test_farm_clusters_are_tight_and_settled(sample):
     assert rows_of(trained.report, "cluster_id", "farms") == list(enumerate(np.bincount(labels), start=1))
 
 
+def test_four_separate_kinds_of_farm_are_found(spark, tmp_path):
+    kinds = {"a": (15, 5.6), "b": (15, 7.4), "c": (40, 5.6), "d": (40, 7.4)}
+    readings = [
+        dict(farm_id=f"{kind}{n}", soil_moisture_pct=moisture + n / 10, soil_ph=ph, ndvi_index=ndvi)
+        for kind, (moisture, ph) in kinds.items()
+        for n in range(8)
+        for ndvi in (0.5, None, NAN)
+    ]
+    readings += [{**readings[0], "farm_id": None}, {**readings[1], "farm_id": "never measured ndvi"}]
+
+    result = models.farm_condition_clusters(spark, write_dataset(tmp_path, sensor_readings=readings))
+
+    assigned = [(farm[0], cluster) for farm, cluster in rows_of(result, "farm_id", "cluster_id")]
+    assert len(assigned) == 32 and sorted(cluster for _, cluster in set(assigned)) == [1, 2, 3, 4]
+
+
 def test_farms_that_are_all_alike_share_one_cluster(spark):
     schema = "farm_id string, soil_moisture_pct double, soil_ph double, ndvi_index double"
     alike = frame(spark, schema, [(f"F{n}", 20.1, 6.1, 0.1) for n in range(3)])
@@ -104,6 +153,21 @@ def test_the_recurrent_gradient_agrees_with_finite_differences():
     np.testing.assert_allclose(gru.gradient(weights, steps, real, targets), numeric, atol=1e-8)
 
 
+def test_the_network_remembers_an_early_drought(spark, tmp_path):
+    sown, readings, harvests = at("2025-04-01"), [], []
+    for number in range(120):
+        farm, drought = f"F{number}", number % 2
+        outcome = None if number < 4 else 2000.0 if drought else 4000.0
+        harvests.append(dict(farm_id=farm, crop_type="Rice", sowing_date=sown.date(), yield_kg_per_ha=outcome))
+        for week, moisture in enumerate([13.0 if drought else 35.0, NAN, 25.0, 25.0]):
+            readings.append(dict(farm_id=farm, reading_ts=sown + timedelta(weeks=week), soil_moisture_pct=moisture))
+
+    result = models.yield_sequence_forecast(spark, write_dataset(tmp_path, sensor_readings=readings, harvests=harvests))
+
+    under_way = rows_of(result.where("split = 'open' AND season_week = 4"), "farm_id", "forecast_yield")
+    assert [forecast for _, forecast in under_way] == pytest.approx([4000, 2000, 4000, 2000], rel=0.1)
+
+
 def test_in_season_forecasts_beat_the_crop_mean_and_never_look_ahead(sample, tmp_path, monkeypatch):
     monkeypatch.setattr(yield_sequence, "SEASONS_PER_SHARD", 100)
     trained = yield_sequence.train(sample.readings, sample.harvests, str(tmp_path))

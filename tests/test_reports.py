@@ -122,8 +122,9 @@ def test_an_episode_runs_through_silent_weeks_and_ends_at_one_calm_moment(spark)
     ]
 
 
-def test_approximate_quartiles_are_within_half_a_percent_of_their_rank(spark, data_root):
-    data = Dataset(spark, str(data_root / "sf0.1"))
+@pytest.mark.parametrize("large", [False, True])
+def test_approximate_quartiles_are_within_half_a_percent_of_their_rank(spark, awkward, data_root, large):
+    data = Dataset(spark, str(data_root / "sf0.1")) if large else awkward
     values = defaultdict(list)
     named = with_region_name(data.readings, data.regions).select("region_name", "crop_type", *WATCHED_MEASURES)
     for row in named.where("crop_type IS NOT NULL").toArrow().to_pylist():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import REGION_ROWS, assert_same_rows, at, frame, local_path, rows_of
 from tilth.jobs import loads, setup
 from tilth.jobs.maintenance import unused_folders
-from tilth.queries import views
+from tilth.queries import loading, views
 from tilth.scratch import materialize, scratch_database, scratch_folder, scratch_scope
 from tilth.warehouse.star import READINGS, REGIONS, STAR_TABLES, MissingTableError
 from tilth.warehouse.stored_views import view_definitions
@@ -133,6 +133,39 @@ def test_creating_again_leaves_tables_and_rows_untouched(spark, regions, reading
     assert declared["not_null"] == "reading_id,ingested_at"
 
 
+def test_the_created_tables_have_the_stored_columns_and_the_derived_ones(spark, awkward):
+    flags = [(f"anomaly_{name}", "bigint") for name in ("moisture", "temp", "humidity", "flag")]
+    profiles = loading.load_dim_crops(spark, awkward.folder).dtypes
+    expected = {
+        "dim_regions": awkward.table("farm_regions").dtypes,
+        "dim_farms": awkward.table("farm_registry").dtypes,
+        "dim_crops": [*profiles, ("kc_mid_season", "double"), ("created_at", "timestamp")],
+        "fact_sensor_readings": [*awkward.table("sensor_readings").dtypes, ("et0_computed", "double"), *flags],
+        "fact_yield": [*awkward.table("harvests").dtypes, ("region_name", "string"), ("days_check", "bigint")],
+        "fact_weather_api": awkward.table("weather_slots").dtypes,
+    }
+    assert rows_of(loading.create_star_schema(spark, awkward.folder)) == sorted(
+        (table, *column, place == 0, 3 if table == "dim_regions" else 0)
+        for table, columns in expected.items()
+        for place, column in enumerate(columns)
+    )
+
+
+def test_a_rerun_completes_a_load_that_stopped_before_telling_the_catalog(spark, awkward, readings, monkeypatch):
+    table = awkward.scratch_warehouse(in_catalog=True).table(READINGS)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table, "register", lambda: None)
+        table.append(readings, Load("june"))
+    table.append(readings, Load("june"))
+    assert spark.table(table.catalog_name).count() == 4
+
+
+def test_dropping_the_database_leaves_the_data(spark, awkward):
+    warehouse = awkward.scratch_warehouse(REGIONS, in_catalog=True)
+    spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+    assert warehouse.regions.count() == 3
+
+
 def test_setup_refuses_ambiguous_regions_and_another_warehouses_database(spark, regions, tmp_path):
     twins = frame(spark, REGIONS.layout.schema, [*REGION_ROWS, {**REGION_ROWS[0], "region_id": 8}])
     with pytest.raises(ValueError, match="of its own"):

@@ -11,7 +11,8 @@ from tilth.jobs.cleaning import FILE_KINDS, Cleaned, clean_lines
 from tilth.jobs.rebuild import RawDeliveries, rebuild
 from tilth.operators.columns import union_all
 from tilth.scratch import scratch_database, scratch_folder
-from tilth.warehouse.star import HARVESTS, READINGS, REGIONS, WEATHER
+from tilth.warehouse.star import HARVESTS, READINGS, REGIONS, WEATHER, StarTable
+from tilth.warehouse.warehouse import Warehouse
 
 _DELIVERY = "trial"
 
@@ -75,9 +76,9 @@ def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_fact_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the slots of the landed weather replies to the stored ones, and return the new rows."""
+    """Append the slots of the landed replies, their ids following the stored ones; return the new rows."""
     data = Dataset(spark, folder)
-    warehouse = data.scratch_warehouse(REGIONS, WEATHER)
+    warehouse = _continuing(data, WEATHER)
     written = loads.load_weather(warehouse, data.table("weather_replies"), _DELIVERY)
     return warehouse.table(WEATHER).read(written.parts).drop("ingested_at", "fetch_date")
 
@@ -85,9 +86,7 @@ def load_fact_weather(spark: SparkSession, folder: str) -> DataFrame:
 def load_fact_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich and append the sensor messages, their ids following the stored ones; return the new rows."""
     data = Dataset(spark, folder)
-    warehouse = data.scratch_warehouse(REGIONS)
-    # An append reads nothing but the highest id, so the largest table stays where it is.
-    warehouse.table(READINGS).continue_ids_of(data.table("sensor_readings"))
+    warehouse = _continuing(data, READINGS)
     written = loads.load_messages(warehouse, data.table("sensor_feed"), _DELIVERY)
     return warehouse.table(READINGS).read(written.parts).select("msg_id", *READINGS.columns)
 
@@ -131,5 +130,12 @@ def raw_to_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(f"{warehouse.database}.vw_zone_summary")
 
 
+def _continuing(data: Dataset, table: StarTable) -> Warehouse:
+    """A warehouse to append to. An append needs only the highest id, so the stored days stay where they are."""
+    warehouse = data.scratch_warehouse(REGIONS)
+    warehouse.table(table).continue_ids_of(data.table(data.stored_names[table]))
+    return warehouse
+
+
 def _clean(data: Dataset, kind: str) -> Cleaned:
     return clean_lines(data.csv_lines(kind), scratch_folder(data.spark, f"cleaned-{kind}"), FILE_KINDS[kind])

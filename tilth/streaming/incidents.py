@@ -41,7 +41,7 @@ def track_incidents(
         F.col("soil_moisture_pct").alias("min_moisture"),
         F.col("temperature_c").alias("max_temp"),
     )
-    layout = Layout(moments.schema, "Runs of critical readings per farm", "end_date", "end_ts")
+    layout = Layout(moments.schema, "Runs of critical readings per farm", day_column="end_date", time_column="end_ts")
     table = warehouse.ensure_table(INCIDENTS, layout)
 
     def merge_in(batch: DataFrame, load: Load) -> None:

@@ -74,7 +74,7 @@ def drop_resends(
     A resend may come weeks late, which no watermark would cover. So the table itself is the memory:
     a batch is compared with the days that its messages fall on, and Spark keeps no state.
     """
-    layout = Layout(SENSOR_MESSAGE, "Sensor messages without resends", "reading_date", "reading_ts")
+    layout = Layout(SENSOR_MESSAGE, "Messages without resends", day_column="reading_date", time_column="reading_ts")
     table = warehouse.ensure_table(FIRST_MESSAGES, layout)
     comparable = F.isnotnull("sensor_id") & F.isnotnull("reading_ts")
 
@@ -102,7 +102,7 @@ def track_ingest_metrics(
         .groupBy(period_start("received_at", METRICS_INTERVAL).alias("batch_start"))
         .agg(F.count("*").alias("batch_rows"), F.sum("anomaly_flag").alias("anomalies"))
     )
-    layout = Layout(counts.schema, "Messages and anomalies per ingest interval", "batch_date", "batch_start")
+    layout = Layout(counts.schema, "Counts per ingest interval", day_column="batch_date", time_column="batch_start")
     return keep_current(warehouse, INGEST_METRICS, counts, ["batch_start"], layout, every)
 
 

@@ -83,7 +83,8 @@ def feed_anomalies(
 ) -> StreamingQuery:
     """Append the anomaly log's rows to ``live_anomaly_feed`` as their readings arrive."""
     alerts = views.anomaly_log(readings, (dimensions or warehouse).regions)
-    table = warehouse.ensure_table(ANOMALY_FEED, Layout(alerts.schema, "Flagged readings in arrival order"))
+    layout = Layout(alerts.schema, "Flagged readings", day_column="reading_date", time_column="reading_ts")
+    table = warehouse.ensure_table(ANOMALY_FEED, layout)
     return start_stream(warehouse, ANOMALY_FEED, alerts, table.append, every)
 
 

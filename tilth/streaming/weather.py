@@ -35,7 +35,10 @@ _MESSAGE = dict(
 )
 _FORECAST = dict(api_temp=DOUBLE, api_humidity=DOUBLE, reply_id=BIGINT)
 _PAIRS = Layout(
-    struct(**_MESSAGE, **_FORECAST), "Each message with the forecast in force", "reading_date", "reading_ts"
+    struct(**_MESSAGE, **_FORECAST),
+    "Each message with the forecast in force",
+    day_column="reading_date",
+    time_column="reading_ts",
 )
 _CONTENDERS = Layout(
     struct(

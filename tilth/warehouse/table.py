@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tilth import files
 from tilth.functions.temporal import MICROSECOND, as_utc, utc_date
 from tilth.operators.columns import conform
 from tilth.operators.ordering import number_rows, spread_by_range
@@ -61,7 +62,13 @@ class Table:
         return parts if days is None else frozenset(part for part in parts if part.day in days)
 
     def has(self, load: Load | None) -> bool:
-        return load is not None and _has_load(self._versions.current(), load)
+        """Whether ``load`` is already in the table, so that a job must skip it."""
+        if load is None or not _has_load(self._versions.current(), load):
+            return False
+        log.info("%s: %s is already loaded", self.name, load)
+        # The run that loaded it may have stopped just before telling the catalog.
+        self.register()
+        return True
 
     def next_id(self) -> int:
         """One more than the highest id stored so far. Expiry does not make ids available again."""
@@ -108,7 +115,7 @@ class Table:
         metrics: Mapping[str, Column] | None = None,
     ) -> Written:
         """As ``append``, giving the rows the table's next ids in ``order``."""
-        if self._is_repeat(load):
+        if self.has(load):
             return Written()
         first_id = self.next_id()
         with scratch_scope():
@@ -122,7 +129,7 @@ class Table:
 
     def rewrite(self, parts: Iterable[Part], rows: DataFrame, load: Load | None = None) -> Written:
         """Put ``rows`` in the place of ``parts``, from which they may be computed."""
-        if self._is_repeat(load):
+        if self.has(load):
             return Written()
         written = self.stage(rows)
         self.publish(written, replacing=parts, load=load)
@@ -131,12 +138,9 @@ class Table:
     def stage(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> Written:
         """Write ``rows`` to a new folder that no reader sees yet, computing ``metrics`` on the way."""
         layout, batch = self.layout, new_folder_name()
-        day = layout.day_column or F.lit(None).cast("date")
         measured = {
             "_rows": F.count("*"),
             "_max_id": F.max(layout.id_column or F.lit(None).cast("bigint")),
-            "_days": F.collect_set(day),
-            "_undated": F.count_if(F.isnull(day)),
             **(metrics or {}),
         }
         observation, order = Observation(), [*layout.day_columns, *layout.cluster_by]
@@ -149,8 +153,8 @@ class Table:
         arranged.write.partitionBy(*layout.day_columns).parquet(f"{self.data_folder}/{BATCH}={batch}")
 
         seen = observation.get
-        parts = frozenset(Part(batch, day) for day in seen["_days"] + ([None] if seen["_undated"] else []))
-        return Written(parts, seen["_rows"], seen["_max_id"], {name: seen[name] for name in metrics or {}})
+        count, max_id = seen.pop("_rows"), seen.pop("_max_id")
+        return Written(self._parts_written(batch, count), count, max_id, seen)
 
     def publish(
         self,
@@ -189,10 +193,11 @@ class Table:
         if self.catalog_name:
             catalog.register_table(self.spark, self.catalog_name, self.layout, self.data_folder, self.parts())
 
-    def _is_repeat(self, load: Load | None) -> bool:
-        if repeat := self.has(load):
-            log.info("%s: skipping %s, which is already loaded", self.name, load)
-        return repeat
+    def _parts_written(self, batch: str, rows: int) -> frozenset[Part]:
+        if not self.layout.day_column:
+            return frozenset([Part(batch)] if rows else [])
+        names = files.list_names(self.spark, f"{self.data_folder}/{BATCH}={batch}")
+        return frozenset(self.layout.part_in(f"{BATCH}={batch}/{name}") for name in names if "=" in name)
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         time = self.layout.time_column
