@@ -91,12 +91,11 @@ def crop_spellings(crop_names: Mapping[str, DataFrame], profiled_in: Sequence[st
 
 def reply_completeness(parsed: DataFrame) -> DataFrame:
     """Per region and UTC day of fetching, how many replies failed or came short, and the slots received."""
-    slots = F.array_size("slots")
     return parsed.groupBy("region_id", utc_date("fetched_at").alias("fetched_on")).agg(
         F.count("*").alias("replies"),
         F.count("message").alias("rejected_replies"),
-        F.count_if(slots < SLOTS_PER_REPLY).alias("short_replies"),
-        F.zeroifnull(F.sum(slots)).alias("slots"),
+        F.count_if(F.col("slot_count") < SLOTS_PER_REPLY).alias("short_replies"),
+        F.zeroifnull(F.sum("slot_count")).alias("slots"),
         (F.count("*") * SLOTS_PER_REPLY).alias("expected_slots"),
     )
 
