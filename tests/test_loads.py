@@ -31,7 +31,7 @@ def test_farm_files_are_cleaned_from_folder_to_folder(spark, tmp_path):
     # Made-up files, with unreadable lines put in on purpose.
     raw = raw_folder(
         tmp_path / "raw",
-        a='﻿farm_id,soil_pH,region,irrigation_type\r\nF1,6.5,"Côte, ""Low""",None\r\nF2,"6,5",N,\r\nF3\r\n',
+        a='\ufefffarm_id,soil_pH,region,irrigation_type\r\nF1,6.5,"Côte, ""Low""",None\r\nF2,"6,5",N,\r\nF3\r\n',
         b='\nremarks,region,soil_pH,farm_id,irrigation_type\nx,"Côte, ""Low""",6.50,F1\n,,,F3,Unknown\n,,,F4,,\n',
     )
 

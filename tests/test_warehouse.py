@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.helpers import REGION_ROWS, assert_same_rows, at, frame, local_path, rows_of
 from tilth.jobs import loads, setup
-from tilth.jobs.maintenance import unused_folders
 from tilth.queries import loading, views
 from tilth.scratch import materialize, scratch_database, scratch_folder, scratch_scope
 from tilth.warehouse.star import READINGS, REGIONS, STAR_TABLES, MissingTableError
@@ -86,7 +85,9 @@ def test_a_rewrite_keeps_rows_appended_meanwhile_and_deletes_no_file(warehouse,
 
     assert rows_of(table.read(), "reading_id") == [(n,) for n in (2, 3, 9, 50, 50, 50, 50)]
     assert old_rows.count() == 4
-    assert unused_folders(table) == sorted(map(table.folder_of, old_parts))
+    *folders, first_version, second_version = table.unused_paths()
+    assert folders == sorted(map(table.folder_of, old_parts))
+    assert first_version.endswith("01.json") and second_version.endswith("02.json")
 
 
 def test_conflicting_writes_are_refused(warehouse, table, readings):

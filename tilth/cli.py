@@ -177,10 +177,10 @@ def compact(spark, warehouse: Warehouse, table: str = READINGS.name, open_from:
 
 @command
 def list_unused(spark, warehouse: Warehouse):
-    """Print the data folders that no table uses any more, one per line."""
+    """Print the folders and files that no table uses any more, one per line."""
     for table in warehouse.tables():
-        for folder in maintenance.unused_folders(table):
-            print(folder)
+        for path in table.unused_paths():
+            print(path)
 
 
 @command

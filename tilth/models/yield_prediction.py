@@ -5,7 +5,7 @@ link. It learns from failed harvests too, and cannot predict less than nothing.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from tilth.operators.selection import last_per_key
 from tilth.plans.dimensions import PRACTICES
 from tilth.scratch import materialize
 
-_CATEGORIES = tuple(f"x_{name}" for name in ("crop_type", "region_id", *PRACTICES))
+# The most frequent crops, regions and practices that get a factor. Rarer ones count as unseen.
+_MAX_TRAITS = 1000
 
 # The numeric inputs, each with the highest value that can be meant.
 _AMOUNTS = {"ndvi_index": 1.0, "total_days": 366.0}
@@ -59,9 +60,9 @@ def _with_inputs(harvests: DataFrame, farms: DataFrame) -> DataFrame:
     """Add the ``x_`` columns, none of them null. That a value is missing is an input of its own."""
     registered = farms.select("farm_id", "created_at", *PRACTICES)
     practices = last_per_key(registered, ["farm_id"], ["created_at", *PRACTICES]).drop("created_at")
-    inputs = {f"x_{name}": F.col(name).cast("string") for name in ("region_id", *PRACTICES)}
-    inputs["x_crop_type"] = standard_crop_name(F.col("crop_type"))
-    inputs = {name: F.concat_ws(":", F.lit("is"), value) for name, value in inputs.items()}
+    traits = {name: F.col(name) for name in ("region_id", *PRACTICES)}
+    traits["crop_type"] = standard_crop_name(F.col("crop_type"))
+    inputs = {"x_traits": F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))}
     for name, highest in _AMOUNTS.items():
         inputs[f"x_{name}"] = F.zeroifnull(clamp(F.col(name) / highest, 0.0, 1.0))
         inputs[f"x_no_{name}"] = F.isnull(name).cast("double")
@@ -69,13 +70,11 @@ def _with_inputs(harvests: DataFrame, farms: DataFrame) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    codes, vectors = ([f"{name}_{suffix}" for name in _CATEGORIES] for suffix in ("code", "vector"))
     amounts = [f"{prefix}{name}" for name in _AMOUNTS for prefix in ("x_", "x_no_")]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=list(_CATEGORIES), outputCols=codes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=codes, outputCols=vectors),
-            VectorAssembler(inputCols=[*vectors, *amounts], outputCol="features"),
+            CountVectorizer(inputCol="x_traits", outputCol="x_has_trait", vocabSize=_MAX_TRAITS),
+            VectorAssembler(inputCols=["x_has_trait", *amounts], outputCol="features"),
             GeneralizedLinearRegression(
                 family="poisson", link="log", regParam=1e-3, tol=1e-3, predictionCol="predicted_yield"
             ),

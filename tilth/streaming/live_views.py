@@ -30,16 +30,19 @@ def arrived_in_time(max_lateness: timedelta = MAX_LATENESS) -> Column:
 
 
 def track_newest_readings(
-    warehouse: Warehouse, readings: DataFrame, every: str | None = DEFAULT_INTERVAL
+    warehouse: Warehouse, readings: DataFrame, every: str | None = DEFAULT_INTERVAL, fold_every: int = 1
 ) -> StreamingQuery:
     """Keep each farm's newest readings, ties included, in ``live_newest_readings``.
 
     A farm can have any number of ties, so they are kept as rows of the table and not as Spark state.
+    Where the farms far outnumber a batch, set ``fold_every`` to n: only one batch in n then rewrites
+    the table, the others append their own newest, and ``latest_readings`` stays exact.
     """
     table = warehouse.ensure_table(NEWEST_READINGS, Layout(readings.schema, "Each farm's newest readings"))
 
     def fold_in(batch: DataFrame, load: Load) -> None:
-        table.replace(views.newest_per_farm(batch.unionByName(table.read())), load)
+        folded = table.parts() if load.step % fold_every == 0 else ()
+        table.rewrite(folded, views.newest_per_farm(batch.unionByName(table.read(folded))), load)
 
     return start_stream(warehouse, NEWEST_READINGS, readings, fold_in, every)
 

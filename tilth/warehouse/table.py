@@ -103,6 +103,17 @@ class Table:
     def folder_of(self, part: Part) -> str:
         return f"{self.data_folder}/{self.layout.folder_of(part)}"
 
+    def unused_paths(self) -> list[str]:
+        """The data folders that are no longer, or not yet, part of the table, and its old version files.
+
+        Expiry, rewrites and failed writes leave these behind, and the library never deletes them. Hand
+        the list to whatever frees storage, at a time when no job has the table open.
+        """
+        folders = [self.data_folder]
+        for _ in (BATCH, *self.layout.day_columns):
+            folders = [f"{top}/{name}" for top in folders for name in files.list_names(self.spark, top) if "=" in name]
+        return sorted(set(folders) - set(map(self.folder_of, self.parts()))) + self._versions.superseded()
+
     def append(self, rows: DataFrame, load: Load | None = None) -> Written:
         """Add ``rows``, matched to the table's columns by name, unless ``load`` is already in."""
         return self.rewrite((), rows, load)

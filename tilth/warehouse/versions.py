@@ -31,7 +31,7 @@ class Versions:
 
     def current(self) -> dict:
         """The current state; empty before the first update."""
-        number = self._highest_listed() if self._number is None else self._number
+        number = max(self._listed(), default=0) if self._number is None else self._number
         while files.exists(self._spark, self._path(number + 1)):
             number += 1
         if number and number != self._number:
@@ -46,9 +46,13 @@ class Versions:
             if files.create_text(self._spark, self._path(self._number + 1), text):
                 return
 
-    def _highest_listed(self) -> int:
+    def superseded(self) -> list[str]:
+        """The files of all states but the current one."""
+        return [self._path(number) for number in sorted(self._listed())[:-1]]
+
+    def _listed(self) -> list[int]:
         stems = (name.removesuffix(".json") for name in files.list_names(self._spark, self._folder))
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        return [int(stem) for stem in stems if stem.isdigit()]
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
