@@ -101,6 +101,16 @@ def test_a_new_delivery_adds_harvests_and_a_skipped_load_writes_nothing(spark, w
     assert warehouse.farms.count() == 2 and warehouse.crops.isEmpty()
 
 
+def test_a_later_farm_file_leaves_the_other_farms_registered(spark, warehouse):
+    def farm_file(**latitudes: float):
+        rows = [dict(src_row=n, farm_id=farm, latitude=latitudes[farm]) for n, farm in enumerate(latitudes)]
+        return frame(spark, schemas.FARM_FILE, rows)
+
+    loads.load_farms(warehouse, farm_file(A=1.0, B=2.0))
+    loads.load_farms(warehouse, farm_file(B=3.0, C=4.0))
+    assert rows_of(warehouse.farms, "farm_id", "latitude") == [("A", 1.0), ("B", 3.0), ("C", 4.0)]
+
+
 def test_the_weather_load_reports_what_it_skipped(spark, warehouse):
     # Made-up replies.
     good = '{"list": [{"dt_txt": "2025-07-01 21:00:00"}, {"dt_txt": "2025-07-02 00:00:00"}]}'

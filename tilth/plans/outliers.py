@@ -1,5 +1,6 @@
 """Anomaly thresholds derived from the data's own quartiles, and a comparison of the fixed rules."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,22 +28,28 @@ def _fences(factor: float) -> dict[str, Column]:
     return {"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach}
 
 
-def _below(value: str) -> Column:
-    return F.col("low_fence") - F.col(value) > _SLACK
-
-
-def _above(value: str) -> Column:
-    return F.col(value) - F.col("high_fence") > _SLACK
-
-
 def iqr_outliers(
     readings: DataFrame, metrics: Sequence[str] = MEASURES, factor: float = FENCE_FACTOR
 ) -> DataFrame:
     """One row per reading and metric whose value lies beyond the metric's exact quartile fences."""
-    values = readings.unpivot(["reading_id", "sensor_id", "reading_ts"], list(metrics), "metric", "metric_value")
-    fences = exact_quantiles(values, ["metric"], "metric_value", QUARTILES).withColumns(_fences(factor))
-    beyond = _below("metric_value") | _above("metric_value")
-    return join_lookup(values, fences.drop(*QUARTILES), ["metric"], where=beyond)
+    values = readings.unpivot([], list(metrics), "metric", "value")
+    quartiles = exact_quantiles(values, ["metric"], "value", QUARTILES)
+    found = quartiles.withColumns(_fences(factor)).select("metric", F.struct("low_fence", "high_fence"))
+    fences = dict.fromkeys(metrics, (-math.inf, math.inf)) | dict(found.collect())
+
+    def finding(metric: str, low: float, high: float) -> Column:
+        value = F.col(metric)
+        described = {"metric": F.lit(metric), "metric_value": value, "low_fence": F.lit(low), "high_fence": F.lit(high)}
+        beyond = (low - value > _SLACK) | (value - high > _SLACK)
+        return F.when(beyond, F.struct(*(column.alias(name) for name, column in described.items())))
+
+    # With the fences as constants, the many readings without an outlier are dropped in the scan.
+    findings = [finding(metric, *limits) for metric, limits in fences.items()]
+    return (
+        readings.where(F.coalesce(*findings).isNotNull())
+        .select("reading_id", "sensor_id", "reading_ts", F.inline(F.array(*findings)))
+        .where(F.isnotnull("metric"))
+    )
 
 
 def approximate_fences(
@@ -107,7 +114,8 @@ def _trimmer(
     in_stretch = F.col("first_rank").between(skipped, skipped + kept - 1)
     quartiles = [quantile(share, skipped, kept).alias(name) for name, share in QUARTILES.items()]
     fences = _fences(factor)
-    too_low, too_high = (F.sum(test("value").cast("int") * F.col("copies")) for test in (_below, _above))
+    excess = {"too_low": F.col("low_fence") - F.col("value"), "too_high": F.col("value") - F.col("high_fence")}
+    beyond = [F.sum((by > _SLACK).cast("int") * F.col("copies")).alias(name) for name, by in excess.items()]
     removed = F.col("too_low") + F.col("too_high")
     narrowed = {
         "skipped": skipped + F.col("too_low"),
@@ -122,7 +130,7 @@ def _trimmer(
         counted = (
             join_lookup(ranked, fenced.withColumns(fences), group, where=in_stretch)
             .groupBy(*state, *fences, "value_count")
-            .agg(too_low.alias("too_low"), too_high.alias("too_high"))
+            .agg(*beyond)
         )
         return materialize(counted.withColumns(narrowed), "fences")
 
