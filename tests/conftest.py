@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -92,3 +93,21 @@ def stop_at(monkeypatch):
         monkeypatch.setattr(Table, "publish", stopping)
 
     return arrange
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Starts ``run(**parameters)`` for all selected cases of the module, a few at a time.
+
+    On inputs this small a single case leaves most cores idle. Returns a function that waits for the
+    case with the given parameters, and gives its result or raises its error.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(run):
+        cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+        futures = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+        return lambda **case: futures[frozenset(case.items())].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)

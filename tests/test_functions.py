@@ -100,5 +100,6 @@ def test_times_are_cut_and_written_in_utc(check):
 
 def test_only_one_complete_json_object_is_accepted(check):
     parsed = documents.parse_json_object(F.col("x"), "struct<a: variant>")
+    # Made-up texts, malformed on purpose.
     others = ['{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}}', '{"a": 1', '[{"a": 1}]', "null", "{'a': 1}", "", None]
     check("x string", parsed.isNotNull(), [(' {"a": 1} ', True), ("{}", True), *((x, False) for x in others)])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.numeric import clamp
-from tilth.models.training import LARGEST_INPUT, SEED, Trained, keep_model, model_path
+from tilth.models.training import LARGEST_INPUT, SEED, Trained, keep_report, model_path, new_model_path
 from tilth.operators.sizing import on_all_cores
 from tilth.schemas import CROP_FEATURES
 
@@ -34,9 +34,11 @@ def train(samples: DataFrame, folder: str, trees: int = 24, depth: int = 9) -> T
         nothing = training.withColumn("predicted_crop", F.col("actual_crop")).drop(*CROP_FEATURES)
         return Trained(nothing, _accuracy(nothing))
 
-    model = _fit(on_all_cores(training), trees, depth)
-    predictions = _score(model, rows).drop(*CROP_FEATURES)
-    return Trained(predictions, keep_model(folder, model.save, _accuracy(predictions)))
+    with new_model_path(samples.sparkSession, folder) as path:
+        _fit(on_all_cores(training), trees, depth).save(path)
+        # The saved copy has no training summary, which Spark cannot always send to its tasks.
+        predictions = _score(PipelineModel.load(path), rows).drop(*CROP_FEATURES)
+        return Trained(predictions, keep_report(path, _accuracy(predictions)))
 
 
 def recommend(samples: DataFrame, folder: str) -> DataFrame:

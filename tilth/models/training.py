@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +27,19 @@ class Trained(NamedTuple):
     report: DataFrame
 
 
-def keep_model(folder: str, save: Callable[[str], object], report: DataFrame) -> DataFrame:
-    """Make the model that ``save(path)`` writes the current one in ``folder``, with its report beside it."""
-    spark = report.sparkSession
+@contextmanager
+def new_model_path(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Where to save a model, which becomes the current one of ``folder`` if the block succeeds."""
+    with Output(spark, folder).replacing() as target:
+        yield f"{target}/model"
+
+
+def keep_report(path: str, report: DataFrame) -> DataFrame:
+    """Log the few rows of ``report`` and store them beside the model at ``path``."""
     report = materialize(report, "report")
     figures = json.dumps([row.asDict() for row in report.collect()])
-    with Output(spark, folder).replacing() as target:
-        save(f"{target}/model")
-        files.create_text(spark, f"{target}/report.json", figures)
-    log.info("saved a model in %s: %s", target, figures)
+    files.create_text(report.sparkSession, f"{path}-report.json", figures)
+    log.info("saved the model %s: %s", path, figures)
     return report
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.numeric import clamp
 from tilth.functions.text import standard_crop_name
-from tilth.models.training import LARGEST_INPUT, Trained, keep_model, model_path
+from tilth.models.training import LARGEST_INPUT, Trained, keep_report, model_path, new_model_path
 from tilth.operators.joins import join_lookup
 from tilth.operators.selection import last_per_key
 from tilth.plans.dimensions import PRACTICES
@@ -39,7 +39,9 @@ def train(harvests: DataFrame, farms: DataFrame, folder: str) -> Trained:
         return Trained(predictions, _errors(predictions, training))
     model = _pipeline().fit(training.withColumn("label", clamp(F.col("yield_kg_per_ha"), 0.0, LARGEST_INPUT)))
     predictions = model.transform(rows).select(*shown)
-    return Trained(predictions, keep_model(folder, model.save, _errors(predictions, training)))
+    with new_model_path(harvests.sparkSession, folder) as path:
+        model.save(path)
+        return Trained(predictions, keep_report(path, _errors(predictions, training)))
 
 
 def predict(harvests: DataFrame, farms: DataFrame, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tilth.functions.means import pooled_mean
 from tilth.functions.numeric import clamp, is_finite
 from tilth.functions.text import standard_crop_name
 from tilth.models import gru
-from tilth.models.training import SEED, Trained, keep_model, model_path
+from tilth.models.training import SEED, Trained, keep_report, model_path, new_model_path
 from tilth.models.yield_prediction import with_crop_mean
 from tilth.plans.farms import farm_days
 from tilth.plans.yields import days_in_season
@@ -58,11 +58,9 @@ def train(readings: DataFrame, harvests: DataFrame, folder: str, passes: int = 4
     )
     weights = _fit(examples.where(is_finite(F.col("target"))), passes, updates)
     forecasts = materialize(_forecast(sequences, weights), "forecasts")
-
-    def save(path: str) -> None:
+    with new_model_path(readings.sparkSession, folder) as path:
         files.create_text(readings.sparkSession, path, json.dumps(weights.tolist()))
-
-    return Trained(forecasts, keep_model(folder, save, _errors_by_week(forecasts)))
+        return Trained(forecasts, keep_report(path, _errors_by_week(forecasts)))
 
 
 def forecast(readings: DataFrame, harvests: DataFrame, folder: str) -> DataFrame:

@@ -91,7 +91,7 @@ class Table:
         if folders:
             rows = self.spark.read.schema(schema).option("basePath", self.data_folder).parquet(*folders)
         else:
-            rows = conform(self.spark.range(0).drop("id"), schema)
+            rows = conform(self.spark.range(1).drop("id"), schema).limit(0)
         return rows.selectExpr(*self.layout.visible_columns, *([BATCH] if with_batch else []))
 
     def read_between(self, start: datetime, end: datetime, with_batch: bool = False) -> DataFrame:
