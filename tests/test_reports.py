@@ -15,7 +15,7 @@ from tilth.jobs import verification
 from tilth.jobs.dashboard import read_panel, refresh_dashboard
 from tilth.plans import farms, sensors
 from tilth.plans.regions import with_region_name
-from tilth.queries import analyses, dashboard, sql_statement, views
+from tilth.queries import analyses, dashboard, quality, sql_statement, views
 from tilth.warehouse.star import MissingTableError
 
 PANELS = (
@@ -85,14 +85,17 @@ def test_the_log_by_severity_is_in_that_order(spark, awkward):
     assert grades == sorted(grades, key=["Critical", "Warning", "Normal"].index) and len(set(grades)) == 3
 
 
-def test_an_unreadable_table_fails_its_own_checks_and_is_named(spark, awkward_tables, tmp_path):
+def test_an_unreadable_table_fails_its_own_checks_and_is_named(spark, awkward_tables, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "tilth")
     damaged = Dataset(spark, write_dataset(tmp_path, **awkward_tables))
-    (tmp_path / "harvests.parquet").write_text("damaged on purpose")
+    (tmp_path / "farm_registry.parquet").write_text("damaged on purpose")
 
-    report = {name: outcome for name, *outcome in rows_of(verification.verify(damaged))}
+    report = {name: outcome for name, *outcome in rows_of(quality.verify_warehouse(spark, damaged.folder))}
 
-    assert len(report) == 8 and report["yield_rows"] == [None, False] and report["region_rows"] == [3, True]
-    with pytest.raises(MissingTableError, match="harvests"):
+    assert len(report) == 8 and report["region_rows"] == [3, True]
+    assert report["farm_rows"] == report["orphan_readings"] == [None, False]
+    assert "Côte d'Or" in caplog.text
+    with pytest.raises(MissingTableError, match="farm_registry"):
         verification.inventory(damaged)
 
 

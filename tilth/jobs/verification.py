@@ -68,9 +68,13 @@ def previews(star: Star) -> dict[str, DataFrame]:
 
 def log_previews(star: Star) -> None:
     """Write the previews to the log, if anyone is listening."""
-    if log.isEnabledFor(logging.INFO):
+    if not log.isEnabledFor(logging.INFO):
+        return
+    try:
         for title, rows in previews(star).items():
             log.info("%s:\n%s", title, rows.toPandas().to_string(index=False))
+    except _READ_ERRORS:
+        log.exception("the previews could not be shown")
 
 
 def audit_keys(star: Star) -> DataFrame:

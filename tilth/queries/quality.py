@@ -81,10 +81,13 @@ def clamped_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def verify_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The after-load checks on counts, orphans and coverage, each passed or failed."""
-    data = Dataset(spark, folder)
-    labels = data.crop_file.select("crop_label").dropna().distinct()
-    report = verification.verify(data, labels.select(title_case(F.col("crop_label")).alias("crop_type")))
-    verification.log_previews(data)
+    star, sampled_crops = open_star(spark, folder), None
+    if isinstance(star, Dataset):
+        # A crop whose samples all lack a region has no profile at all, and is missing everywhere.
+        labels = star.crop_file.select("crop_label").dropna().distinct()
+        sampled_crops = labels.select(title_case(F.col("crop_label")).alias("crop_type"))
+    report = verification.verify(star, sampled_crops)
+    verification.log_previews(star)
     return report
 
 
