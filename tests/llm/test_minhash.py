@@ -21,8 +21,8 @@ def test_likeness_estimates_the_jaccard_similarity_of_whole_texts(spark):
     text, minhash = prose(1, 3_000), MinHash()
     others = [text, text.replace(" ", "\n"), text[:9_000], prose(2, 50), *(edited(text, 1, n) for n in (30, 100, 400))]
     pairs = frame(spark, "one string, other string", [*((text, other) for other in others), (None, ""), (None, text)])
-    likeness = minhash.likeness(F.col("a"), F.col("b"))
-    signed = pairs.select(minhash.fingerprint(F.col("one")).alias("a"), minhash.fingerprint(F.col("other")).alias("b"))
+    signed = pairs.select(minhash.fingerprints(F.col("one"), F.col("other")).alias("both"))
+    likeness = minhash.likeness(F.col("both")[0], F.col("both")[1])
 
     found = [row[0] for row in signed.select(likeness).collect()]
 

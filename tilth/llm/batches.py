@@ -17,20 +17,19 @@ _PORTION_LENGTH = 1 << 20
 _PORTION_ROWS = 512
 
 
-def portions(values: pa.Array) -> Iterator[pa.Array]:
-    """Slices of an array of texts or lists, each of about a million bytes or elements, or one long value."""
-    is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
-    lengths = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
-    filled = np.cumsum(np.maximum(lengths, _PORTION_LENGTH // _PORTION_ROWS), dtype=np.int64) // _PORTION_LENGTH
-    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(values)]):
+def portions(*columns: pa.Array) -> Iterator[list[pa.Array]]:
+    """Slices of columns of texts or lists, each of about a million bytes or elements, or one long row."""
+    lengths = sum(_lengths(column).astype(np.int64) for column in columns)
+    filled = np.cumsum(np.maximum(lengths, _PORTION_LENGTH // _PORTION_ROWS)) // _PORTION_LENGTH
+    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(lengths)]):
         if start < stop:
-            yield values[start:stop]
+            yield [column[start:stop] for column in columns]
 
 
-def map_texts(text: Column, start: Callable[[], Callable[[list[bytes]], Iterable]], returns: str) -> Column:
-    """A column computed in Python from each text's UTF-8 bytes; a null text is empty.
+def map_texts(texts: Column | list[Column], start: Callable[[], Callable[..., Iterable]], returns: str) -> Column:
+    """A column computed in Python from the UTF-8 bytes of one or more text columns; a null text is empty.
 
-    Every task calls ``start()`` once for a function that turns a list of texts into as many values.
+    Every task calls ``start()`` once for a function that turns a list of texts from each column into a value per row.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
@@ -38,10 +37,10 @@ def map_texts(text: Column, start: Callable[[], Callable[[list[bytes]], Iterable
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
         for batch in batches:
-            for texts in portions(batch):
-                yield pa.array(compute(texts.to_pylist()), arrow_type)
+            for portion in portions(*batch.flatten()):
+                yield pa.array(compute(*(column.to_pylist() for column in portion)), arrow_type)
 
-    return F.arrow_udf(run, spark_type)(text_bytes(text))
+    return F.arrow_udf(run, spark_type)(F.struct(*map(text_bytes, texts if isinstance(texts, list) else [texts])))
 
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str) -> DataFrame:
@@ -58,6 +57,11 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tu
     return rows.mapInArrow(run, spark_schema)
 
 
+def _lengths(column: pa.Array) -> np.ndarray:
+    measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
+    return measure(column).fill_null(0).to_numpy()
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, batch.num_rows, _PORTION_ROWS):

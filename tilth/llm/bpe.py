@@ -99,7 +99,7 @@ class Tokenizer:
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             spellings = _spellings(Vocabulary(*shared.value))
             for batch in batches:
-                for lists in portions(batch):
+                for (lists,) in portions(batch):
                     yield _spell(lists, spellings)
 
         return F.arrow_udf(run, "string")(token_ids)

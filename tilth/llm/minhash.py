@@ -42,16 +42,18 @@ class MinHash:
     def permutations(self) -> int:
         return self.bands * self.rows
 
-    def fingerprint(self, text: Column) -> Column:
-        """The signature of a whole text as bytes, four for each permutation.
+    def fingerprints(self, *texts: Column) -> Column:
+        """An array with the signature of each whole text, as four bytes for each permutation.
 
-        Texts with equal shingle sets get equal signatures, and so do all texts without words, null included.
+        Texts with equal shingle sets get equal signatures, and so do all texts without words, null
+        included. A text that recurs among neighbouring rows is signed once.
         """
 
-        def sign_all(texts: list[bytes]) -> list[bytes]:
-            return [self.sign(shingle_set(text, self.similarity.width)) for text in texts]
+        def sign_all(*columns: list[bytes]) -> list[list[bytes]]:
+            signed = {text: self.sign(shingle_set(text, self.similarity.width)) for text in set().union(*columns)}
+            return [[signed[text] for text in row] for row in zip(*columns, strict=True)]
 
-        return map_texts(text, lambda: sign_all, "binary")
+        return map_texts(list(texts), lambda: sign_all, "array<binary>")
 
     def likeness(self, one: Column, other: Column) -> Column:
         """The share of permutations on which two fingerprints agree, which estimates the Jaccard similarity."""
@@ -61,14 +63,14 @@ class MinHash:
         return F.size(agreeing) / self.permutations
 
     def sign(self, shingles: np.ndarray) -> bytes:
-        """The least value of each multiply-add-shift hash ``(a * x + b mod 2^64) >> 32`` over a set."""
+        """The least image of a set under each multiply-add permutation ``a * x + b mod 2^32``, with ``a`` odd."""
         factors, offsets = self._coefficients
-        least = np.full(self.permutations, np.iinfo(np.uint64).max)
-        for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            images = shingles[start : start + _SHINGLES_AT_ONCE].view(np.uint64) * factors
+        keys, least = (shingles >> 32).astype(np.uint32), np.full(self.permutations, 2**32 - 1, np.uint32)
+        for start in range(0, len(keys), _SHINGLES_AT_ONCE):
+            images = keys[start : start + _SHINGLES_AT_ONCE] * factors
             images += offsets
             np.minimum(least, images.min(axis=1), out=least)
-        return (least >> np.uint64(32)).astype(">u4").tobytes()
+        return least.astype(">u4").tobytes()
 
     def band_keys(self, signature: bytes) -> list[int]:
         step = self.rows * _VALUE_BYTES
@@ -78,8 +80,8 @@ class MinHash:
     def _coefficients(self) -> tuple[np.ndarray, np.ndarray]:
         # Hashes rather than a random generator, so that stored fingerprints outlast NumPy versions.
         drawn = [xxh3_64_intdigest(f"{self.seed}:{index}".encode()) for index in range(2 * self.permutations)]
-        factors, offsets = np.array(drawn, np.uint64).reshape(2, -1, 1)
-        return factors | np.uint64(1), offsets
+        factors, offsets = np.array(drawn, np.uint64).astype(np.uint32).reshape(2, -1, 1)
+        return factors | 1, offsets
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
