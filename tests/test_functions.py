@@ -98,8 +98,10 @@ def test_times_are_cut_and_written_in_utc(check):
     check("t timestamp", temporal.period_start("t", temporal.HOUR), cases)
 
 
-def test_only_one_complete_json_object_is_accepted(check):
-    parsed = documents.parse_json_object(F.col("x"), "struct<a: variant>")
+def test_only_one_complete_json_object_is_accepted(spark, check):
+    parsed = documents.parse_json_object(spark, F.col("x"), "struct<a: bigint>")
     # Made-up texts, malformed on purpose.
     others = ['{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}}', '{"a": 1', '[{"a": 1}]', "null", "{'a': 1}", "", None]
+    others += ['{"a":1},"x":2', '{"a":3}},{"y":{"z":1}', '{"a":1}]', '{"a":1},7]']
     check("x string", parsed.isNotNull(), [(' {"a": 1} ', True), ("{}", True), *((x, False) for x in others)])
+    check("x string", parsed["a"], [('{"a":4,"meta":{"b":1,"b":2}}', 4), ('{"a":1,"a":2}', 2)])
