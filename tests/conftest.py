@@ -84,17 +84,24 @@ def stop_at(monkeypatch):
         publish = Table.publish
 
         def stopping(table, *arguments, **options):
-            if after or table.name != table_name:
+            if table.name != table_name:
+                return publish(table, *arguments, **options)
+            if after:
                 publish(table, *arguments, **options)
-            if table.name == table_name:
-                monkeypatch.setattr(Table, "publish", publish)
-                raise InterruptedError("stopped by the test")
+            monkeypatch.setattr(Table, "publish", publish)
+            raise InterruptedError("stopped by the test")
 
         monkeypatch.setattr(Table, "publish", stopping)
 
     return arrange
 
 
+@pytest.fixture
+def new_run(monkeypatch):
+    """Gives a function after which everything stored so far counts as the work of an earlier run."""
+    return lambda: monkeypatch.setattr("tilth.warehouse.table._written_in_this_run", set())
+
+
 @pytest.fixture(scope="module")
 def side_by_side(request):
     """Starts ``run(**parameters)`` for all selected cases of the module, a few at a time.

@@ -68,7 +68,7 @@ def test_nothing_is_written_without_the_region_lookup(spark, awkward, tmp_path):
     unseeded = Warehouse.create(spark, str(tmp_path))
     with pytest.raises(MissingTableError, match="dim_regions"):
         loads.load_star(unseeded, awkward.farm_file, awkward.crop_file, "june")
-    assert not list(tmp_path.glob("*/data"))
+    assert not list(tmp_path.glob("*/batch=*"))
 
 
 def test_a_missing_target_is_refused(spark, awkward, tmp_path):
@@ -128,6 +128,15 @@ def test_the_weather_load_reports_what_it_skipped(spark, warehouse):
     assert rows_of(warehouse.read(QUARANTINE), "row_id", "reason") == [(2, "try later"), (3, "region is not listed")]
 
 
+def test_replies_are_read_strictly(spark, warehouse):
+    # Made-up replies: one with trailing text, and one with a repeated key and temperatures that are no numbers.
+    odd = '{"id":1,"id":2,"list":[{"main":{"temp":"30"}},{"main":{"temp":true}},{"main":{"temp":30}}]}'
+    rows = [(1, 1, NOON, '{"list":[]},"x":1', None), (2, 1, NOON, odd, None)]
+    loads.load_weather(warehouse, frame(spark, schemas.WEATHER_REPLY, rows), "noon")
+    assert rows_of(warehouse.weather, "weather_id", "temperature_c") == [(1, None), (2, None), (3, 30.0)]
+    assert rows_of(warehouse.read(QUARANTINE), "row_id", "reason") == [(1, "unknown")]
+
+
 def test_a_json_load_may_have_two_bad_lines_but_not_three(spark, warehouse):
     # Made-up loads, with lines cut off on purpose.
     texts = {1: ['{"reading_id": 1, "temperature_c": 40, "x": 1}', "{", "{", ""], 2: ['{"reading_id": 2}', *"{{{"]}

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, frame, rows_of, run_sql, write_dataset
+from tilth import files
 from tilth.dataset import Dataset
 from tilth.functions.agronomy import WATCHED_MEASURES
 from tilth.jobs import verification
@@ -16,7 +17,7 @@ from tilth.jobs.dashboard import read_panel, refresh_dashboard
 from tilth.plans import farms, sensors
 from tilth.plans.regions import with_region_name
 from tilth.queries import analyses, dashboard, quality, sql_statement, views
-from tilth.warehouse.star import MissingTableError
+from tilth.warehouse.star import READINGS, MissingTableError, Period
 
 PANELS = (
     "kpi_strip",
@@ -67,11 +68,33 @@ def test_the_region_filter_applies_after_the_latest_reading_is_chosen(spark, tmp
 
 
 def test_a_failed_refresh_leaves_every_panel_as_it_was(awkward, refreshed):
-    before = [table.parts() for table in refreshed.tables()]
+    before = [read_panel(refreshed, panel).inputFiles() for panel in PANELS]
     broken = awkward.table("soil_tests").withColumn("n", F.raise_error("unreadable").cast("double"))
     with pytest.raises(Exception, match="unreadable"):
         refresh_dashboard(refreshed, broken, source=awkward)
-    assert [table.parts() for table in refreshed.tables()] == before
+    assert [read_panel(refreshed, panel).inputFiles() for panel in PANELS] == before
+
+
+def test_a_stop_during_the_switch_leaves_eight_new_panels(awkward, refreshed, monkeypatch):
+    before, move = [read_panel(refreshed, panel).inputFiles() for panel in PANELS], files.move
+
+    def stop_before_the_last_rename(spark, source: str, destination: str) -> bool:
+        if destination.endswith("/dashboard"):
+            raise InterruptedError
+        return move(spark, source, destination)
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(files, "move", stop_before_the_last_rename)
+        refresh_dashboard(refreshed, awkward.table("soil_tests"), source=awkward)
+    assert all(read_panel(refreshed, panel).inputFiles() not in [[], *before] for panel in PANELS)
+
+
+def test_a_panel_for_one_day_reads_one_partition(spark, awkward):
+    warehouse, day = awkward.scratch_warehouse(READINGS), Period(at("2025-05-01"), at("2025-05-02"))
+    trend = dashboard.sensor_trend(spark, warehouse.folder, period=day)
+    assert {name.split("/")[-2] for name in trend.inputFiles()} == {"reading_date=2025-05-01"}
+    whole = dashboard.sensor_trend(spark, awkward.folder)
+    assert_same_rows(rows_of(trend), [row for row in rows_of(whole) if row[0].date() == day.start.date()])
 
 
 def test_reports_give_the_same_on_a_warehouse_as_on_the_dataset(spark, awkward):

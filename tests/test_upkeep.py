@@ -21,16 +21,17 @@ def stocked(awkward):
     return awkward.scratch_warehouse(REGIONS, READINGS)
 
 
-def test_expiry_touches_only_the_old_days_and_only_once(stocked):
+def test_expiry_touches_only_the_old_days_and_only_once(spark, stocked):
     table = stocked.table(READINGS)
-    before, next_id = table.parts(), table.next_id()
+    before, next_id = table.parts(), table.ids.next_id()
 
     maintenance.expire_days(table, date(2025, 5, 11), keep_days=10)
     again = maintenance.expire_days(table, date(2025, 5, 11), keep_days=10)
 
     assert table.parts() == {part for part in before if part.day is None or part.day >= date(2025, 5, 1)} < before
+    assert spark.read.parquet(table.folder).where("reading_date < '2025-05-01'").isEmpty()
     assert again.where("expired OR rows_before != rows_after").isEmpty()
-    assert table.next_id() == next_id
+    assert table.ids.next_id() == next_id
 
 
 def test_compaction_rewrites_closed_days_only_and_survives_a_stop(stocked, awkward, stop_at):
@@ -55,6 +56,34 @@ def test_the_daily_summary_outlives_the_readings(stocked):
     assert_same_rows(rows_of(maintenance.roll_up_farm_days(stocked).read()), summary)
 
 
+def test_a_late_reading_for_an_expired_day_is_added_to_its_summary_once(spark, warehouse):
+    table = warehouse.table(READINGS)
+
+    def store(farm: str, day: int, moisture: float) -> None:
+        reading = dict(farm_id=farm, reading_ts=at(f"2025-05-0{day}"), soil_moisture_pct=moisture, anomaly_flag=0)
+        table.append(frame(spark, READINGS.layout.schema, [reading]))
+
+    def summary() -> list[tuple]:
+        return rows_of(maintenance.roll_up_farm_days(warehouse).read(), "farm_id", "readings", "avg_moisture_7d")
+
+    for reading in (("A", 1, 10.0), ("A", 2, 20.0), ("B", 1, 40.0)):
+        store(*reading)
+    summary()
+    for late_readings, (first_day, second_day) in enumerate([(20.0, 20.0), (70 / 3, 22.5)], start=1):
+        maintenance.expire_days(table, date(2025, 5, 3), keep_days=0)
+        store("A", 1, 30.0)
+        expected = [("A", 1 + late_readings, first_day), ("A", 1, second_day), ("B", 1, 40.0)]
+        assert_same_rows(summary(), expected)
+    assert_same_rows(summary(), expected)
+
+
+def test_days_whose_files_reach_the_target_size_are_not_compacted(stocked, awkward):
+    table = stocked.table(READINGS)
+    table.append(awkward.readings)
+    report = maintenance.compact_days(table, date(2025, 5, 4), file_bytes=1)
+    assert report.where("files_after != files_before").isEmpty()
+
+
 def test_an_export_loads_back_to_the_same_readings(spark, warehouse, awkward, tmp_path):
     exported = maintenance.export_readings(awkward.readings, str(tmp_path / "export"))
     loads.load_json_lines(warehouse, read_lines(spark, exported).withColumnRenamed("file_id", "load_id"), "back")

@@ -1,4 +1,4 @@
-"""Tables and outputs change all at once or not at all, and never lose a file."""
+"""Tables and outputs are plain folders that change wholly or not at all, and lose no file of another run."""
 
 from datetime import date
 from pathlib import Path
@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import REGION_ROWS, assert_same_rows, at, frame, local_path, rows_of
+from tilth import files
 from tilth.jobs import loads, setup
+from tilth.operators.ordering import number_by_key
 from tilth.queries import loading, views
 from tilth.scratch import materialize, scratch_database, scratch_folder, scratch_scope
+from tilth.warehouse.output import Output
 from tilth.warehouse.star import READINGS, REGIONS, STAR_TABLES, MissingTableError
 from tilth.warehouse.stored_views import view_definitions
 from tilth.warehouse.table import ConcurrentWriteError, Load
-from tilth.warehouse.versions import Output
 from tilth.warehouse.warehouse import Warehouse
 
 
@@ -52,19 +54,50 @@ def test_files_are_sorted_by_the_clustering_columns(table, awkward):
 
 
 def test_ids_continue_and_a_repeated_load_is_skipped_in_any_session(spark, warehouse, table, readings):
-    assert table.next_id() == 1
+    assert table.ids.next_id() == 1
     table.append(readings, Load("first"))
     reopened = Warehouse(spark.newSession(), warehouse.folder).table(READINGS)
     reopened.append(readings, Load("first"))
-    reopened.append_numbered(readings, ["reading_ts"], Load("second"))
+    reopened.append_numbered(number_by_key(readings, ["reading_id"], "reading_id"), Load("second"))
     assert rows_of(table.read(), "reading_id") == [(n,) for n in (1, 2, 3, 9, 10, 11, 12, 13)]
 
 
+def test_a_plain_read_of_the_folder_gives_the_table(spark, table, readings):
+    table.append(readings)
+    table.append(readings)
+    table.rewrite(table.parts({date(2025, 5, 1)}), readings.where("reading_id = 1").withColumn("reading_id", F.lit(7)))
+    assert rows_of(spark.read.parquet(table.folder), "reading_id") == [(n,) for n in (2, 2, 3, 3, 7, 9, 9)]
+
+
+def test_a_delivery_stays_loaded_after_its_rows_were_rewritten(table, readings):
+    table.append(readings, Load("june"))
+    table.replace(table.read())
+    table.append(readings, Load("june"))
+    assert table.read().count() == 4
+
+
+def test_two_loads_that_overlap_in_time_both_succeed_with_their_own_ids(warehouse, table, readings):
+    numbered = number_by_key(readings, ["reading_id"], "reading_id")
+    slow = table.stage(table.with_new_ids(numbered, Load("backlog")), Load("backlog"))
+    warehouse.table(READINGS).append_numbered(numbered, Load("stream", 0))
+    table.publish(slow)
+    assert rows_of(table.read(), "reading_id") == [(n,) for n in range(1, 9)]
+
+
 def test_a_damaged_record_of_ids_fails_instead_of_restarting_them(warehouse, table, readings):
     table.append(readings)
-    (local_path(warehouse.folder) / READINGS.name / "_versions" / "0000000002.json").write_text("{")
+    (local_path(warehouse.folder) / "_aside" / READINGS.name / "ids" / "stray").touch()
     with pytest.raises(ValueError):
-        warehouse.table(READINGS).next_id()
+        warehouse.table(READINGS).ids.next_id()
+
+
+def test_a_replacement_that_stops_between_its_renames_is_finished_on_opening(warehouse, table, readings, monkeypatch):
+    table.append(readings)
+    staged = table.stage(readings.where("reading_id > 1"))
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(files, "move", lambda *_: 1 / 0)
+        table.publish(staged, replacing=table.parts())
+    assert rows_of(warehouse.readings, "reading_id") == [(2,), (3,), (9,)]
 
 
 def test_a_write_that_fails_midway_changes_nothing(table, readings):
@@ -75,43 +108,46 @@ def test_a_write_that_fails_midway_changes_nothing(table, readings):
     assert table.read().count() == 4
 
 
-def test_a_rewrite_keeps_rows_appended_meanwhile_and_deletes_no_file(warehouse, table, readings):
+def test_a_rewrite_keeps_rows_appended_meanwhile_and_the_files_of_another_run(spark, table, readings, new_run):
     table.append(readings)
-    old_parts, old_rows = table.parts(), table.read()
-    staged = table.stage(old_rows.where("reading_id > 1"))
-    warehouse.table(READINGS).append(readings.withColumn("reading_id", F.lit(50)))
+    new_run()
+    old_parts = table.parts()
+    staged = table.stage(table.read().where("reading_id > 1"))
+    table.append(readings.withColumn("reading_id", F.lit(50)))
 
     table.publish(staged, replacing=old_parts)
 
     assert rows_of(table.read(), "reading_id") == [(n,) for n in (2, 3, 9, 50, 50, 50, 50)]
-    assert old_rows.count() == 4
-    *folders, first_version, second_version = table.unused_paths()
-    assert folders == sorted(map(table.folder_of, old_parts))
-    assert first_version.endswith("01.json") and second_version.endswith("02.json")
+    assert spark.read.parquet(*table.unused_paths()).count() == 4
 
 
 def test_conflicting_writes_are_refused(warehouse, table, readings):
     table.append(readings)
-    parts, next_id, staged = table.parts(), table.next_id(), table.stage(readings)
+    parts, rewritten, repeated = table.parts(), table.stage(readings), table.stage(readings, Load("other"))
     warehouse.table(READINGS).replace(readings.withColumn("reading_id", F.lit(50)), Load("other"))
 
-    for basis in ({"replacing": parts}, {"ids_from": next_id}, {"load": Load("other")}):
+    for staged, replacing in ((rewritten, parts), (repeated, ())):
         with pytest.raises(ConcurrentWriteError):
-            table.publish(staged, **basis)
+            table.publish(staged, replacing)
 
 
-def test_an_output_is_replaced_only_by_a_run_that_succeeds(spark, tmp_path):
-    output = Output(spark, str(tmp_path))
+def test_an_output_holds_exactly_the_last_run_that_succeeded(spark, tmp_path):
+    output = Output(spark, str(tmp_path / "out"))
     with pytest.raises(FileNotFoundError):
         output.current()
-    with output.replacing() as first:
-        pass
-    with pytest.raises(InterruptedError), output.replacing():
+    for rows in (5, 3):
+        with output.replacing() as draft:
+            spark.range(rows).write.parquet(draft)
+    with pytest.raises(InterruptedError), output.replacing() as draft:
+        spark.range(9).write.parquet(draft)
         raise InterruptedError
-    assert output.current() == first
-    with output.replacing() as third:
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(ValueError, match="other files"), Output(spark, str(tmp_path)).replacing():
         pass
-    assert Output(spark, str(tmp_path)).current() == third
 
 
 def test_creating_again_leaves_tables_and_rows_untouched(spark, regions, readings, tmp_path):
@@ -155,7 +191,7 @@ def test_the_created_tables_have_the_stored_columns_and_the_derived_ones(spark,
 def test_a_rerun_completes_a_load_that_stopped_before_telling_the_catalog(spark, awkward, readings, monkeypatch):
     table = awkward.scratch_warehouse(in_catalog=True).table(READINGS)
     with monkeypatch.context() as stopped:
-        stopped.setattr(table, "register", lambda: None)
+        stopped.setattr(table, "catalog_name", None)
         table.append(readings, Load("june"))
     table.append(readings, Load("june"))
     assert spark.table(table.catalog_name).count() == 4

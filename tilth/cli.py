@@ -8,6 +8,7 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
@@ -18,16 +19,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilth import schemas
 from tilth.dataset import Dataset
-from tilth.jobs import cleaning, dashboard, loads, maintenance, merges, repairs, setup, verification
+from tilth.jobs import cleaning, dashboard, history, loads, maintenance, merges, repairs, setup, verification
 from tilth.jobs import rebuild as rebuilding
 from tilth.models import crop_recommendation, yield_prediction, yield_sequence
-from tilth.plans import facts, json_loads
+from tilth.plans import json_loads
 from tilth.queries import all_queries
 from tilth.session import build_session
 from tilth.sources.landing import read_lines, read_records, stream_records
 from tilth.streaming import incidents, ingest, live_views, weather
 from tilth.streaming.runner import CATCH_UP, DEFAULT_INTERVAL
-from tilth.warehouse.star import CROPS, FARMS, HARVESTS, READINGS, REGIONS, MissingTableError
+from tilth.streaming.warehouse_views import WarehouseViews
+from tilth.warehouse.star import CROPS, FARMS, HARVESTS, READINGS, REGIONS, MissingTableError, Period
 from tilth.warehouse.table import ConcurrentWriteError
 from tilth.warehouse.warehouse import Warehouse
 
@@ -170,9 +172,21 @@ def expire(
 
 
 @command
-def compact(spark, warehouse: Warehouse, table: str = READINGS.name, open_from: date | None = None):
+def compact(
+    spark,
+    warehouse: Warehouse,
+    table: str = READINGS.name,
+    open_from: date | None = None,
+    file_bytes: int = maintenance.TARGET_FILE_BYTES,
+):
     """Merge the small files of a table's closed days."""
-    return maintenance.compact_days(warehouse.table(table), open_from)
+    return maintenance.compact_days(warehouse.table(table), open_from, file_bytes)
+
+
+@command
+def build_history(spark, warehouse: Warehouse, archive: str, records: RecordFormat = "parquet"):
+    """Replace the weekly history, from archived readings and the stored ones."""
+    history.build_season_history(warehouse, read_records(spark, archive, schemas.READING_RECORD, records))
 
 
 @command
@@ -186,21 +200,39 @@ def list_unused(spark, warehouse: Warehouse):
 @command
 def export(spark, warehouse: Warehouse, output: str, start: datetime | None = None, end: datetime | None = None):
     """Write the readings, or those from START until END, as JSON lines, and print where they are."""
-    table = warehouse.table(READINGS)
-    readings = table.read_between(start or datetime.min, end or datetime.max) if start or end else table.read()
-    print(maintenance.export_readings(readings, output))
+    print(maintenance.export_readings(warehouse.readings_in(_period(start, end)), output))
 
 
 @command
-def publish_views(spark, warehouse: Warehouse):
-    """Create or replace the five views in the warehouse's catalog database."""
-    setup.publish_views(warehouse)
+def publish_views(spark, warehouse: Warehouse, with_recent: bool = False):
+    """Create or replace the five views, and with --with-recent the newest 500 anomalies, in the catalog."""
+    setup.publish_views(warehouse, with_recent)
 
 
 @command
-def refresh_dashboard(spark, warehouse: Warehouse, soil_tests: str, records: RecordFormat = "parquet"):
-    """Replace the eight panel tables."""
-    return dashboard.refresh_dashboard(warehouse, read_records(spark, soil_tests, schemas.SOIL_TEST, records))
+def follow_views(spark, warehouse: Warehouse, every: str = DEFAULT_INTERVAL, catch_up: bool = False):
+    """Keep the live views equal to the stored readings until interrupted, or with --catch-up refresh them once."""
+    live = WarehouseViews(warehouse)
+    if warehouse.database:
+        live.publish()
+    if catch_up:
+        return live.refresh()
+    running = live.follow(every)
+    return _run_until_interrupted(running, running.stop)
+
+
+@command
+def refresh_dashboard(
+    spark,
+    warehouse: Warehouse,
+    soil_tests: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    records: RecordFormat = "parquet",
+):
+    """Replace the eight panel tables, from all readings or those from START until END."""
+    tests = read_records(spark, soil_tests, schemas.SOIL_TEST, records)
+    return dashboard.refresh_dashboard(warehouse, tests, period=_period(start, end))
 
 
 @command
@@ -220,14 +252,23 @@ def sql(spark, warehouse: Warehouse, text: str, output: str | None = None):
 
 
 @command
-def query(spark, name: str, folder: str, region: str | None = None, output: str | None = None):
+def query(
+    spark,
+    name: str,
+    folder: str,
+    region: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    output: str | None = None,
+):
     """Run one of the named queries on a dataset or a warehouse."""
     known = all_queries()
     if name not in known:
         raise ValueError(f"there is no query {name}; choose one of {', '.join(sorted(known))}")
-    if region and "region" not in inspect.signature(known[name]).parameters:
-        raise ValueError(f"{name} has no region filter")
-    return _deliver(known[name](spark, folder, **({"region": region} if region else {})), output)
+    filters = {kind: value for kind, value in (("region", region), ("period", _period(start, end))) if value}
+    for kind in filters.keys() - inspect.signature(known[name]).parameters:
+        raise ValueError(f"{name} has no {kind} filter")
+    return _deliver(known[name](spark, folder, **filters), output)
 
 
 @command
@@ -251,10 +292,18 @@ def train_yield(spark, warehouse: Warehouse, model: str, in_season: bool = False
 
 
 @command
-def predict_yield(spark, warehouse: Warehouse, model: str, in_season: bool = False, output: str | None = None):
-    """Predict the yield of each harvest, or with --in-season of each week of each season."""
+def predict_yield(
+    spark,
+    warehouse: Warehouse,
+    model: str,
+    in_season: bool = False,
+    seasons: str | None = None,
+    output: str | None = None,
+):
+    """Predict each harvest's yield, or with --in-season each week of the stored seasons or the Parquet SEASONS."""
     if in_season:
-        return _deliver(yield_sequence.forecast(warehouse.readings, warehouse.harvests, model), output)
+        wanted = read_records(spark, seasons, HARVESTS.layout.schema) if seasons else warehouse.harvests
+        return _deliver(yield_sequence.forecast(warehouse.readings, wanted, model), output)
     return _deliver(yield_prediction.predict(warehouse.harvests, warehouse.farms, model), output)
 
 
@@ -272,7 +321,7 @@ def stream(
     files_per_batch: int | None = None,
     records: RecordFormat = "parquet",
 ):
-    """Run a streaming job on landing folders until interrupted, or with --catch-up until they are read."""
+    """Run a job on landing folders or appended readings until interrupted, or with --catch-up until they are read."""
 
     def landed(option: str, folder: str | None, schema) -> DataFrame:
         if not folder:
@@ -286,16 +335,14 @@ def stream(
         return landed("replies", replies, schemas.WEATHER_REPLY)
 
     def readings() -> DataFrame:
-        # The live views do not wait for the ingest stream, so a reading goes by its message's id.
-        enriched = facts.readings_from_messages(sensed(), setup.seeded_regions(warehouse))
-        return enriched.withColumnRenamed("msg_id", "reading_id")
+        return warehouse.table(READINGS).stream_appends(files_per_batch).select(*READINGS.columns)
 
     interval = CATCH_UP if catch_up else every
     if job == "ingest":
         running = ingest.Ingest(warehouse, sensed(), interval)
         return _run_until_interrupted(running.query, running.stop)
     start, *inputs = {
-        "resends": (ingest.drop_resends, sensed),
+        "resends": (partial(ingest.drop_resends, forget_after=timedelta(days=maintenance.RETENTION_DAYS)), sensed),
         "metrics": (ingest.track_ingest_metrics, sensed),
         "latest": (live_views.track_newest_readings, readings),
         "zones": (live_views.track_zone_summary, readings),
@@ -309,6 +356,11 @@ def stream(
     return _run_until_interrupted(started, started.stop)
 
 
+def _period(start: datetime | None, end: datetime | None) -> Period | None:
+    given = {name: time for name, time in (("start", start), ("end", end)) if time}
+    return Period(**given) if given else None
+
+
 def _cleaned(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return cleaning.Cleaned(spark, folder, cleaning.FILE_KINDS[kind]).loadable
 

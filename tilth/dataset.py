@@ -13,7 +13,7 @@ from tilth.plans.dimensions import crop_profiles
 from tilth.plans.facts import with_days_check, with_derived_columns
 from tilth.scratch import scratch_database, scratch_folder
 from tilth.session import run_together
-from tilth.sources.landing import read_records, stream_records
+from tilth.sources.landing import BYTES_PER_BATCH, read_records, stream_records
 from tilth.warehouse.star import (
     CROPS,
     FARMS,
@@ -32,6 +32,7 @@ TABLE_SCHEMAS = {
     "farm_regions": REGIONS.layout.schema,
     "farm_registry": FARMS.layout.schema,
     "sensor_readings": schemas.READING_RECORD,
+    "past_readings": schemas.READING_RECORD,
     "harvests": schemas.without(HARVESTS.layout.schema, "region_name", "days_check"),
     "weather_slots": WEATHER.layout.schema,
     "soil_tests": schemas.SOIL_TEST,
@@ -62,11 +63,15 @@ class Dataset(Star):
         self._require(name)
         return read_records(self.spark, f"{self.folder}/{name}.parquet", TABLE_SCHEMAS[name])
 
-    def stream(self, name: str) -> DataFrame:
-        """The rows of ``table(name)`` as a stream."""
+    def stream(self, name: str, at_once: bool = False) -> DataFrame:
+        """The rows of ``table(name)`` as a stream, in batches of bounded size.
+
+        Stored files are in no order, so a job that relies on the order of arrival takes them ``at_once``.
+        """
         self._require(name)
         # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-        return stream_records(self.spark, f"{self.folder}/{{{name}.parquet}}", TABLE_SCHEMAS[name])
+        path, limit = f"{self.folder}/{{{name}.parquet}}", None if at_once else BYTES_PER_BATCH
+        return stream_records(self.spark, path, TABLE_SCHEMAS[name], bytes_per_batch=limit)
 
     @property
     def farm_file(self) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import threading
 import uuid
+from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # HDFS refuses to rename onto an existing file. Local disks and object stores may not, so there only
@@ -10,6 +12,11 @@ from pyspark.sql import SparkSession
 _naming = threading.Lock()
 
 
+def unique_name() -> str:
+    """A name for a file or folder that sorts by the time it was made."""
+    return f"{datetime.now(UTC):%Y%m%dt%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -40,6 +47,37 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(target)]
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder``, relative to it, that match a glob ``pattern``."""
+    system, target = locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in system.globStatus(target) or ()]
+
+
+def move(spark: SparkSession, source: str, destination: str) -> bool:
+    """Rename a file or folder. Returns False if ``source`` is gone or ``destination`` is taken."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, destination)
+    with _naming:
+        if not system.exists(old) or system.exists(new):
+            return False
+        system.mkdirs(new.getParent())
+        try:
+            if system.rename(old, new):
+                return True
+        except Py4JJavaError:
+            if system.exists(old):
+                raise
+    if system.exists(old) and not system.exists(new):
+        raise OSError(f"could not move {source} to {destination}")
+    return False
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for what this run has made itself."""
+    system, target = locate(spark, path)
+    system.delete(target, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = locate(spark, path)
     stream = system.open(target)

@@ -1,59 +1,86 @@
-"""Refreshing the tables that the dashboard reads."""
+"""Refreshing the tables that the dashboard reads, and its report on a period."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.columns import union_all
-from tilth.plans import panels
-from tilth.plans.regions import REGION_FILTER, every_choice
+from tilth.operators.sizing import in_file_sized_tasks
+from tilth.plans import panels, views
+from tilth.plans.regions import REGION_FILTER, every_choice, one_region
+from tilth.scratch import materialize, scratch_scope
 from tilth.session import run_together
-from tilth.warehouse.layout import Layout
-from tilth.warehouse.star import Star
-from tilth.warehouse.table import Table
+from tilth.warehouse import catalog
+from tilth.warehouse.output import Output
+from tilth.warehouse.star import Period, Star
 from tilth.warehouse.warehouse import Warehouse
 
 
-def refresh_dashboard(warehouse: Warehouse, soil_tests: DataFrame, source: Star | None = None) -> DataFrame:
+def refresh_dashboard(
+    warehouse: Warehouse, soil_tests: DataFrame, source: Star | None = None, period: Period | None = None
+) -> DataFrame:
     """Replace the eight ``panel_*`` tables, from the warehouse's own tables or those of ``source``.
 
-    Each table holds its panel for every setting of the region filter, all computed in one pass.
-    None is published until all are written, so a failed refresh leaves the previous one in place.
+    Each table holds its panel for every setting of the region filter, all computed in one pass. The
+    eight lie in one folder that is switched as a whole, so they always come from the same refresh.
     Returns the rows written for each panel and setting.
     """
-    star = source or warehouse
-    readings, farms, regions, harvests = star.readings, star.farms, star.regions, star.harvests
+    star, output = source or warehouse, _output(warehouse)
+    with scratch_scope(), output.replacing() as draft:
+        contents = _panels(star, star.readings_in(period), soil_tests)
+
+        def write(panel: str) -> None:
+            in_file_sized_tasks(contents[panel]).sortWithinPartitions(REGION_FILTER).write.parquet(f"{draft}/{panel}")
+
+        run_together(warehouse.spark, write, contents)
+    stored = {}
+    for panel, rows in contents.items():
+        stored[panel] = warehouse.spark.read.schema(rows.schema).parquet(f"{output.folder}/{panel}")
+        if warehouse.database:
+            catalog.register_folder(warehouse.spark, f"{warehouse.database}.panel_{panel}", f"{output.folder}/{panel}")
+    return _panel_sizes(stored, star.regions)
+
+
+def read_panel(warehouse: Warehouse, panel: str, region: str | None = None) -> DataFrame:
+    """A panel as of the last refresh, for one region or unfiltered."""
+    rows = warehouse.spark.read.parquet(f"{_output(warehouse).current()}/{panel}")
+    return rows.where(F.col(REGION_FILTER).eqNullSafe(region)).drop(REGION_FILTER)
+
+
+def period_report(star: Star, period: Period, region: str | None = None) -> DataFrame:
+    """Each region's figures for the ``chosen`` period and the ``previous`` one, reading only their days."""
+    regions = star.regions if region is None else one_region(star.regions, region).select(star.regions)
+    return union_all(
+        panels.region_figures(star.readings_in(span), star.farms, regions).select(F.lit(name).alias("period"), "*")
+        for name, span in (("chosen", period), ("previous", period.previous))
+    )
+
+
+def _output(warehouse: Warehouse) -> Output:
+    return Output(warehouse.spark, f"{warehouse.folder}/dashboard")
+
+
+def _panels(star: Star, readings: DataFrame, soil_tests: DataFrame) -> dict[str, DataFrame]:
+    farms, regions, harvests = star.farms, star.regions, star.harvests
     scope = every_choice(regions)
-    contents = {
+    totals = materialize(views.farm_totals(readings, rainfall="rainfall_mm"), "farm-totals")
+    return {
         "kpi_strip": panels.kpi_strip(readings, farms, regions, harvests, scope),
-        "zone_health": panels.zone_health(readings, regions, harvests, scope),
+        "zone_health": panels.zone_cards(views.zones_from_totals(totals, regions, harvests), regions, scope),
         "sensor_trend": panels.sensor_trend(readings, scope),
         "yield_by_crop_region": panels.yield_by_crop_region(harvests, farms, regions, scope),
         "moisture_grid": panels.moisture_grid(readings, scope),
         "alert_feed": panels.alert_feed(readings, regions, scope),
         "npk_vs_optimal": panels.npk_vs_optimal(soil_tests, star.crops, scope),
-        "zone_sensor_summary": panels.zone_sensor_summary(readings, regions, scope),
-    }
-    tables = {
-        panel: warehouse.ensure_table(f"panel_{panel}", Layout(rows.schema, cluster_by=[REGION_FILTER]))
-        for panel, rows in contents.items()
+        "zone_sensor_summary": panels.sensor_means_from_totals(totals, regions, scope),
     }
-    staged = run_together(warehouse.spark, lambda panel: tables[panel].stage(contents[panel]), tables)
-    for table, written in zip(tables.values(), staged, strict=True):
-        table.publish(written, replacing=table.parts())
-    return _panel_sizes(tables, regions)
-
-
-def read_panel(warehouse: Warehouse, panel: str, region: str | None = None) -> DataFrame:
-    """A panel as of the last refresh, for one region or unfiltered."""
-    return warehouse.read(f"panel_{panel}").where(F.col(REGION_FILTER).eqNullSafe(region)).drop(REGION_FILTER)
 
 
-def _panel_sizes(tables: dict[str, Table], regions: DataFrame) -> DataFrame:
+def _panel_sizes(stored: dict[str, DataFrame], regions: DataFrame) -> DataFrame:
     written = union_all(
-        table.read().select(REGION_FILTER, F.lit(panel).alias("panel"), F.lit(1).alias("rows"))
-        for panel, table in tables.items()
+        rows.select(REGION_FILTER, F.lit(panel).alias("panel"), F.lit(1).alias("rows"))
+        for panel, rows in stored.items()
     )
-    every_panel = F.explode(F.lit(list(tables))).alias("panel")
+    every_panel = F.explode(F.lit(list(stored))).alias("panel")
     expected = every_choice(regions).select(regions).select(REGION_FILTER, every_panel, F.lit(0).alias("rows"))
     return (
         written.unionByName(expected)

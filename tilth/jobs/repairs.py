@@ -1,4 +1,4 @@
-"""One-off repairs of the readings table. Each takes effect in one step, or not at all."""
+"""One-off repairs of the readings table. Each takes effect wholly, or not at all."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tilth.functions.temporal import time_of
 from tilth.plans import corrections
 from tilth.warehouse.star import READINGS
+from tilth.warehouse.table import ConcurrentWriteError
 from tilth.warehouse.warehouse import Warehouse
 
 
@@ -15,9 +16,12 @@ def renumber_readings(warehouse: Warehouse, readings: DataFrame | None = None) -
     Returns the rows, each with its ``old_id``.
     """
     table = warehouse.table(READINGS)
-    next_id, parts = table.next_id(), table.parts()
+    parts = table.parts()
     renumbered = corrections.renumbered(table.read(parts) if readings is None else readings)
-    table.publish(table.stage(renumbered), replacing=parts, ids_from=next_id)
+    staged = table.stage(renumbered)
+    if table.parts() != parts:
+        raise ConcurrentWriteError(f"rows were added to {table.name} while it was being renumbered")
+    table.publish(staged, replacing=parts)
     return renumbered
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tilth.operators.columns import union_all
 from tilth.session import small_frame
 from tilth.warehouse.star import REGIONS, STAR_TABLES, MissingTableError
-from tilth.warehouse.stored_views import view_definitions
+from tilth.warehouse.stored_views import recent_anomalies_definition, view_definitions
 from tilth.warehouse.table import Load
 from tilth.warehouse.warehouse import Warehouse
 
@@ -50,25 +50,30 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     return small_frame(spark, columns, schema).join(union_all(counts), "table_name")
 
 
-def publish_views(warehouse: Warehouse) -> None:
-    """Create or replace the five views in the warehouse's database.
+def publish_views(warehouse: Warehouse, with_recent: bool = False) -> None:
+    """Create or replace the five views in the warehouse's database, and on request ``vw_anomaly_log_recent``."""
+    recent = {"vw_anomaly_log_recent": recent_anomalies_definition(warehouse.database)} if with_recent else {}
+    store_views(warehouse, view_definitions(warehouse.database) | recent)
 
-    They are stored as text, so they show whatever their tables hold when they are queried. In this
-    session they can also be used without the database's name.
+
+def store_views(warehouse: Warehouse, definitions: dict[str, str]) -> None:
+    """Store views as text, so that they show whatever their tables hold when they are queried.
+
+    In this session they can also be used without the database's name.
     """
     for table in STAR_TABLES:
         _registered(warehouse, table.name)
-    for name, text in view_definitions(warehouse.database).items():
+    for name, text in definitions.items():
         stored = f"{warehouse.database}.{name}"
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {stored} AS {text}")
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {stored}")
 
 
 def use_in_session(warehouse: Warehouse) -> None:
-    """Name all tables, as they are now, and the five views in this session. It needs no database."""
+    """Name all tables, as they are now, and the views in this session. It needs no database."""
     for table in warehouse.tables():
         table.read().createOrReplaceTempView(table.name)
-    for name, text in view_definitions(None).items():
+    for name, text in (view_definitions(None) | {"vw_anomaly_log_recent": recent_anomalies_definition(None)}).items():
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text}")
 
 

@@ -67,9 +67,7 @@ def previews(star: Star) -> dict[str, DataFrame]:
 
 
 def log_previews(star: Star) -> None:
-    """Write the previews to the log, if anyone is listening."""
-    if not log.isEnabledFor(logging.INFO):
-        return
+    """Write the previews to the log."""
     try:
         for title, rows in previews(star).items():
             log.info("%s:\n%s", title, rows.toPandas().to_string(index=False))

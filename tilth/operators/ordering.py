@@ -1,11 +1,12 @@
 """Numbering, running totals and neighbours in sorted order, without gathering a group in one task.
 
-All three cut the order into blocks, work inside each block, and then correct for what came before
+All of them cut the order into blocks, work inside each block, and then correct for what came before
 with one summary row per block.
 """
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ from tilth.scratch import materialize
 BLOCK = "_block"
 
 
+class Numbered(NamedTuple):
+    """Rows that hold each number from 0 below ``count`` once."""
+
+    rows: DataFrame
+    count: int
+
+
 def spread_by_range(rows: DataFrame, order: Order) -> DataFrame:
     """Partition ``rows`` into evenly sized, consecutive ranges of ``order``."""
     # The input partition is the last key, so that a long run of equal rows can be cut too.
@@ -31,14 +39,46 @@ def cut_into_blocks(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
-    """Set column ``name`` to ``first``, ``first + 1``, ... in ``order``, without gaps."""
-    # The low 33 bits of Spark's increasing id count the rows of a partition.
-    place_in_block = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    blocks = materialize(cut_into_blocks(rows, order).withColumn("_place", place_in_block), "numbered")
+    """Set column ``name`` to ``first``, ``first + 1``, ... in any ``order``, without gaps."""
+    blocks = materialize(cut_into_blocks(rows, order).withColumn("_place", _place_in_partition()), "numbered")
+    return _numbered(blocks, F.col("_place") + first, name).rows.drop("_place")
+
+
+def number_by_key(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
+    """Number rows in an ``order`` that starts with an integer key of few rows each, in one shuffle.
+
+    Blocks are cut and counted from the key column alone, and nothing is written on the way.
+    """
+    key, blocks = F.col(order[0]), 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.expr(f"array({', '.join(f'{block / blocks}D' for block in range(1, blocks))})")
+    cuts = sorted(set(rows.agg(F.percentile_approx(key, shares, 10 * blocks)).first()[0] or ()))
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(_longs(cuts), passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
+    place = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order)) - 1
+    return _numbered(rows.withColumn(BLOCK, F.aggregate(steps, F.lit(0), bisect)), place, name)
+
+
+def number_as_read(rows: DataFrame, name: str) -> Numbered:
+    """Number rows without a shuffle. They must come straight from a source that splits alike on every read."""
+    return _numbered(rows.withColumn(BLOCK, F.spark_partition_id()), _place_in_partition(), name)
+
+
+def _numbered(blocks: DataFrame, place_in_block: Column, name: str) -> Numbered:
     sizes = dict(blocks.groupBy(BLOCK).count().collect())
-    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=first)
-    block_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{BLOCK}]")
-    return blocks.withColumn(name, block_start + F.col("_place")).drop(BLOCK, "_place")
+    starts = _longs(list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)))
+    return Numbered(blocks.withColumn(name, starts[F.col(BLOCK)] + place_in_block).drop(BLOCK), sum(sizes.values()))
+
+
+def _place_in_partition() -> Column:
+    # The low 33 bits of Spark's increasing id count the rows of a partition.
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
+def _longs(values: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})").cast("array<bigint>")
 
 
 def running_totals(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.agronomy import DASHBOARD_SEVERITY, FLAG_COLUMNS
+from tilth.functions.agronomy import DASHBOARD_SEVERITY, FLAG_COLUMNS, LOG_SEVERITY
 from tilth.functions.means import mean_parts, pooled_mean, weighted_mean
 from tilth.functions.temporal import HOUR, period_start
 from tilth.operators.selection import last_per_key, newest_rows, top_rows
@@ -14,6 +14,13 @@ from tilth.plans.regions import EVERYWHERE, RegionScope, in_listed_regions, with
 GRID_SENSORS = 50
 FEED_ALERTS = 20
 
+_SENSOR_MEANS = {
+    "temp": "temperature_c",
+    "humidity": "humidity_pct",
+    "moisture": "soil_moisture_pct",
+    "rainfall": "rainfall_mm",
+}
+
 
 def kpi_strip(
     readings: DataFrame,
@@ -48,7 +55,11 @@ def zone_health(
     readings: DataFrame, regions: DataFrame, harvests: DataFrame, scope: RegionScope = EVERYWHERE
 ) -> DataFrame:
     """One card per region: the yield, vegetation index and soil moisture of the zone summary."""
-    zones = views.zone_summary(readings, regions, harvests)
+    return zone_cards(views.zone_summary(readings, regions, harvests), regions, scope)
+
+
+def zone_cards(zones: DataFrame, regions: DataFrame, scope: RegionScope) -> DataFrame:
+    """``zone_health`` from the zone summary."""
     return scope.select(with_region_id(zones, regions)).select(
         *scope.keys, "region_name", "avg_yield", "avg_ndvi", "avg_moisture"
     )
@@ -127,15 +138,43 @@ def npk_vs_optimal(soil_tests: DataFrame, crops: DataFrame, scope: RegionScope =
 
 def zone_sensor_summary(readings: DataFrame, regions: DataFrame, scope: RegionScope = EVERYWHERE) -> DataFrame:
     """Mean temperature, humidity, moisture and rainfall per region, each reading counting once."""
+    totals = readings.groupBy("region_id").agg(F.count("*").alias("readings"), *mean_parts(**_SENSOR_MEANS))
+    return sensor_means_from_totals(totals, regions, scope)
+
+
+def sensor_means_from_totals(totals: DataFrame, regions: DataFrame, scope: RegionScope) -> DataFrame:
+    """``zone_sensor_summary`` from sums per region, or per region and farm."""
     return (
-        scope.select(with_region_name(readings, regions))
+        scope.select(with_region_name(totals, regions))
         .groupBy(*scope.keys, "region_name")
+        .agg(F.sum("readings").alias("readings"), *(pooled_mean(name).alias(f"avg_{name}") for name in _SENSOR_MEANS))
+    )
+
+
+def region_figures(readings: DataFrame, farms: DataFrame, regions: DataFrame) -> DataFrame:
+    """For every region, idle ones too: its sensor summary, farms, alerts and mean latest moisture."""
+    means = {name: _SENSOR_MEANS[name] for name in ("temp", "humidity", "moisture")}
+    flagged = F.col("anomaly_flag") == 1
+    per_farm = readings.groupBy("region_id", "farm_id").agg(
+        F.count("*").alias("readings"),
+        F.count_if(flagged).alias("alerts"),
+        F.count_if(flagged & LOG_SEVERITY.is_critical()).alias("critical_alerts"),
+        *mean_parts(**means),
+    )
+    shown = readings.select("farm_id", "reading_ts", "region_id", "soil_moisture_pct")
+    latest = views.newest_per_farm(shown, _registrations(farms)).drop("farm_id")
+    stacked = per_farm.unionByName(latest, allowMissingColumns=True).unionByName(
+        regions.select("region_id"), allowMissingColumns=True
+    )
+    return (
+        with_region_name(stacked, regions)
+        .groupBy("region_name")
         .agg(
-            F.count("*").alias("readings"),
-            F.avg("temperature_c").alias("avg_temp"),
-            F.avg("humidity_pct").alias("avg_humidity"),
-            F.avg("soil_moisture_pct").alias("avg_moisture"),
-            F.avg("rainfall_mm").alias("avg_rainfall"),
+            F.zeroifnull(F.sum("readings")).alias("readings"),
+            F.count("farm_id").alias("active_farms"),
+            *(pooled_mean(name).alias(f"avg_{name}") for name in means),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("alerts", "critical_alerts")),
+            weighted_mean("soil_moisture_pct", "registrations").alias("latest_moisture"),
         )
     )
 

@@ -1,18 +1,22 @@
 """The five analytical views. ``tilth.warehouse.stored_views`` has the form in which SQL clients get them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.agronomy import FLAG_COLUMNS, GRADES, LOG_SEVERITY, WATCHED_MEASURES, Severity
-from tilth.functions.means import mean_parts, pooled_mean
+from tilth.functions.means import mean_of_parts, mean_parts
 from tilth.operators.joins import join_lookup, join_skewed
 from tilth.operators.selection import newest_rows
 from tilth.plans.dimensions import NUTRIENTS, PRACTICES
 from tilth.plans.regions import EVERYWHERE, RegionScope, region_lookup, with_region_name
+from tilth.scratch import materialize
 from tilth.warehouse.star import READINGS
 
 RECENT_ANOMALIES = 500
 
+# Over how many tasks the tied newest readings of one farm are spread.
+TIE_SALTS = 32
+
 # The conditions that the live cards and the zone summary show, by their short names.
 CONDITIONS = {
     "moisture": "soil_moisture_pct",
@@ -25,10 +29,21 @@ CONDITIONS = {
 def newest_per_farm(readings: DataFrame, farms: DataFrame | None = None) -> DataFrame:
     """Each farm's readings at its greatest time, ties included; with ``farms``, joined to those rows.
 
-    It is a join on farm and time, because a ranking window would send all of a farm's ties to one task.
+    The readings are scanned once, and each task passes on only its own newest of every farm. Those
+    are ranked under a salt, so that a hot farm's ties stay spread, and few are left to compare.
     """
-    newest = readings.groupBy("farm_id").agg(F.max("reading_ts").alias("reading_ts"))
-    return join_lookup(readings, newest if farms is None else newest.join(farms, "farm_id"), ["farm_id", "reading_ts"])
+    salted = readings.dropna(subset=["farm_id", "reading_ts"]).withColumn("_part", F.spark_partition_id() % TIE_SALTS)
+    survivors = materialize(newest_in_groups(salted, "farm_id", "_part").drop("_part"), "newest")
+    newest = survivors.groupBy("farm_id").agg(F.max("reading_ts").alias("_newest"))
+    is_newest = F.col("reading_ts") == F.col("_newest")
+    rows = join_skewed(survivors, newest, ["farm_id"], where=is_newest).drop("_newest")
+    return rows if farms is None else join_skewed(rows, farms, ["farm_id"])
+
+
+def newest_in_groups(readings: DataFrame, *keys: str) -> DataFrame:
+    """The readings at the greatest time of each group. Spark trims every task's rows before the shuffle."""
+    place = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("reading_ts")))
+    return readings.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def latest_readings(readings: DataFrame, farms: DataFrame, regions: DataFrame) -> DataFrame:
@@ -38,37 +53,55 @@ def latest_readings(readings: DataFrame, farms: DataFrame, regions: DataFrame) -
     return newest.join(listed, "region_id").select(*READINGS.columns, *PRACTICES, "rg_region_name")
 
 
-def farm_totals(readings: DataFrame) -> DataFrame:
-    """All that the zone summary needs of the readings: sums per region and farm. Works on a stream."""
-    return readings.groupBy("region_id", "farm_id").agg(
-        F.count("*").alias("readings"), F.sum("anomaly_flag").alias("anomalies"), *mean_parts(**CONDITIONS)
+def farm_totals(readings: DataFrame, *more_keys: str, **more_measures: str) -> DataFrame:
+    """All that the zone summary needs of the readings: sums per region and farm."""
+    return readings.groupBy("region_id", "farm_id", *more_keys).agg(
+        F.count("*").alias("readings"),
+        F.sum("anomaly_flag").alias("anomalies"),
+        *mean_parts(**CONDITIONS, **more_measures),
     )
 
 
-def zones_from_totals(totals: DataFrame, regions: DataFrame, harvests: DataFrame) -> DataFrame:
-    """The zone summary from ``farm_totals``.
+def harvest_totals(harvests: DataFrame) -> DataFrame:
+    """All that the zone summary needs of the harvests: sums per farm."""
+    return harvests.groupBy("farm_id").agg(F.count("*").alias("harvests"), *mean_parts(crop_yield="yield_kg_per_ha"))
+
+
+def zone_sums(totals: DataFrame, harvested: DataFrame) -> DataFrame:
+    """Sums per region that can be added up over batches. ``totals`` says in ``farms`` how many to count.
 
-    Its figures are defined over all pairs of a reading and a harvest of the same farm. Those pairs
-    are never formed: each side is summed up per farm and weighted by the other side's row count.
+    The zone summary is defined over all pairs of a reading and a harvest of the same farm. Those
+    pairs are never formed: each side is summed up per farm and weighted by the other side's row count.
     """
-    harvested = harvests.groupBy("farm_id").agg(
-        F.count("*").alias("harvests"), *mean_parts(crop_yield="yield_kg_per_ha")
+    weights = {**dict.fromkeys(CONDITIONS, "harvests"), "crop_yield": "readings"}
+    weighted = (
+        F.sum(F.col(weight).cast("double") * F.col(f"{name}_{part}")).alias(f"{name}_{part}")
+        for name, weight in weights.items()
+        for part in ("sum", "count")
     )
+    anomalies = F.sum(F.col("anomalies") * F.col("harvests")).alias("anomalies")
+    paired = totals.join(harvested, "farm_id", "left").fillna({"harvests": 1})
+    return paired.groupBy("region_id").agg(F.sum("farms").alias("farms"), anomalies, *weighted)
+
+
+def zones_from_sums(sums: DataFrame, regions: DataFrame) -> DataFrame:
+    """The zone summary from one row of ``zone_sums`` per region."""
     places = {"moisture": 2, "temp": 2, "humidity": 2, "ndvi": 3}
-    return (
-        with_region_name(totals, regions)
-        .join(harvested, "farm_id", "left")
-        .fillna({"harvests": 1})
-        .groupBy("region_name")
-        .agg(
-            F.count("farm_id").alias("active_farms"),
-            *(F.round(pooled_mean(name, "harvests"), places[name]).alias(f"avg_{name}") for name in CONDITIONS),
-            F.sum(F.col("anomalies") * F.col("harvests")).alias("anomaly_count"),
-            F.round(pooled_mean("crop_yield", "readings"), 1).alias("avg_yield"),
-        )
+    return with_region_name(sums, regions).select(
+        "region_name",
+        F.col("farms").alias("active_farms"),
+        *(F.round(mean_of_parts(name), places[name]).alias(f"avg_{name}") for name in CONDITIONS),
+        F.col("anomalies").alias("anomaly_count"),
+        F.round(mean_of_parts("crop_yield"), 1).alias("avg_yield"),
     )
 
 
+def zones_from_totals(totals: DataFrame, regions: DataFrame, harvests: DataFrame) -> DataFrame:
+    """The zone summary from ``farm_totals``."""
+    counted = totals.withColumn("farms", F.isnotnull("farm_id").cast("int"))
+    return zones_from_sums(zone_sums(counted, harvest_totals(harvests)), regions)
+
+
 def zone_summary(readings: DataFrame, regions: DataFrame, harvests: DataFrame) -> DataFrame:
     """Active farms, mean conditions, anomalies and reading-weighted yield per region."""
     return zones_from_totals(farm_totals(readings), regions, harvests)

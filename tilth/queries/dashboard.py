@@ -1,4 +1,9 @@
-"""The dashboard's panels and headline reports. ``region`` names the one region to restrict them to."""
+"""The dashboard's panels and headline reports.
+
+``region`` names the one region to restrict them to. With a ``period``, they see only the readings taken in it.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,25 +12,29 @@ from tilth.dataset import Dataset, open_star
 from tilth.jobs import dashboard
 from tilth.plans import panels, yields
 from tilth.plans.regions import EVERYWHERE, RegionScope, one_region
-from tilth.warehouse.star import Star
+from tilth.warehouse.star import FARMS, READINGS, REGIONS, Period, Star
+
+_LAST_WEEK = Period(datetime(2025, 6, 22, 12), datetime(2025, 6, 29, 12))
 
 
-def kpi_strip(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
+def kpi_strip(spark: SparkSession, folder: str, region: str | None = None, period: Period | None = None) -> DataFrame:
     """Headline means and the anomaly count over each farm's newest readings, with the mean yield."""
     star = open_star(spark, folder)
-    return panels.kpi_strip(star.readings, star.farms, star.regions, star.harvests, _scope(star, region))
+    return panels.kpi_strip(star.readings_in(period), star.farms, star.regions, star.harvests, _scope(star, region))
 
 
-def zone_health(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
+def zone_health(spark: SparkSession, folder: str, region: str | None = None, period: Period | None = None) -> DataFrame:
     """One card per region with yield, vegetation index and soil moisture."""
     star = open_star(spark, folder)
-    return panels.zone_health(star.readings, star.regions, star.harvests, _scope(star, region))
+    return panels.zone_health(star.readings_in(period), star.regions, star.harvests, _scope(star, region))
 
 
-def sensor_trend(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
+def sensor_trend(
+    spark: SparkSession, folder: str, region: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Mean temperature and humidity per hour."""
     star = open_star(spark, folder)
-    return panels.sensor_trend(star.readings, _scope(star, region))
+    return panels.sensor_trend(star.readings_in(period), _scope(star, region))
 
 
 def yield_by_crop_region(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
@@ -34,16 +43,18 @@ def yield_by_crop_region(spark: SparkSession, folder: str, region: str | None =
     return panels.yield_by_crop_region(star.harvests, star.farms, star.regions, _scope(star, region))
 
 
-def moisture_grid(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
+def moisture_grid(
+    spark: SparkSession, folder: str, region: str | None = None, period: Period | None = None
+) -> DataFrame:
     """The current soil moisture of 50 sensors, for the heat map."""
     star = open_star(spark, folder)
-    return panels.moisture_grid(star.readings, _scope(star, region))
+    return panels.moisture_grid(star.readings_in(period), _scope(star, region))
 
 
-def alert_feed(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
+def alert_feed(spark: SparkSession, folder: str, region: str | None = None, period: Period | None = None) -> DataFrame:
     """The newest 20 flagged readings, graded by the dashboard's thresholds."""
     star = open_star(spark, folder)
-    return panels.alert_feed(star.readings, star.regions, _scope(star, region))
+    return panels.alert_feed(star.readings_in(period), star.regions, _scope(star, region))
 
 
 def npk_vs_optimal(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
@@ -52,10 +63,12 @@ def npk_vs_optimal(spark: SparkSession, folder: str, region: str | None = None)
     return panels.npk_vs_optimal(data.table("soil_tests"), data.crops, _scope(data, region))
 
 
-def zone_sensor_summary(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
+def zone_sensor_summary(
+    spark: SparkSession, folder: str, region: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Mean temperature, humidity, moisture and rainfall per region."""
     star = open_star(spark, folder)
-    return panels.zone_sensor_summary(star.readings, star.regions, _scope(star, region))
+    return panels.zone_sensor_summary(star.readings_in(period), star.regions, _scope(star, region))
 
 
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +77,15 @@ def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.refresh_dashboard(data.scratch_warehouse(), data.table("soil_tests"), source=data)
 
 
+def dashboard_period_report(
+    spark: SparkSession, folder: str, region: str | None = None, period: Period = _LAST_WEEK
+) -> DataFrame:
+    """Each region in a period and in the one before, read from readings that are stored by day."""
+    star = open_star(spark, folder)
+    by_day = star.scratch_warehouse(REGIONS, FARMS, READINGS) if isinstance(star, Dataset) else star
+    return dashboard.period_report(by_day, period, region)
+
+
 def overall_kpis(spark: SparkSession, folder: str, region: str | None = None) -> DataFrame:
     """Mean yield and growing conditions over the whole farm file."""
     farm_file = Dataset(spark, folder).farm_file

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.dataset import Dataset, open_star
 from tilth.functions.agronomy import WATCHED_MEASURES
-from tilth.jobs import maintenance, merges, repairs
-from tilth.operators.joins import join_skewed
+from tilth.jobs import history, maintenance, merges, repairs
 from tilth.plans import audits
 from tilth.plans.corrections import READING_KEY
 from tilth.plans.farms import DAILY_MEASURES
@@ -53,6 +52,12 @@ def farm_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return summary.select("farm_id", "reading_date", "readings", "anomaly_count", *means, "avg_moisture_7d")
 
 
+def build_season_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each region's weekly conditions, from archived and current readings, beside earlier years'."""
+    data = Dataset(spark, folder)
+    return history.build_season_history(data.scratch_warehouse(), data.table("past_readings"), source=data).read()
+
+
 def upsert_farm_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the farm file into the registry, and say what happened to each farm."""
     data = Dataset(spark, folder)
@@ -71,8 +76,11 @@ def merge_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = data.scratch_warehouse(REGIONS, READINGS)
     changes = merges.merge_messages(warehouse, data.table("sensor_feed"))
-    merged = warehouse.readings.select(*READING_KEY, "farm_id", *WATCHED_MEASURES, "ingested_at")
-    return join_skewed(merged, changes, READING_KEY, "left").fillna({"merge_action": "kept"})
+    table, shown = warehouse.table(READINGS), (*READING_KEY, "farm_id", *WATCHED_MEASURES, "ingested_at")
+    rewritten = table.parts(table.days_of(changes))
+    labelled = table.read(rewritten).select(*shown).join(changes, READING_KEY, "left")
+    untouched = table.read(table.parts() - rewritten).select(*shown)
+    return labelled.unionByName(untouched, allowMissingColumns=True).fillna({"merge_action": "kept"})
 
 
 def renumber_readings(spark: SparkSession, folder: str) -> DataFrame:

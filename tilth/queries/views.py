@@ -1,39 +1,40 @@
-"""The analytical views."""
+"""The analytical views. With a ``period``, a view sees only the readings taken in it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.dataset import open_star
 from tilth.plans import views
+from tilth.warehouse.star import Period
 
 
-def vw_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
+def vw_latest_readings(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Each farm's newest readings, with its irrigation, fertilizer and region."""
     star = open_star(spark, folder)
-    return views.latest_readings(star.readings, star.farms, star.regions)
+    return views.latest_readings(star.readings_in(period), star.farms, star.regions)
 
 
-def vw_zone_summary(spark: SparkSession, folder: str) -> DataFrame:
+def vw_zone_summary(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Active farms, mean conditions, anomalies and reading-weighted yield per region."""
     star = open_star(spark, folder)
-    return views.zone_summary(star.readings, star.regions, star.harvests)
+    return views.zone_summary(star.readings_in(period), star.regions, star.harvests)
 
 
-def vw_anomaly_log(spark: SparkSession, folder: str) -> DataFrame:
+def vw_anomaly_log(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Every flagged reading with its region and severity."""
     star = open_star(spark, folder)
-    return views.anomaly_log(star.readings, star.regions)
+    return views.anomaly_log(star.readings_in(period), star.regions)
 
 
-def vw_anomaly_log_recent(spark: SparkSession, folder: str) -> DataFrame:
+def vw_anomaly_log_recent(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """The newest 500 rows of the anomaly log."""
     star = open_star(spark, folder)
-    return views.recent_anomalies(star.readings, star.regions)
+    return views.recent_anomalies(star.readings_in(period), star.regions)
 
 
-def anomaly_log_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_log_by_severity(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """The whole anomaly log in the order to work through it: most severe first, then newest."""
     star = open_star(spark, folder)
-    return views.anomalies_by_severity(star.readings, star.regions)
+    return views.anomalies_by_severity(star.readings_in(period), star.regions)
 
 
 def vw_yield_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +43,7 @@ def vw_yield_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return views.yield_analysis(star.harvests, star.regions, star.farms, star.crops)
 
 
-def vw_sensor_weather(spark: SparkSession, folder: str) -> DataFrame:
+def vw_sensor_weather(spark: SparkSession, folder: str, period: Period | None = None) -> DataFrame:
     """Each reading beside every forecast slot of its region and day."""
     star = open_star(spark, folder)
-    return views.sensor_weather(star.readings, star.regions, star.weather)
+    return views.sensor_weather(star.readings_in(period), star.regions, star.weather)

@@ -78,5 +78,4 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for spark, folder in made:
-            system, target = files.locate(spark, folder)
-            system.delete(target, True)
+            files.delete(spark, folder)

@@ -10,6 +10,9 @@ from tilth.operators.ordering import number_rows
 # A malformed record fails the read, and so does a CSV header that differs from the schema.
 _STRICT = {"mode": "FAILFAST", "timeZone": "UTC", "header": True, "enforceSchema": False, "escape": '"'}
 
+# A backlog is worked off in batches of this size, so that a failure repeats only one of them.
+BYTES_PER_BATCH = 64 << 30
+
 
 def read_records(spark: SparkSession, path: str, schema: StructType, kind: str = "parquet") -> DataFrame:
     """Machine-written ``parquet``, ``json`` or ``csv`` records under a declared schema."""
@@ -22,11 +25,14 @@ def stream_records(
     schema: StructType,
     kind: str = "parquet",
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The records of ``read_records`` as a stream that picks up new files, oldest first."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return nan_to_null(reader.load(path, kind, schema, **_STRICT))
 
 

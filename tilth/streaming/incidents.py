@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.functions.agronomy import DASHBOARD_SEVERITY
-from tilth.functions.temporal import micros, period_number, time_of
-from tilth.scratch import materialize
+from tilth.functions.temporal import micros, period_number
 from tilth.streaming.live_views import arrived_in_time
-from tilth.streaming.runner import DEFAULT_INTERVAL, start_stream
+from tilth.streaming.runner import DEFAULT_INTERVAL, FOLD_EVERY, append_and_fold, start_stream
 from tilth.warehouse.layout import Layout
 from tilth.warehouse.table import Load
 from tilth.warehouse.warehouse import Warehouse
@@ -26,11 +25,12 @@ def track_incidents(
     readings: DataFrame,
     every: str | None = DEFAULT_INTERVAL,
     max_pause: timedelta = MAX_PAUSE,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Keep all incidents, open ones included, in ``critical_incidents``.
 
     Spark's session windows show a session only once it has closed, which is too late for an alert.
-    So each batch is merged with the stored incidents that end late enough to be continued by it.
+    So each batch appends the incidents that it holds, and ``read_incidents`` joins those that touch.
     """
     critical = readings.where(F.isnotnull("farm_id") & arrived_in_time() & DASHBOARD_SEVERITY.is_critical())
     moments = critical.select(
@@ -46,17 +46,17 @@ def track_incidents(
 
     def merge_in(batch: DataFrame, load: Load) -> None:
         # Readings in one period of the pause's length are in one incident, however many they are.
-        spans = materialize(_combine(batch.withColumn("group", period_number("start_ts", max_pause))), "spans")
-        earliest = spans.agg(F.unix_micros(F.min("start_ts"))).first()[0]
-        if earliest is not None:
-            within_reach = (time_of(earliest) - max_pause).date()
-            parts = [part for part in table.parts() if part.day >= within_reach]
-            stored = table.read(parts).select(*spans.columns)
-            table.rewrite(parts, _join_up(spans.unionByName(stored), max_pause), load)
+        spans = _combine(batch.withColumn("group", period_number("start_ts", max_pause)))
+        append_and_fold(table, spans, load, lambda rows: _join_up(rows, max_pause), fold_every)
 
     return start_stream(warehouse, INCIDENTS, moments, merge_in, every)
 
 
+def read_incidents(warehouse: Warehouse, max_pause: timedelta = MAX_PAUSE) -> DataFrame:
+    """One row per incident, over all batches so far."""
+    return _join_up(warehouse.read(INCIDENTS), max_pause)
+
+
 def _join_up(spans: DataFrame, max_pause: timedelta) -> DataFrame:
     """Combine a farm's spans that overlap or nearly touch. It has a few a day at most."""
     in_order = Window.partitionBy("farm_id").orderBy("start_ts", "end_ts")

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tilth.functions.temporal import DAY, period_number, period_start, whole_second
+from tilth.functions.temporal import DAY, SECOND, period_number, period_start, whole_second
 from tilth.jobs.setup import seeded_regions
-from tilth.operators.joins import join_skewed
-from tilth.operators.ordering import running_totals
+from tilth.operators.ordering import number_as_read, running_totals
 from tilth.operators.selection import first_per_key
 from tilth.plans.corrections import READING_KEY
 from tilth.plans.facts import readings_from_messages, with_stored_measures
 from tilth.schemas import SENSOR_MESSAGE
 from tilth.scratch import materialize
-from tilth.streaming.runner import DEFAULT_INTERVAL, keep_current, start_stream
+from tilth.streaming.runner import DEFAULT_INTERVAL, keep_current, start_stream, with_first_sightings
 from tilth.warehouse.layout import Layout
 from tilth.warehouse.star import READINGS
 from tilth.warehouse.table import Load
@@ -39,7 +38,8 @@ class Totals(NamedTuple):
 class Ingest:
     """A running stream that enriches each message and appends it to the readings exactly once.
 
-    Ids continue from the table's highest. It refuses to start without the table or the regions.
+    A batch reserves its ids first, so other loads can run beside it, and its rows are shuffled once.
+    It refuses to start without the table or the regions.
     """
 
     def __init__(self, warehouse: Warehouse, messages: DataFrame, every: str | None = DEFAULT_INTERVAL):
@@ -58,36 +58,47 @@ class Ingest:
     def _append(self, messages: DataFrame, load: Load) -> None:
         if self._table.has(load):
             return
-        readings = readings_from_messages(messages, self._warehouse.regions)
+        numbered = self._table.with_new_ids(number_as_read(messages, "reading_id"), load)
+        readings = readings_from_messages(numbered, self._warehouse.regions)
         flagged = {"anomalies": F.count_if(F.col("anomaly_flag") == 1)}
-        written = self._table.append_numbered(readings, ["msg_id"], load, flagged)
+        written = self._table.publish(self._table.stage(readings, load, flagged))
         batch = Totals(1, written.rows, written.metrics["anomalies"])
         self.totals = Totals(*map(sum, zip(self.totals, batch, strict=True)))
         log.info("ingest batch %d: %d rows, %d anomalies", load.step, batch.rows, batch.anomalies)
 
 
 def drop_resends(
-    warehouse: Warehouse, messages: DataFrame, every: str | None = DEFAULT_INTERVAL
+    warehouse: Warehouse,
+    messages: DataFrame,
+    every: str | None = DEFAULT_INTERVAL,
+    forget_after: timedelta | None = None,
 ) -> StreamingQuery:
     """Append to ``first_messages`` the first message of each sensor and second.
 
-    A resend may come weeks late, which no watermark would cover. So the table itself is the memory:
-    a batch is compared with the days that its messages fall on, and Spark keeps no state.
+    Spark's keyed state remembers the keys, so a batch reads nothing that is stored. They are kept
+    for good, or until ``forget_after`` has passed since their arrival; messages must then come in
+    order of arrival to within that time.
     """
     layout = Layout(SENSOR_MESSAGE, "Messages without resends", day_column="reading_date", time_column="reading_ts")
     table = warehouse.ensure_table(FIRST_MESSAGES, layout)
     comparable = F.isnotnull("sensor_id") & F.isnotnull("reading_ts")
 
     def append_new(batch: DataFrame, load: Load) -> None:
-        firsts = materialize(first_per_key(batch.where(comparable), READING_KEY, ["received_at", "msg_id"]), "firsts")
-        stored = table.read(table.parts(table.days_of(firsts))).select(*READING_KEY)
-        # The batch is the small side, so the stored days are scanned for its keys but not shuffled.
-        seen = join_skewed(stored, firsts.select(*READING_KEY), READING_KEY, "left_semi")
-        new = firsts.join(seen, READING_KEY, "left_anti")
-        table.append(new.unionByName(batch.where(~comparable)), load)
+        # Spark commits a batch's state as its rows are read, so they are read exactly once.
+        batch = materialize(batch, "sightings", warehouse.spark)
+        arrived, new_keys = batch.where("NOT is_first"), batch.where("is_first").select(*READING_KEY)
+        firsts = first_per_key(arrived.where(comparable), READING_KEY, ["received_at", "msg_id"])
+        table.append(firsts.join(new_keys, READING_KEY, "left_semi").unionByName(arrived.where(~comparable)), load)
 
     to_the_second = messages.withColumn("reading_ts", whole_second("reading_ts"))
-    return start_stream(warehouse, FIRST_MESSAGES, to_the_second, append_new, every)
+    keys = to_the_second.where(comparable).select(*READING_KEY, "received_at")
+    if forget_after is None:
+        unseen = keys.dropDuplicates(READING_KEY)
+    else:
+        watermarked = keys.withWatermark("received_at", f"{forget_after // SECOND} seconds")
+        unseen = watermarked.dropDuplicatesWithinWatermark(READING_KEY)
+    both = with_first_sightings(to_the_second, unseen.select(*READING_KEY))
+    return start_stream(warehouse, FIRST_MESSAGES, both, append_new, every)
 
 
 def track_ingest_metrics(

@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.functions.temporal import SECOND, micros
+from tilth.operators.columns import conform
 from tilth.plans import views
 from tilth.plans.regions import with_region_name
 from tilth.scratch import materialize
-from tilth.streaming.runner import DEFAULT_INTERVAL, keep_current, start_stream
+from tilth.streaming.runner import (
+    DEFAULT_INTERVAL,
+    FOLD_EVERY,
+    append_and_fold,
+    keep_current,
+    start_stream,
+    with_first_sightings,
+)
 from tilth.warehouse.layout import Layout
 from tilth.warehouse.star import Star
 from tilth.warehouse.table import Load
 from tilth.warehouse.warehouse import Warehouse
 
 NEWEST_READINGS = "live_newest_readings"
-ZONE_SUMMARY = "live_zone_summary"
+ZONE_SUMS = "live_zone_sums"
 ANOMALY_FEED = "live_anomaly_feed"
 SENSOR_TREND = "live_sensor_trend"
 
@@ -30,19 +38,17 @@ def arrived_in_time(max_lateness: timedelta = MAX_LATENESS) -> Column:
 
 
 def track_newest_readings(
-    warehouse: Warehouse, readings: DataFrame, every: str | None = DEFAULT_INTERVAL, fold_every: int = 1
+    warehouse: Warehouse, readings: DataFrame, every: str | None = DEFAULT_INTERVAL, fold_every: int = FOLD_EVERY
 ) -> StreamingQuery:
     """Keep each farm's newest readings, ties included, in ``live_newest_readings``.
 
     A farm can have any number of ties, so they are kept as rows of the table and not as Spark state.
-    Where the farms far outnumber a batch, set ``fold_every`` to n: only one batch in n then rewrites
-    the table, the others append their own newest, and ``latest_readings`` stays exact.
+    A batch appends the newest of its own farms, and ``latest_readings`` is exact at any time.
     """
     table = warehouse.ensure_table(NEWEST_READINGS, Layout(readings.schema, "Each farm's newest readings"))
 
     def fold_in(batch: DataFrame, load: Load) -> None:
-        folded = table.parts() if load.step % fold_every == 0 else ()
-        table.rewrite(folded, views.newest_per_farm(batch.unionByName(table.read(folded))), load)
+        append_and_fold(table, batch, load, views.newest_per_farm, fold_every)
 
     return start_stream(warehouse, NEWEST_READINGS, readings, fold_in, every)
 
@@ -59,23 +65,34 @@ def track_zone_summary(
     every: str | None = DEFAULT_INTERVAL,
     dimensions: Star | None = None,
 ) -> StreamingQuery:
-    """Keep the zone summary of all readings seen so far in ``live_zone_summary``.
+    """Keep the regional sums behind ``zone_summary`` in ``live_zone_sums``.
 
-    The state is one row of sums per farm and region. Harvests are joined anew for each batch, so
-    one that is loaded later also weights the readings from before.
+    A batch adds the sums of its own farms to one row per region. Spark's keyed state only tells
+    which farms are new to a region. Readings are weighted by the harvests known when the stream starts.
     """
-    star = dimensions or warehouse
+    harvested = materialize(views.harvest_totals((dimensions or warehouse).harvests), "harvest-totals")
+    measured = readings.select("region_id", "farm_id", "anomaly_flag", *views.CONDITIONS.values())
+    both = with_first_sightings(measured, readings.select("region_id", "farm_id").dropna().distinct())
+
+    def sums_of(batch: DataFrame) -> DataFrame:
+        totals = views.farm_totals(batch.where("NOT is_first")).withColumn("farms", F.lit(0))
+        newcomers = batch.where("is_first").select("region_id", "farm_id", F.lit(1).alias("farms"))
+        own_harvests = harvested.join(batch.select("farm_id").distinct(), "farm_id", "left_semi")
+        return views.zone_sums(totals.unionByName(newcomers, allowMissingColumns=True), own_harvests)
+
+    nothing = conform(warehouse.spark.range(0), both.schema)
+    table = warehouse.ensure_table(ZONE_SUMS, Layout(sums_of(nothing).schema, "Sums for the live zone summary"))
 
-    def summarise(farm_totals: DataFrame) -> DataFrame:
-        return views.zones_from_totals(farm_totals, star.regions, star.harvests)
+    def add(batch: DataFrame, load: Load) -> None:
+        sums = sums_of(materialize(batch, "sightings", warehouse.spark)).unionByName(table.read())
+        table.replace(sums.groupBy("region_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:])), load)
 
-    totals = views.farm_totals(readings)
-    table = warehouse.ensure_table(ZONE_SUMMARY, Layout(summarise(totals).schema, "The live zone summary"))
+    return start_stream(warehouse, ZONE_SUMS, both, add, every)
 
-    def publish(batch: DataFrame, load: Load) -> None:
-        table.replace(summarise(materialize(batch, "farm-totals", warehouse.spark)), load)
 
-    return start_stream(warehouse, ZONE_SUMMARY, totals, publish, every, mode="complete")
+def zone_summary(warehouse: Warehouse, dimensions: Star | None = None) -> DataFrame:
+    """The zone summary of all readings that ``track_zone_summary`` has seen."""
+    return views.zones_from_sums(warehouse.read(ZONE_SUMS), (dimensions or warehouse).regions)
 
 
 def feed_anomalies(

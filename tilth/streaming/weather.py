@@ -1,12 +1,14 @@
 """Streams over the replies of the weather service. A reply without a forecast simply gives no rows."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tilth.functions.temporal import micros, time_of
+from tilth.functions.temporal import HOUR, micros, period_number, time_of
+from tilth.operators.joins import join_lookup
 from tilth.plans.forecasts import FORECAST_VALUES, SLOT_KEY, contenders, with_forecast_in_force
 from tilth.plans.regions import in_listed_regions, with_region_id
 from tilth.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
@@ -39,6 +41,7 @@ _PAIRS = Layout(
     "Each message with the forecast in force",
     day_column="reading_date",
     time_column="reading_ts",
+    cluster_by=["region_id", "reading_ts"],
 )
 _CONTENDERS = Layout(
     struct(
@@ -50,6 +53,8 @@ _CONTENDERS = Layout(
         **_FORECAST,
     ),
     "The forecasts that were in force at some time",
+    day_column="fetch_date",
+    time_column="fetch_ts",
 )
 
 
@@ -93,11 +98,12 @@ def pair_with_forecasts(
         if pairs.has(load):
             return
         landed = materialize(_contenders_in(batch.where(F.isnotnull("reply_id"))), "forecasts")
-        if not landed.isEmpty():
-            known.replace(contenders(landed.unionByName(known.read()), _TIE_BREAK), load)
-        outdated = _outdated_parts(pairs, landed, known.read())
-        arrived = batch.where(F.isnull("reply_id")).select(*_MESSAGE)
-        pairs.rewrite(outdated, _pair(arrived.union(pairs.read(outdated).select(*_MESSAGE)), known.read()), load)
+        if days := known.days_of(landed):
+            parts = known.parts(days)
+            known.rewrite(parts, contenders(landed.unionByName(_forecasts(known, parts)), _TIE_BREAK), load)
+        outdated = _outdated_parts(pairs, landed, _forecasts_around(known, days))
+        messages = batch.where(F.isnull("reply_id")).select(*_MESSAGE).union(pairs.read(outdated).select(*_MESSAGE))
+        pairs.rewrite(outdated, _pair(messages, _forecasts_around(known, pairs.days_of(messages))), load)
 
     sensed = (
         with_region_id(messages, regions)
@@ -105,7 +111,7 @@ def pair_with_forecasts(
         .withColumnsRenamed({"temperature_c": "sensor_temp", "humidity_pct": "sensor_humidity"})
         .select(*_MESSAGE)
     )
-    both = sensed.unionByName(replies, allowMissingColumns=True)
+    both = sensed.unionByName(in_listed_regions(replies, regions), allowMissingColumns=True)
     return start_stream(warehouse, SENSOR_WEATHER, both, pair_up, every)
 
 
@@ -115,6 +121,15 @@ def _contenders_in(replies: DataFrame) -> DataFrame:
     return contenders(slots.select(*SLOT_KEY, "issued_at", "place", *_FORECAST), _TIE_BREAK)
 
 
+def _forecasts(known: Table, parts: Iterable[Part]) -> DataFrame:
+    return known.read(parts).drop("fetch_date")
+
+
+def _forecasts_around(known: Table, days: set[date]) -> DataFrame:
+    """The forecasts of ``days`` and their neighbours, since a slot may run past midnight."""
+    return _forecasts(known, known.parts({day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}))
+
+
 def _pair(messages: DataFrame, forecasts: DataFrame) -> DataFrame:
     # If the newest forecast in force is too old then so are all others, so age is checked last.
     age = F.unix_micros("reading_ts") - F.unix_micros("forecast.issued_at")
@@ -123,11 +138,22 @@ def _pair(messages: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def _outdated_parts(pairs: Table, landed: DataFrame, forecasts: DataFrame) -> list[Part]:
-    """The stored parts with a message whose best forecast has changed through those that just landed."""
-    first, last = landed.agg(F.unix_micros(F.min("valid_from")), F.unix_micros(F.max("fetch_ts"))).first()
-    if first is None or not pairs.parts():
+    """The stored parts with a message whose best forecast has changed through those that just landed.
+
+    Only the regions and hours for which a landed forecast is now a contender are paired again.
+    """
+    if not pairs.parts():
+        return []
+    hours = F.sequence(period_number("valid_from", HOUR), period_number("fetch_ts", HOUR) + SLOT_LENGTH // HOUR)
+    winners = landed.join(forecasts, _TIE_BREAK, "left_semi")
+    touched = materialize(winners.select("region_id", F.explode(hours).alias("hour")).distinct(), "region-hours")
+    first, last, regions = touched.agg(F.min("hour"), F.max("hour"), F.collect_set("region_id")).first()
+    if first is None:
         return []
-    covered = pairs.read_between(time_of(first), time_of(last) + SLOT_LENGTH, with_batch=True)
-    stored = covered.select(BATCH, "reading_date", "region_id", "reading_ts", F.col("reply_id").alias("stored"))
-    changed = _pair(stored, forecasts).where(~F.col("reply_id").eqNullSafe(F.col("stored")))
+    span = time_of(first * micros(HOUR)), time_of((last + 1) * micros(HOUR))
+    stored = pairs.read_between(*span, with_batch=True).where(F.col("region_id").isin(regions))
+    stored = stored.select(BATCH, "reading_date", "region_id", "reading_ts", F.col("reply_id").alias("stored"))
+    hourly = stored.withColumn("hour", period_number("reading_ts", HOUR))
+    affected = join_lookup(hourly, touched, ["region_id", "hour"], "left_semi").drop("hour")
+    changed = _pair(affected, forecasts).where(~F.col("reply_id").eqNullSafe(F.col("stored")))
     return [Part(*row) for row in changed.select(BATCH, "reading_date").distinct().collect()]

@@ -1,37 +1,39 @@
 """Showing warehouse tables in Spark's catalog, so that SQL clients can query them by name."""
 
-from collections.abc import Set
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from tilth import files
 from tilth.warehouse.layout import BATCH, Layout, Part
 
-# Spark broadcasts a catalog table only if it knows its size, which it forgets with every change.
-# A table of more parts than this is slow to measure and unlikely to be small.
-_MAX_MEASURED_PARTS = 1000
-
 
 def quoted(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_table(spark: SparkSession, name: str, layout: Layout, location: str, parts: Set[Part]) -> None:
-    """Make ``name`` an external table whose partitions are exactly ``parts``.
+def register_table(spark: SparkSession, name: str, layout: Layout, location: str) -> None:
+    """Make ``name`` an external table with the partitions that ``location`` holds."""
+    spark.sql(_create_statement(name, layout, location))
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    _measure(spark, name, layout)
 
-    Dropping a partition of an external table leaves its files in place.
-    """
-    if not spark.catalog.tableExists(name):
-        files.make_folder(spark, location)
-        spark.sql(_create_statement(name, layout, location))
-    listed = {layout.part_in(row.partition) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    if added := [_partition(layout, part) for part in parts - listed]:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
-    if dropped := [_partition(layout, part) for part in listed - parts]:
+
+def change_partitions(
+    spark: SparkSession, name: str, layout: Layout, added: Iterable[Part], dropped: Iterable[Part]
+) -> None:
+    if dropped := [_partition(layout, part) for part in dropped]:
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(dropped)}")
-    if (added or dropped) and len(parts) <= _MAX_MEASURED_PARTS:
-        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+    if added := [_partition(layout, part) for part in added]:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    if added or dropped:
+        _measure(spark, name, layout)
+
+
+def register_folder(spark: SparkSession, name: str, location: str) -> None:
+    """Make ``name`` an external table without partitions, over the files that ``location`` holds now."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {quoted(location)}")
+    spark.catalog.refreshTable(name)
 
 
 def register_database(spark: SparkSession, database: str, folder: str) -> None:
@@ -43,6 +45,12 @@ def register_database(spark: SparkSession, database: str, folder: str) -> None:
         raise ValueError(f"the database {database} exists and does not belong to the warehouse in {folder}")
 
 
+def _measure(spark: SparkSession, name: str, layout: Layout) -> None:
+    """Spark plans a broadcast only for a table whose size it knows. Daily tables are never the small side."""
+    if not layout.day_column:
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+
+
 def _create_statement(name: str, layout: Layout, location: str) -> str:
     columns = (
         f"`{field.name}` {field.dataType.simpleString()} COMMENT {quoted(field.metadata.get('comment', ''))}"

@@ -29,7 +29,7 @@ class Layout:
 
     With a ``day_column`` the table has daily partitions. That column is either one of ``schema``, or
     is added to it as the UTC date of ``time_column``. Files are sorted by ``cluster_by``, so that
-    Parquet's statistics let readers skip within a day. The highest ``id_column`` value is remembered.
+    Parquet's statistics let readers skip within a day. New ``id_column`` values follow the highest.
     """
 
     schema: StructType
@@ -44,6 +44,10 @@ class Layout:
     def day_columns(self) -> list[str]:
         return [self.day_column] if self.day_column else []
 
+    @property
+    def order(self) -> list[str]:
+        return [*self.day_columns, *self.cluster_by]
+
     @property
     def visible_columns(self) -> list[str]:
         return [*self.schema.names, *(self.day_columns if self.time_column else [])]

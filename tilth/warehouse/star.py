@@ -2,9 +2,13 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tilth.functions.temporal import as_utc
 from tilth.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, struct
 from tilth.warehouse.layout import Layout
 
@@ -13,6 +17,19 @@ class MissingTableError(LookupError):
     """A table that a job needs is absent or cannot be read."""
 
 
+class Period(NamedTuple):
+    """From ``start`` up to but excluding ``end``. Times without a zone are UTC."""
+
+    start: datetime = datetime(1900, 1, 1)
+    end: datetime = datetime(9999, 1, 1)
+
+    @property
+    def previous(self) -> "Period":
+        """The equally long period that ends where this one starts."""
+        start, end = as_utc(self.start), as_utc(self.end)
+        return Period(start - (end - start), start)
+
+
 @dataclass(frozen=True, eq=False)
 class StarTable:
     """One of the six tables. It refers to each of its ``parents`` by that table's primary key."""
@@ -224,6 +241,14 @@ class Star(ABC):
     def stored_names(self) -> dict[StarTable, str]:
         """The tables that are stored here, each with the name it is stored under."""
 
+    def readings_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The readings taken from ``start`` up to but excluding ``end``."""
+        return self.readings.where((F.col("reading_ts") >= as_utc(start)) & (F.col("reading_ts") < as_utc(end)))
+
+    def readings_in(self, period: Period | None) -> DataFrame:
+        """The readings of a period; without one all of them, undated ones too."""
+        return self.readings if period is None else self.readings_between(*period)
+
     @property
     def regions(self) -> DataFrame:
         return self.read(REGIONS)

@@ -1,8 +1,14 @@
-"""A Parquet table whose appends and rewrites take effect at once, and only once."""
+"""A table: an ordinary Parquet folder, partitioned by the write that stored a row and by its day.
 
+``spark.read.parquet(table.folder)`` gives exactly its rows. A write goes to a hidden folder and is
+then renamed into the table, under a name that comes from its delivery or stream batch. So it
+appears whole, and a repeat finds that it is already there.
+"""
+
+import hashlib
+import json
 import logging
-from collections import defaultdict
-from collections.abc import Container, Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import NamedTuple
@@ -13,16 +19,17 @@ from pyspark.sql import functions as F
 from tilth import files
 from tilth.functions.temporal import MICROSECOND, as_utc, utc_date
 from tilth.operators.columns import conform
-from tilth.operators.ordering import number_rows, spread_by_range
-from tilth.operators.selection import Order
+from tilth.operators.ordering import Numbered, spread_by_range
 from tilth.operators.sizing import in_file_sized_tasks
-from tilth.scratch import scratch_scope
 from tilth.warehouse import catalog
+from tilth.warehouse.ids import IdSequence
 from tilth.warehouse.layout import BATCH, Layout, Part
-from tilth.warehouse.versions import Versions, new_folder_name
 
 log = logging.getLogger(__name__)
 
+# The only stored folders that may be deleted. Any other that leaves its table is kept aside.
+_written_in_this_run: set[str] = set()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed what this write was based on. Nothing was changed; run the job again."""
@@ -34,49 +41,54 @@ class Load(NamedTuple):
     name: str
     step: int = 0
 
+    @property
+    def batch(self) -> str:
+        return f"load-{hashlib.sha256(self.name.encode()).hexdigest()[:16]}-{self.step}"
+
 
 @dataclass(frozen=True)
 class Written:
     """What one write put on disk."""
 
+    batch: str = ""
+    draft: str = ""
     parts: frozenset[Part] = frozenset()
     rows: int = 0
-    max_id: int | None = None
     metrics: Mapping[str, object] = field(default_factory=dict)
 
 
 class Table:
-    """One table of a warehouse. Get it from ``Warehouse.table`` or ``Warehouse.ensure_table``."""
+    """One table of a warehouse. Get it from ``Warehouse.table`` or ``Warehouse.ensure_table``.
+
+    Any number of jobs may append at once, beside at most one that rewrites.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout, catalog_name: str | None = None):
+        warehouse, _, self.name = folder.rpartition("/")
         self.spark = spark
-        self.name = folder.rpartition("/")[2]
+        self.folder = folder
         self.layout = layout
         self.catalog_name = catalog_name
-        self.data_folder = f"{folder}/data"
-        self._versions = Versions(spark, folder)
+        self._aside = f"{warehouse}/_aside/{self.name}"
+        self.ids = IdSequence(spark, f"{self._aside}/ids")
 
     def parts(self, days: Container[date | None] | None = None) -> frozenset[Part]:
-        """The parts that make up the table now, or those of ``days``."""
-        parts = _parts_in(self._versions.current())
+        """The table's partitions, or those of ``days``."""
+        parts = self._parts_of("*")
         return parts if days is None else frozenset(part for part in parts if part.day in days)
 
     def has(self, load: Load | None) -> bool:
-        """Whether ``load`` is already in the table, so that a job must skip it."""
-        if load is None or not _has_load(self._versions.current(), load):
+        """Whether ``load`` was stored before, so that a job must skip it."""
+        if load is None or not any(files.exists(self.spark, path) for path in self._places_of(load.batch)):
             return False
         log.info("%s: %s is already loaded", self.name, load)
         # The run that loaded it may have stopped just before telling the catalog.
-        self.register()
+        self._tell_catalog(self._parts_of(load.batch), ())
         return True
 
-    def next_id(self) -> int:
-        """One more than the highest id stored so far. Expiry does not make ids available again."""
-        return _next_id(self._versions.current())
-
-    def continue_ids_of(self, earlier: DataFrame) -> None:
-        """Make new ids follow those of ``earlier`` rows, which are kept somewhere else."""
-        self.publish(Written(max_id=earlier.agg(F.max(self.layout.id_column)).first()[0]))
+    def past_batches(self, prefix: str) -> list[str]:
+        """The writes whose name starts with ``prefix`` and that have no rows in the table any more."""
+        return files.matching(self.spark, f"{self._aside}/emptied", f"{prefix}*")
 
     def days_of(self, rows: DataFrame) -> set[date | None]:
         """The days into which ``rows`` would go."""
@@ -85,54 +97,53 @@ class Table:
         return {day for (day,) in self._with_day(rows).select(self.layout.day_column).distinct().collect()}
 
     def read(self, parts: Iterable[Part] | None = None, with_batch: bool = False) -> DataFrame:
-        """The rows as they are now, or those of ``parts``. Later writes do not change the result."""
+        """The rows as they are now, or those of ``parts``."""
         schema = self.layout.stored_schema
-        folders = sorted(self.folder_of(part) for part in (self.parts() if parts is None else parts))
+        folders = [self.folder] if parts is None else sorted(map(self.folder_of, parts))
         if folders:
-            rows = self.spark.read.schema(schema).option("basePath", self.data_folder).parquet(*folders)
+            rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
         else:
             rows = conform(self.spark.range(1).drop("id"), schema).limit(0)
         return rows.selectExpr(*self.layout.visible_columns, *([BATCH] if with_batch else []))
 
     def read_between(self, start: datetime, end: datetime, with_batch: bool = False) -> DataFrame:
-        """The rows from ``start`` up to but excluding ``end``. Other days are not even listed."""
+        """The rows from ``start`` up to but excluding ``end``. The files of other days are not even listed."""
         start, last = as_utc(start), as_utc(end) - MICROSECOND
         parts = [part for part in self.parts() if part.day and start.date() <= part.day <= last.date()]
         return self.read(parts, with_batch).where(F.col(self.layout.time_column).between(start, last))
 
+    def stream_appends(self, files_per_batch: int | None = None) -> DataFrame:
+        """The appended rows as a stream. It sees no rewrite, so it must read rows before they are rewritten."""
+        reader = self.spark.readStream.schema(self.layout.stored_schema).option("basePath", self.folder)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(f"{self.folder}/{BATCH}=load-*").selectExpr(*self.layout.visible_columns)
+
     def folder_of(self, part: Part) -> str:
-        return f"{self.data_folder}/{self.layout.folder_of(part)}"
+        return f"{self.folder}/{self.layout.folder_of(part)}"
 
     def unused_paths(self) -> list[str]:
-        """The data folders that are no longer, or not yet, part of the table, and its old version files.
+        """The folders beside the table with rows that were replaced, have expired or come from a failed write.
 
-        Expiry, rewrites and failed writes leave these behind, and the library never deletes them. Hand
-        the list to whatever frees storage, at a time when no job has the table open.
+        The library never deletes what another run wrote. Hand the list to whatever frees storage,
+        at a time when no job is writing.
         """
-        folders = [self.data_folder]
-        for _ in (BATCH, *self.layout.day_columns):
-            folders = [f"{top}/{name}" for top in folders for name in files.list_names(self.spark, top) if "=" in name]
-        return sorted(set(folders) - set(map(self.folder_of, self.parts()))) + self._versions.superseded()
+        return sorted(f"{self._aside}/{name}" for name in files.matching(self.spark, self._aside, "{retired,drafts}/*"))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> Written:
         """Add ``rows``, matched to the table's columns by name, unless ``load`` is already in."""
-        return self.rewrite((), rows, load)
+        return self.rewrite((), rows, load or Load(files.unique_name()))
 
-    def append_numbered(
-        self,
-        rows: DataFrame,
-        order: Order,
-        load: Load | None = None,
-        metrics: Mapping[str, Column] | None = None,
-    ) -> Written:
-        """As ``append``, giving the rows the table's next ids in ``order``."""
+    def with_new_ids(self, numbered: Numbered, load: Load | None = None) -> DataFrame:
+        """Reserve ids for rows that are numbered from 0 in the id column. A replay of ``load`` gets the same."""
+        first = self.ids.reserve(numbered.count, load.batch if load else files.unique_name())
+        return numbered.rows.withColumn(self.layout.id_column, F.col(self.layout.id_column) + first)
+
+    def append_numbered(self, numbered: Numbered, load: Load) -> Written:
+        """As ``append``, under new ids. The shuffle that numbered the rows also decides their files."""
         if self.has(load):
             return Written()
-        first_id = self.next_id()
-        with scratch_scope():
-            written = self.stage(number_rows(rows, order, self.layout.id_column, first_id), metrics)
-        self.publish(written, load=load, ids_from=first_id)
-        return written
+        return self.publish(self.stage(self.with_new_ids(numbered, load), load, arrange=lambda rows: rows))
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> Written:
         """Make ``rows`` the whole content."""
@@ -140,89 +151,144 @@ class Table:
 
     def rewrite(self, parts: Iterable[Part], rows: DataFrame, load: Load | None = None) -> Written:
         """Put ``rows`` in the place of ``parts``, from which they may be computed."""
-        if self.has(load):
-            return Written()
-        written = self.stage(rows)
-        self.publish(written, replacing=parts, load=load)
-        return written
+        return Written() if self.has(load) else self.publish(self.stage(rows, load), parts)
+
+    def drop(self, parts: Iterable[Part], reason: str) -> None:
+        """Take ``parts`` out of the table. ``past_batches(reason)`` lists it afterwards."""
+        draft = files.unique_name()
+        files.make_folder(self.spark, self._draft_folder(draft))
+        self.publish(Written(f"{reason}-{draft}", draft), parts)
+
+    def stage(
+        self,
+        rows: DataFrame,
+        load: Load | None = None,
+        metrics: Mapping[str, Column] | None = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Written:
+        """Write ``rows`` where no reader sees them yet, computing ``metrics`` on the way.
 
-    def stage(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None) -> Written:
-        """Write ``rows`` to a new folder that no reader sees yet, computing ``metrics`` on the way."""
-        layout, batch = self.layout, new_folder_name()
+        ``arrange`` deals the rows out to the writing tasks, in place of the table's own rule.
+        """
+        layout, draft = self.layout, files.unique_name()
+        batch, folder = load.batch if load else f"edit-{draft}", self._draft_folder(draft)
         measured = {
             "_rows": F.count("*"),
             "_max_id": F.max(layout.id_column or F.lit(None).cast("bigint")),
             **(metrics or {}),
         }
-        observation, order = Observation(), [*layout.day_columns, *layout.cluster_by]
-        rows = self._with_day(conform(rows, layout.schema))
-        # Ranges keep a small day in one file, and split a heavy one along its clustering columns.
-        arranged = spread_by_range(rows, order) if layout.day_column else in_file_sized_tasks(rows)
+        observation = Observation()
+        arranged = (arrange or self._arranged)(self._with_day(conform(rows, layout.schema)))
         arranged = arranged.observe(observation, *(value.alias(name) for name, value in measured.items()))
-        if order:
-            arranged = arranged.sortWithinPartitions(*order)
-        arranged.write.partitionBy(*layout.day_columns).parquet(f"{self.data_folder}/{BATCH}={batch}")
+        if layout.order:
+            arranged = arranged.sortWithinPartitions(*layout.order)
+        arranged.write.partitionBy(*layout.day_columns).parquet(folder)
 
         seen = observation.get
         count, max_id = seen.pop("_rows"), seen.pop("_max_id")
-        return Written(self._parts_written(batch, count), count, max_id, seen)
+        if max_id is not None:
+            self.ids.skip_past(max_id)
+        if layout.day_column:
+            parts = [layout.part_in(f"{BATCH}={batch}/{day}") for day in files.matching(self.spark, folder, "*=*")]
+        else:
+            parts = [Part(batch)] if count else []
+        return Written(batch, draft, frozenset(parts), count, seen)
 
-    def publish(
-        self,
-        written: Written,
-        replacing: Iterable[Part] = (),
-        load: Load | None = None,
-        ids_from: int | None = None,
-    ) -> None:
-        """In one step, show what was staged, hide the parts it replaces and note ``load`` as done.
+    def publish(self, written: Written, replacing: Iterable[Part] = ()) -> Written:
+        """Move what was staged into the table, and the parts that it replaces out of it.
 
-        ``ids_from`` is the ``next_id`` on which the staged rows' ids were based.
+        An append is a single rename. A replacement takes several, so it is noted first, and whoever
+        opens the table after a stop finishes it.
         """
-        replaced = frozenset(replacing)
-
-        def change(state: dict) -> dict:
-            parts = _parts_in(state)
-            ids_taken = ids_from is not None and ids_from != _next_id(state)
-            if ids_taken or not replaced <= parts or (load and _has_load(state, load)):
-                raise ConcurrentWriteError(f"{self.name} was changed by another job")
-            days = defaultdict(list)
-            for part in (parts - replaced) | written.parts:
-                days[part.batch].append(part.day and part.day.isoformat())
-            known_ids = [value for value in (state.get("max_id"), written.max_id) if value is not None]
-            return {
-                "parts": days,
-                "loads": {**state.get("loads", {}), **dict([load] if load else [])},
-                "max_id": max(known_ids, default=None),
-            }
-
-        self._versions.update(change)
-        self.register()
+        replaced = sorted(map(self.layout.folder_of, replacing))
+        is_there = [files.exists(self.spark, path) for path in self._places_of(written.batch)]
+        if any(is_there) or not all(files.exists(self.spark, f"{self.folder}/{name}") for name in replaced):
+            raise ConcurrentWriteError(f"{self.name} was changed by another job")
+        swap = dict(batch=written.batch, draft=written.draft, has_rows=bool(written.parts), replaced=replaced)
+        note = f"{self._aside}/unfinished/{written.draft}.json"
+        if replaced:
+            files.create_text(self.spark, note, json.dumps(swap))
+        self._swap(**swap)
+        _written_in_this_run.update(map(self.folder_of, written.parts))
+        if replaced:
+            files.delete(self.spark, note)
         log.info("%s: wrote %d rows, retired %d parts", self.name, written.rows, len(replaced))
+        return written
 
-    def register(self) -> None:
-        """Bring the table's entry in Spark's catalog up to date, if it has one."""
-        if self.catalog_name:
-            catalog.register_table(self.spark, self.catalog_name, self.layout, self.data_folder, self.parts())
+    def finish_replacements(self) -> None:
+        """Complete what a job that was stopped in ``publish`` left undone."""
+        for name in files.matching(self.spark, f"{self._aside}/unfinished", "*.json"):
+            note = f"{self._aside}/unfinished/{name}"
+            self._swap(**json.loads(files.read_text(self.spark, note)))
+            files.move(self.spark, note, f"{self._aside}/retired/{name}")
 
-    def _parts_written(self, batch: str, rows: int) -> frozenset[Part]:
-        if not self.layout.day_column:
-            return frozenset([Part(batch)] if rows else [])
-        names = files.list_names(self.spark, f"{self.data_folder}/{BATCH}={batch}")
-        return frozenset(self.layout.part_in(f"{BATCH}={batch}/{name}") for name in names if "=" in name)
-
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        time = self.layout.time_column
-        return rows.withColumn(self.layout.day_column, utc_date(time)) if time else rows
+    def mirror(self, source: "Table", parts: frozenset[Part], derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Make this table hold ``derive(rows)`` for each of the ``parts`` of ``source``, and nothing else.
 
+        Only parts that are new are read. ``derive`` must keep the partition columns. After a stop,
+        the next call does what is left.
+        """
+        held, draft = self.parts(), self._draft_folder(files.unique_name())
+        new, gone, partitioning = parts - held, held - parts, [BATCH, *self.layout.day_columns]
+        if new:
+            rows = conform(derive(source.read(new, with_batch=True)), self.layout.stored_schema)
+            rows.hint("rebalance", *partitioning).write.partitionBy(*partitioning).parquet(draft)
+        self._tell_catalog((), gone)
+        self._retire(gone)
+        for part in new:
+            # A part that gives no rows gets an empty folder, which says that it has been read.
+            files.make_folder(self.spark, derived := f"{draft}/{self.layout.folder_of(part)}")
+            files.move(self.spark, derived, self.folder_of(part))
+            _written_in_this_run.add(self.folder_of(part))
+        self._tell_catalog(new, ())
+        files.delete(self.spark, draft)
+
+    def register(self, repair: bool = False) -> None:
+        """Enter the table in Spark's catalog if it belongs there; with ``repair``, list its partitions anew."""
+        if self.catalog_name and (repair or not self.spark.catalog.tableExists(self.catalog_name)):
+            catalog.register_table(self.spark, self.catalog_name, self.layout, self.folder)
+
+    def _swap(self, batch: str, draft: str, has_rows: bool, replaced: list[str]) -> None:
+        retired = [self.layout.part_in(name) for name in replaced]
+        self._retire(retired)
+        in_table, emptied = self._places_of(batch)
+        files.move(self.spark, self._draft_folder(draft), in_table if has_rows else emptied)
+        if self.catalog_name:
+            self._tell_catalog(self._parts_of(batch), retired)
+
+    def _retire(self, parts: Iterable[Part]) -> None:
+        for part in parts:
+            if (folder := self.folder_of(part)) in _written_in_this_run:
+                files.delete(self.spark, folder)
+                _written_in_this_run.discard(folder)
+            else:
+                files.move(self.spark, folder, f"{self._aside}/retired/{self.layout.folder_of(part)}")
+        # The name of a write outlives its rows, so that its delivery is still known to be loaded.
+        for batch in {part.batch for part in parts}:
+            if not self._parts_of(batch):
+                in_table, emptied = self._places_of(batch)
+                files.move(self.spark, in_table, emptied)
+                files.make_folder(self.spark, emptied)
+
+    def _tell_catalog(self, added: Iterable[Part], dropped: Iterable[Part]) -> None:
+        if self.catalog_name:
+            self.register()
+            catalog.change_partitions(self.spark, self.catalog_name, self.layout, added, dropped)
 
-def _parts_in(state: dict) -> frozenset[Part]:
-    batches = state.get("parts", {}).items()
-    return frozenset(Part(batch, day and date.fromisoformat(day)) for batch, days in batches for day in days)
+    def _parts_of(self, batches: str) -> frozenset[Part]:
+        pattern = "/".join([f"{BATCH}={batches}", *(f"{name}=*" for name in self.layout.day_columns)])
+        return frozenset(map(self.layout.part_in, files.matching(self.spark, self.folder, pattern)))
 
+    def _places_of(self, batch: str) -> tuple[str, str]:
+        return f"{self.folder}/{BATCH}={batch}", f"{self._aside}/emptied/{batch}"
 
-def _has_load(state: dict, load: Load) -> bool:
-    return state.get("loads", {}).get(load.name, -1) >= load.step
+    def _draft_folder(self, draft: str) -> str:
+        return f"{self._aside}/drafts/{draft}"
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        # Ranges keep a small day in one file, and split a heavy one along its clustering columns.
+        return spread_by_range(rows, self.layout.order) if self.layout.day_column else in_file_sized_tasks(rows)
 
-def _next_id(state: dict) -> int:
-    return (state.get("max_id") or 0) + 1
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        time = self.layout.time_column
+        return rows.withColumn(self.layout.day_column, utc_date(time)) if time else rows

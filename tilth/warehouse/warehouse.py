@@ -1,13 +1,14 @@
 """A folder with the six tables of the star schema and whatever tables jobs derive from them."""
 
 import json
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth import files
 from tilth.warehouse import catalog
 from tilth.warehouse.layout import Layout
-from tilth.warehouse.star import STAR_TABLES, MissingTableError, Star, StarTable
+from tilth.warehouse.star import READINGS, STAR_TABLES, MissingTableError, Star, StarTable
 from tilth.warehouse.table import Table
 
 _SETTINGS = "_warehouse.json"
@@ -52,7 +53,9 @@ class Warehouse(Star):
         if not self.has_table(name):
             raise MissingTableError(f"the warehouse in {self.folder} has no table {name}")
         layout = Layout.from_json(files.read_text(self.spark, f"{self.folder}/{name}/{_LAYOUT}"))
-        return Table(self.spark, f"{self.folder}/{name}", layout, self.database and f"{self.database}.{name}")
+        opened = self._table(name, layout)
+        opened.finish_replacements()
+        return opened
 
     def has_table(self, name: str) -> bool:
         return files.exists(self.spark, f"{self.folder}/{name}/{_LAYOUT}")
@@ -60,6 +63,8 @@ class Warehouse(Star):
     def ensure_table(self, name: str, layout: Layout) -> Table:
         """The table ``name``, created empty with ``layout`` if it is absent."""
         if not self.has_table(name):
+            if layout.id_column:
+                self._table(name, layout).ids.start()
             files.create_text(self.spark, f"{self.folder}/{name}/{_LAYOUT}", layout.to_json())
         table = self.table(name)
         table.register()
@@ -76,6 +81,12 @@ class Warehouse(Star):
     def read(self, table: StarTable | str) -> DataFrame:
         return self.table(table).read()
 
+    def readings_between(self, start: datetime, end: datetime) -> DataFrame:
+        return self.table(READINGS).read_between(start, end)
+
     @property
     def stored_names(self) -> dict[StarTable, str]:
         return {table: table.name for table in STAR_TABLES}
+
+    def _table(self, name: str, layout: Layout) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", layout, self.database and f"{self.database}.{name}")
