@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import NAN
 from tests.helpers import assert_same_rows, at, frame, rows_of, write_dataset
+from tilth.dataset import Dataset
 from tilth.models import crop_recommendation, farm_clusters, gru, yield_prediction, yield_sequence
 from tilth.queries import models
 from tilth.schemas import CROP_FEATURES
@@ -48,6 +49,22 @@ def test_the_forest_recommends_the_right_crop_and_can_be_reloaded(sample, tmp_pa
     assert rows_of(reloaded, "src_row", "predicted_crop") == [(row[0], row[3]) for row in rows]
 
 
+def test_the_forest_does_not_depend_on_how_its_input_is_partitioned(awkward, tmp_path):
+    one, other = (crop_recommendation.train(awkward.crop_file.repartition(n), str(tmp_path / f"{n}")) for n in (1, 5))
+    assert rows_of(one.predictions) == rows_of(other.predictions)
+
+
+def test_every_one_of_many_crops_reaches_the_yield_model(spark, awkward, tmp_path):
+    rows = [
+        dict(crop_type=f"Crop {n}", harvest_date=date(year, 6, 1), yield_kg_per_ha=1000.0 + 2000 * n)
+        for n in range(1200)
+        for year in (2024, 2025)
+    ]
+    trained = yield_prediction.train(frame(spark, HARVESTS.layout.schema, rows), awkward.farms, str(tmp_path))
+    actual, predicted = zip(*rows_of(trained.predictions, "yield_kg_per_ha", "predicted_yield"), strict=True)
+    assert predicted == pytest.approx(actual, rel=0.01)
+
+
 def test_the_forest_learns_from_training_rows_only(spark, tmp_path):
     def sample(src_row: int, label: str | None, level: float | None) -> dict:
         return dict(src_row=src_row, crop_label=label, **dict.fromkeys(CROP_FEATURES, level))
@@ -183,3 +200,17 @@ def test_in_season_forecasts_beat_the_crop_mean_and_never_look_ahead(sample, tmp
     expected = rows_of(trained.predictions.where(week_is_over), *shown)
     assert expected
     assert_same_rows(rows_of(earlier.where(week_is_over), *shown), expected)
+
+
+def test_a_saved_model_scores_a_long_open_season_on_its_own(spark, awkward, tmp_path):
+    sown, folder = at("2024-01-01"), str(tmp_path / "model")
+    yield_sequence.train(awkward.readings, awkward.harvests, folder, passes=1)
+    weekly = [dict(farm_id="new", reading_ts=sown + timedelta(weeks=n), soil_moisture_pct=20.0) for n in range(70)]
+    readings = Dataset(spark, write_dataset(tmp_path / "data", sensor_readings=weekly)).readings
+    season = frame(spark, HARVESTS.layout.schema, [dict(farm_id="new", crop_type="Teff", sowing_date=sown.date())])
+
+    alone = rows_of(yield_sequence.forecast(readings, season, folder))
+
+    assert len(alone) == 70 and np.isfinite([row[-1] for row in alone]).all()
+    among_others = season.unionByName(awkward.harvests.limit(9), allowMissingColumns=True)
+    assert_same_rows(rows_of(yield_sequence.forecast(readings, among_others, folder)), alone)

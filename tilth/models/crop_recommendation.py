@@ -1,5 +1,8 @@
 """Which crop suits given soil nutrients and climate: a random forest over the crop samples."""
 
+import math
+import sys
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
@@ -7,9 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.numeric import clamp
-from tilth.models.training import LARGEST_INPUT, SEED, Trained, keep_report, model_path, new_model_path
-from tilth.operators.sizing import on_all_cores
+from tilth.functions.numeric import is_finite
+from tilth.models.training import SEED, Trained, keep_report, model_path, new_model_path
 from tilth.schemas import CROP_FEATURES
 
 # Every fifth row of the file is held out to measure accuracy.
@@ -30,12 +32,12 @@ def train(samples: DataFrame, folder: str, trees: int = 24, depth: int = 9) -> T
         "src_row", split.alias("split"), F.lower(F.trim("crop_label")).alias("actual_crop"), *CROP_FEATURES
     )
     training = rows.where(F.col("split") == "train")
-    if training.isEmpty():
+    if not (count := training.count()):
         nothing = training.withColumn("predicted_crop", F.col("actual_crop")).drop(*CROP_FEATURES)
         return Trained(nothing, _accuracy(nothing))
 
     with new_model_path(samples.sparkSession, folder) as path:
-        _fit(on_all_cores(training), trees, depth).save(path)
+        _fit(_dealt_out(training, count), trees, depth).save(path)
         # The saved copy has no training summary, which Spark cannot always send to its tasks.
         predictions = _score(PipelineModel.load(path), rows).drop(*CROP_FEATURES)
         return Trained(predictions, keep_report(path, _accuracy(predictions)))
@@ -47,6 +49,14 @@ def recommend(samples: DataFrame, folder: str) -> DataFrame:
     return _score(model, samples.dropna(subset=CROP_FEATURES))
 
 
+def _dealt_out(training: DataFrame, count: int) -> DataFrame:
+    """The forest's bootstrap follows partitions and row order, so both depend on nothing but the rows.
+
+    Tasks and their size both grow with the root of the count: 8 tasks for 20,000 rows, 5,000 for ten billion.
+    """
+    return training.repartition(math.ceil(math.sqrt(count) / 20), "src_row").sortWithinPartitions(*training.columns)
+
+
 def _fit(training: DataFrame, trees: int, depth: int) -> PipelineModel:
     crops = StringIndexer(inputCol="actual_crop", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=SEED)
@@ -59,7 +69,9 @@ def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    finite = (clamp(F.col(name), -LARGEST_INPUT, LARGEST_INPUT) for name in CROP_FEATURES)
+    # Spark's learners refuse infinite values, so the largest finite ones stand in for them.
+    values = map(F.col, CROP_FEATURES)
+    finite = (F.when(is_finite(value), value).otherwise(F.signum(value) * sys.float_info.max) for value in values)
     return rows.withColumn("features", array_to_vector(F.array(*finite)))
 
 

@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth import files
 from tilth.scratch import materialize
-from tilth.warehouse.versions import Output
+from tilth.warehouse.output import Output
 
 log = logging.getLogger(__name__)
 
 SEED = 7
 
-# Spark's learners refuse infinite values, so those are cut to this, which no real value comes near.
-LARGEST_INPUT = 1e6
-
 
 class Trained(NamedTuple):
     """The model's output for every input row, and a few rows that say how good it is."""
@@ -39,7 +36,7 @@ def keep_report(path: str, report: DataFrame) -> DataFrame:
     report = materialize(report, "report")
     figures = json.dumps([row.asDict() for row in report.collect()])
     files.create_text(report.sparkSession, f"{path}-report.json", figures)
-    log.info("saved the model %s: %s", path, figures)
+    log.info("the new model's report: %s", figures)
     return report
 
 

@@ -1,28 +1,70 @@
 """A season's yield from its crop, region, length, vegetation index and the farm's practices.
 
 These act on yield as factors, not as summands, so the model is a Poisson regression with a log
-link. It learns from failed harvests too, and cannot predict less than nothing.
+link. It learns from failed harvests too, and cannot predict less than nothing. Each crop, region
+and practice enters by the mean yield that it has had, so there may be any number of them.
 """
 
+import sys
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.numeric import clamp
+from tilth.functions.numeric import is_finite
 from tilth.functions.text import standard_crop_name
-from tilth.models.training import LARGEST_INPUT, Trained, keep_report, model_path, new_model_path
-from tilth.operators.joins import join_lookup
+from tilth.models.training import Trained, keep_report, model_path, new_model_path
+from tilth.operators.joins import join_lookup, join_skewed
 from tilth.operators.selection import last_per_key
 from tilth.plans.dimensions import PRACTICES
 from tilth.scratch import materialize
 
-# The most frequent crops, regions and practices that get a factor. Rarer ones count as unseen.
-_MAX_TRAITS = 1000
+_TRAITS = [f"x_{name}" for name in ("crop_type", "region_id", *PRACTICES)]
+
+# The numeric inputs, each with a size well above the usual. They enter as x / (|x| + size), which keeps
+# all values apart but lets no mistyped one outweigh the rest.
+_AMOUNTS = {"ndvi_index": 2.0, "total_days": 500.0}
+
+
+@dataclass(frozen=True)
+class MeanYields:
+    """The mean of the finite yields for each value of some text columns, as ``(trait, value, mean)``.
+
+    A null ``trait`` marks the mean of all rows.
+    """
+
+    table: DataFrame
+
+    @classmethod
+    def of(cls, harvests: DataFrame, traits: list[str]) -> "MeanYields":
+        named = (F.struct(F.lit(name).alias("trait"), F.col(name).alias("value")) for name in traits)
+        everything = F.lit(None).cast("struct<trait: string, value: string>")
+        rows = harvests.where(is_finite(F.col("yield_kg_per_ha")))
+        means = rows.select("yield_kg_per_ha", F.inline(F.array(*named, everything))).groupBy("trait", "value")
+        return cls(materialize(means.agg(F.avg("yield_kg_per_ha").alias("mean")), "mean-yields"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MeanYields":
+        return cls(spark.read.parquet(f"{path}-means"))
+
+    def save(self, path: str) -> None:
+        """Store the means beside the model at ``path``."""
+        self.table.write.parquet(f"{path}-means")
+
+    def overall(self) -> Column:
+        found = self.table.where(F.isnull("trait")).first()
+        return F.lit(found and found["mean"]).cast("double")
 
-# The numeric inputs, each with the highest value that can be meant.
-_AMOUNTS = {"ndvi_index": 1.0, "total_days": 366.0}
+    def looked_up(self, rows: DataFrame, **traits: str) -> DataFrame:
+        """Add, for each ``name=trait``, the mean of the row's value; of all rows if that is null or unseen."""
+        overall = self.overall()
+        for name, trait in traits.items():
+            means = self.table.where(F.col("trait") == trait).select(F.col("value").alias(trait), "mean")
+            rows = join_skewed(rows, means, [trait], "left").withColumn(name, F.coalesce("mean", overall)).drop("mean")
+        return rows
 
 
 def train(harvests: DataFrame, farms: DataFrame, folder: str) -> Trained:
@@ -31,61 +73,67 @@ def train(harvests: DataFrame, farms: DataFrame, folder: str) -> Trained:
     latest_year = known.agg(F.max(F.year("harvest_date"))).first()[0]
     split = F.when(F.year("harvest_date") == latest_year, "test").otherwise("train")
     rows = materialize(_with_inputs(known.withColumn("split", split), farms), "harvest-inputs")
-    training = rows.where(F.col("split") == "train")
+    training = rows.where((F.col("split") == "train") & is_finite(F.col("yield_kg_per_ha")))
     shown = ["yield_id", "farm_id", "crop_type", "harvest_date", "split", "yield_kg_per_ha", "predicted_yield"]
+    means = MeanYields.of(training, ["crop_type", *_TRAITS])
 
     if training.isEmpty():
         predictions = rows.withColumn("predicted_yield", F.lit(None).cast("double")).select(*shown)
-        return Trained(predictions, _errors(predictions, training))
-    model = _pipeline().fit(training.withColumn("label", clamp(F.col("yield_kg_per_ha"), 0.0, LARGEST_INPUT)))
-    predictions = model.transform(rows).select(*shown)
+        return Trained(predictions, _errors(predictions, means))
+    label = F.greatest("yield_kg_per_ha", F.lit(0.0)) / F.col("x_scale")
+    model = _pipeline().fit(materialize(_encoded(training, means).withColumn("label", label), "examples"))
+    predictions = _score(model, means, rows).select(*shown)
     with new_model_path(harvests.sparkSession, folder) as path:
         model.save(path)
-        return Trained(predictions, keep_report(path, _errors(predictions, training)))
+        means.save(path)
+        return Trained(predictions, keep_report(path, _errors(predictions, means)))
 
 
 def predict(harvests: DataFrame, farms: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_yield`` to every harvest, by the model saved in ``folder``."""
-    model = PipelineModel.load(model_path(harvests.sparkSession, folder))
-    return model.transform(_with_inputs(harvests, farms)).select(*harvests.columns, "predicted_yield")
-
-
-def with_crop_mean(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Add ``baseline_yield``: the mean yield of the row's crop in ``training``, or else of all crops."""
-    overall = training.agg(F.avg("yield_kg_per_ha")).first()[0]
-    per_crop = training.groupBy("crop_type").agg(F.avg("yield_kg_per_ha").alias("baseline_yield"))
-    joined = join_lookup(rows, per_crop, ["crop_type"], "left")
-    return joined.withColumn("baseline_yield", F.coalesce("baseline_yield", F.lit(overall)))
+    path = model_path(harvests.sparkSession, folder)
+    model, means = PipelineModel.load(path), MeanYields.load(harvests.sparkSession, path)
+    return _score(model, means, _with_inputs(harvests, farms)).select(*harvests.columns, "predicted_yield")
 
 
 def _with_inputs(harvests: DataFrame, farms: DataFrame) -> DataFrame:
-    """Add the ``x_`` columns, none of them null. That a value is missing is an input of its own."""
+    """Add the ``x_`` columns, none of them null. That a value is missing or infinite is an input of its own."""
     registered = farms.select("farm_id", "created_at", *PRACTICES)
     practices = last_per_key(registered, ["farm_id"], ["created_at", *PRACTICES]).drop("created_at")
     traits = {name: F.col(name) for name in ("region_id", *PRACTICES)}
     traits["crop_type"] = standard_crop_name(F.col("crop_type"))
-    inputs = {"x_traits": F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))}
-    for name, highest in _AMOUNTS.items():
-        inputs[f"x_{name}"] = F.zeroifnull(clamp(F.col(name) / highest, 0.0, 1.0))
-        inputs[f"x_no_{name}"] = F.isnull(name).cast("double")
+    inputs = {f"x_{name}": F.concat_ws("=", F.lit(name), value) for name, value in traits.items()}
+    for name, size in _AMOUNTS.items():
+        amount = F.when(is_finite(F.col(name).cast("double")), F.col(name).cast("double"))
+        inputs[f"x_{name}"] = F.zeroifnull(amount / (F.abs(amount) + size))
+        inputs[f"x_no_{name}"] = amount.isNull().cast("double")
     return join_lookup(harvests, practices, ["farm_id"], "left").withColumns(inputs)
 
 
+def _encoded(rows: DataFrame, means: MeanYields) -> DataFrame:
+    """Turn each trait into the logarithm of its mean yield, in units of ``x_scale``, about the mean of all."""
+
+    def positive(mean: Column) -> Column:
+        return F.least(F.greatest(mean, F.lit(0.0)) + 1, F.lit(sys.float_info.max))
+
+    rows = means.looked_up(rows, **{f"{name}_mean": name for name in _TRAITS})
+    rows = rows.withColumn("x_scale", positive(means.overall()))
+    return rows.withColumns({name: F.log(positive(F.col(f"{name}_mean"))) - F.log("x_scale") for name in _TRAITS})
+
+
 def _pipeline() -> Pipeline:
     amounts = [f"{prefix}{name}" for name in _AMOUNTS for prefix in ("x_", "x_no_")]
-    return Pipeline(
-        stages=[
-            CountVectorizer(inputCol="x_traits", outputCol="x_has_trait", vocabSize=_MAX_TRAITS),
-            VectorAssembler(inputCols=["x_has_trait", *amounts], outputCol="features"),
-            GeneralizedLinearRegression(
-                family="poisson", link="log", regParam=1e-3, tol=1e-3, predictionCol="predicted_yield"
-            ),
-        ]
-    )
+    regression = GeneralizedLinearRegression(family="poisson", link="log", regParam=1e-6, tol=1e-3)
+    return Pipeline(stages=[VectorAssembler(inputCols=[*_TRAITS, *amounts], outputCol="features"), regression])
+
+
+def _score(model: PipelineModel, means: MeanYields, rows: DataFrame) -> DataFrame:
+    predicted = F.least(F.nanvl("prediction", F.lit(1.0)) * F.col("x_scale"), F.lit(sys.float_info.max))
+    return model.transform(_encoded(rows, means)).withColumn("predicted_yield", predicted)
 
 
-def _errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
-    held_out = with_crop_mean(predictions.where(F.col("split") == "test"), training)
+def _errors(predictions: DataFrame, means: MeanYields) -> DataFrame:
+    held_out = means.looked_up(predictions.where(F.col("split") == "test"), baseline_yield="crop_type")
     actual = F.col("yield_kg_per_ha")
     return held_out.agg(
         F.count("*").alias("test_rows"),

@@ -7,6 +7,7 @@ data-parallel: every shard of seasons improves the current weights, and Spark av
 
 import json
 import math
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from tilth.functions.numeric import clamp, is_finite
 from tilth.functions.text import standard_crop_name
 from tilth.models import gru
 from tilth.models.training import SEED, Trained, keep_report, model_path, new_model_path
-from tilth.models.yield_prediction import with_crop_mean
+from tilth.models.yield_prediction import MeanYields
 from tilth.plans.farms import farm_days
 from tilth.plans.yields import days_in_season
 from tilth.scratch import materialize
@@ -33,16 +34,13 @@ cloudpickle.register_pickle_by_value(gru)
 HOLD_OUT_ONE_IN = 5
 SEASONS_PER_SHARD = 2048
 
-# A season without a harvest date is taken to be under way for this many days.
-LONGEST_SEASON_DAYS = 365
-
 _SEASON = ["farm_id", "crop_type", "sowing_date", "harvest_date"]
 
 # The measures that the network sees, each scaled from this range to [-1, 1].
 _INPUT_RANGES = {**INSTRUMENT_RANGES, "sunlight_hours": (0.0, 14.0)}
 
-# Beside the measures a step has the share of anomalies, the season's progress and a constant.
-_INPUTS = len(_INPUT_RANGES) + 3
+# A step has each measure and whether it is missing, the share of anomalies, the season's progress and a constant.
+_INPUTS = 2 * len(_INPUT_RANGES) + 3
 
 
 def train(readings: DataFrame, harvests: DataFrame, folder: str, passes: int = 4, updates: int = 60) -> Trained:
@@ -50,7 +48,9 @@ def train(readings: DataFrame, harvests: DataFrame, folder: str, passes: int = 4
 
     The report gives the held-out error by week of the season, beside that of the crop's mean.
     """
-    sequences = materialize(_sequences(readings, harvests), "sequences")
+    seasons = _seasons(harvests)
+    means = MeanYields.of(seasons.where(F.col("split") == "train"), ["crop_type"])
+    sequences = materialize(_sequences(readings, seasons, means), "sequences")
     examples = sequences.where(F.col("split") == "train").select(
         F.xxhash64(*_SEASON).alias("season"),
         F.col("weeks.inputs"),
@@ -60,21 +60,23 @@ def train(readings: DataFrame, harvests: DataFrame, folder: str, passes: int = 4
     forecasts = materialize(_forecast(sequences, weights), "forecasts")
     with new_model_path(readings.sparkSession, folder) as path:
         files.create_text(readings.sparkSession, path, json.dumps(weights.tolist()))
+        means.save(path)
         return Trained(forecasts, keep_report(path, _errors_by_week(forecasts)))
 
 
 def forecast(readings: DataFrame, harvests: DataFrame, folder: str) -> DataFrame:
     """One forecast per season and week with readings, by the model saved in ``folder``.
 
-    A season under way is a row of ``harvests`` that has a sowing date and no yield yet.
+    A season under way is a row of ``harvests`` that has a sowing date and no yield yet. Its forecasts
+    do not depend on which other seasons are given.
     """
     spark = readings.sparkSession
-    weights = np.array(json.loads(files.read_text(spark, model_path(spark, folder))))
-    return _forecast(_sequences(readings, harvests), weights)
+    path = model_path(spark, folder)
+    weights = np.array(json.loads(files.read_text(spark, path)))
+    return _forecast(_sequences(readings, _seasons(harvests), MeanYields.load(spark, path)), weights)
 
 
-def _sequences(readings: DataFrame, harvests: DataFrame) -> DataFrame:
-    """One row per season that has readings, with its ``weeks`` in order."""
+def _seasons(harvests: DataFrame) -> DataFrame:
     split = (
         F.when(F.isnull("yield_kg_per_ha"), "open")
         .when(F.pmod(F.xxhash64("farm_id"), HOLD_OUT_ONE_IN) == 0, "test")
@@ -87,16 +89,22 @@ def _sequences(readings: DataFrame, harvests: DataFrame) -> DataFrame:
         .agg(F.avg("yield_kg_per_ha").alias("yield_kg_per_ha"))
         .withColumn("split", split)
     )
-    seasons = materialize(seasons, "seasons")
-    seasons = with_crop_mean(seasons, seasons.where(F.col("split") == "train"))
+    return materialize(seasons, "seasons")
+
 
+def _sequences(readings: DataFrame, seasons: DataFrame, means: MeanYields) -> DataFrame:
+    """One row per season that has readings, with its ``weeks`` in order. An open season has no end."""
+    seasons = means.looked_up(seasons, baseline_yield="crop_type")
     days = farm_days(readings, {name: name for name in _INPUT_RANGES})
-    last_day = F.coalesce("harvest_date", F.date_add("sowing_date", LONGEST_SEASON_DAYS))
+    last_day = F.coalesce("harvest_date", F.lit(date.max))
+    measured = {name: F.when(is_finite(pooled_mean(name)), pooled_mean(name)) for name in _INPUT_RANGES}
     scaled = (
-        F.zeroifnull((2 * clamp(pooled_mean(name), low, high) - low - high) / (high - low))
+        F.zeroifnull((2 * clamp(measured[name], low, high) - low - high) / (high - low))
         for name, (low, high) in _INPUT_RANGES.items()
     )
-    inputs = F.array(*scaled, F.sum("anomaly_count") / F.sum("readings"), F.col("season_week") / 26, F.lit(1.0))
+    missing = (value.isNull().cast("double") for value in measured.values())
+    anomalies = F.sum("anomaly_count") / F.sum("readings")
+    inputs = F.array(*scaled, *missing, anomalies, F.col("season_week") / 26, F.lit(1.0))
     weeks = (
         days_in_season(seasons, days, "inner", last_day)
         .withColumn("season_week", F.floor(F.datediff("reading_date", "sowing_date") / 7) + 1)
