@@ -24,7 +24,8 @@ def library(vocabulary_file):
 
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library):
-    texts = ["it's we'LL  two   spaces \n\n x\t", "a<|endoftext|> b <|endoftext|", "=" * 5_001, "ab" * 40_000, " " * 999]
+    texts = ["it's we'LL  two   spaces \n\n x\t", "a<|endoftext|> b <|endoftext|", "=" * 5_001]
+    texts += ["ab" * 40_000, " " * 999]
     rows = [*enumerate(texts), *odd_rows()]
     tokenizer = load_tokenizer(spark)
 
@@ -39,7 +40,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library):
 def test_every_character_is_split_as_the_library_splits_it(spark, library):
     points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x2A000, 0x34000, 7), 0xE0100, 0x10FFFF]
     texts = ["".join(f"{chr(point)}'s" for point in points[at : at + 500]) for at in range(0, len(points), 500)]
-    texts += [f"a  {chr(point)}  b{chr(point)}\n\nc" for point in (*range(0x100), *range(0x2000, 0x2070), 0x180E, 0xFEFF)]
+    maybe_spaces = map(chr, (*range(0x100), *range(0x2000, 0x2070), 0x180E, 0xFEFF))
+    texts += [f"a  {symbol}  b{symbol}\n\nc" for symbol in maybe_spaces]
     for row in load_tokenizer(spark).encode(corpus(spark, list(enumerate(texts)))).collect():
         assert row.token_ids == library.encode(row.text, add_special_tokens=False).ids, ascii(row.text[:4])
 

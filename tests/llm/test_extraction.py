@@ -103,7 +103,7 @@ def test_wrappers_do_not_depend_on_order_or_partitions(spark, sites):
     [
         ("<p>a &amp;amp; b&#233;&nbsp;\n c<br>d<b>e</b><p title='>'>1 < 2", "a &amp; bé c de\n\n1 < 2"),
         ("<title>t</title><script>x='</p>'</script><!-- <p>c --><p>a <span class=ad>b</span>c<style>", "a c"),
-        ("<article><p>See <a href=x>this</a>.<p><a href=y>A link</a><ul><li>i<li>j</ul>", "See this.\n\nA link\n\ni\n\nj"),
+        ("<article><p>See <a href=x>this</a>.<p><a href=y>Link</a><ul><li>i<li>j</ul>", "See this.\n\nLink\n\ni\n\nj"),
         ("<div>" * 5_000 + "deep" + "</b></div>" * 9_000, "deep"),
         ("<p>a" * 20_000, "\n\n".join("a" * 20_000)),
         ("<nav>only a menu</nav><p hidden>x", ""),

@@ -10,7 +10,8 @@ LABELS = "doc_id long, quality int"
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     # The shouting texts and the password are made up for the test.
-    rows = [(n, prose(n, 150).upper().replace(" ", "!! ") if n % 2 else prose(n, 150), "ab"[n % 4 // 2]) for n in range(80)]
+    texts = [prose(n, 150).upper().replace(" ", "!! ") if n % 2 else prose(n, 150) for n in range(80)]
+    rows = [(n, text, "ab"[n % 4 // 2]) for n, text in enumerate(texts)]
     rows += [(100, edited(prose(0, 150), 0, 1), "a"), (101, f"{prose(101, 150)} password=hunter22", "a"), *odd_rows()]
     frame(spark, LABELS, [(n, 1 - n % 2) for n in range(70)]).write.parquet(str(tmp_path / "labels.parquet"))
     docs, kept = corpus(spark, rows), []

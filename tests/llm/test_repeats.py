@@ -40,7 +40,7 @@ def test_the_transform_equals_that_of_sorted_suffixes_and_leaves_no_file(tmp_pat
 
     symbols, shared = bwt.transform(strings, cap, storage)
 
-    suffixes = sorted((s[at:], n, s[at - 1] + 1 if at else 0) for n, s in enumerate(strings) for at in range(len(s) + 1))
+    suffixes = sorted((s[i:], n, s[i - 1] + 1 if i else 0) for n, s in enumerate(strings) for i in range(len(s) + 1))
     assert symbols.tolist() == [symbol for _, _, symbol in suffixes]
     assert shared.tolist() == [0, *(min(cap, len(commonprefix([a[0], b[0]]))) for a, b in pairwise(suffixes))]
     assert not list(tmp_path.iterdir())

@@ -164,8 +164,8 @@ class _Layout:
         if blocks and self.titles.isdisjoint(blocks):
             # The title often stands just before the body, or in the article's own header.
             nearby = visible if region is self._page else visible + region.walk()
-            earlier = [value for node in nearby for value in node.values if value in self.titles and value < min(blocks)]
-            blocks += sorted(earlier)[-1:]
+            titles, first = self.titles.intersection(value for node in nearby for value in node.values), min(blocks)
+            blocks += sorted(title for title in titles if title < first)[-1:]
         return blocks
 
     def _visible(self, top: Node) -> list[Node]:
@@ -179,13 +179,12 @@ class _Layout:
 
     def _declared(self, visible: list[Node]) -> Node:
         """The element that the page itself calls its article or main part, unless that is only a teaser."""
+
+        def substantial(node: Node) -> bool:
+            return self._prose[node] > (0 if node in self._titled else 0.2 * node.occurrences * self._prose[self._page])
+
         for tag in ("article", "main"):
-            declared = [
-                node
-                for node in visible
-                if tag_of(node.label) == tag
-                and self._prose[node] > (0 if node in self._titled else 0.2 * node.occurrences * self._prose[self._page])
-            ]
+            declared = [node for node in visible if tag_of(node.label) == tag and substantial(node)]
             if declared:
                 return max(declared, key=lambda node: (node in self._titled, self._prose[node]))
         return self._page

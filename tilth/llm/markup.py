@@ -12,14 +12,15 @@ FURNITURE_MARK = "!"
 # Tags by their part in a page: blocks of running text, blocks that group others, and tags without content.
 PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote figcaption caption".split())
 CONTAINER_TAGS = frozenset("body main article section div center table thead tbody tfoot tr td th form".split())
-_OTHER_BLOCKS = "ul ol li dl dt dd figure address details summary fieldset hgroup hr nav header footer aside menu dialog"
-_BLOCK_TAGS = PARAGRAPH_TAGS | CONTAINER_TAGS | frozenset(_OTHER_BLOCKS.split())
+_OTHER_BLOCKS = "ul ol li dl dt dd figure address details summary fieldset hgroup hr"
+_FRAME_BLOCKS = "nav header footer aside menu dialog"
+_BLOCK_TAGS = PARAGRAPH_TAGS | CONTAINER_TAGS | frozenset([*_OTHER_BLOCKS.split(), *_FRAME_BLOCKS.split()])
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
 # Tags, and words of a class, id or role, by which pages name what surrounds an article.
-_FURNITURE_TAGS = frozenset("nav header footer aside menu dialog form button select label template svg object".split())
+_FURNITURE_TAGS = frozenset(f"{_FRAME_BLOCKS} form button select label template svg object".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog discussion foot footer header masthead menu modal nav

@@ -158,7 +158,8 @@ def shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """
     before = F.sum("quota").over(Window.orderBy("origin")) - F.col("quota")
     total = F.sum("quota").over(Window.partitionBy())
-    tickets = _repeat(sources.select("origin", "quota", before.alias("before"), total.alias("total")), "quota", "ticket")
+    quotas = sources.select("origin", "quota", before.alias("before"), total.alias("total"))
+    tickets = _repeat(quotas, "quota", "ticket")
     slot = permuted(F.col("before") + F.col("ticket"), F.col("total"), F.lit(recipe.seed))
     shard = quotient(slot, recipe.shard_blocks).alias("shard")
     return tickets.select("origin", shard).groupBy("origin", "shard").agg(F.count("*").alias("slots"))

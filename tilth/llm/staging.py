@@ -50,8 +50,7 @@ class Workspace:
     def discard(self, *tables: DataFrame) -> None:
         """Remove staged tables that nothing will read again."""
         for table in tables:
-            system, target = files.locate(self.spark, self._folders.pop(table))
-            system.delete(target, True)
+            files.delete(self.spark, self._folders.pop(table))
 
 
 @contextmanager
