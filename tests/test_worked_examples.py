@@ -75,7 +75,8 @@ def test_fences_settle_after_a_second_round(run):
 
 def test_a_reading_is_compared_with_the_newest_forecast_known_by_then(run):
     readings = [reading("A", f"2025-05-01T{time}", temperature_c=20.0) for time in ("09:30", "11:00", "12:00")]
-    slots = [slot("2025-05-01T09:00", temperature_c=18.0), slot("2025-05-01T09:00", "2025-05-01T10:00", temperature_c=26.0)]
+    slots = [slot("2025-05-01T09:00", temperature_c=18.0)]
+    slots += [slot("2025-05-01T09:00", "2025-05-01T10:00", temperature_c=26.0)]
     found = run(analyses.sensor_forecast_bias, sensor_readings=readings, weather_slots=slots)
     assert found == [("SA", 2, 20.0, 22.0, (2 + 6) / 2)]
 
@@ -106,7 +107,8 @@ def test_dry_soil_needs_water_unless_the_newest_forecast_has_rain(run):
     slots = [slot("2025-05-01", "2025-04-29", rainfall_mm=9.0), slot("2025-05-01", rainfall_mm=0.0)]
     slots += [slot("2025-05-02", rainfall_mm=1.0), slot("2025-05-02T03:00", rainfall_mm=2.0)]
     found = run(analyses.irrigation_demand_daily, sensor_readings=readings, weather_slots=slots)
-    assert_same_rows(found, [("A", 1, MAY_1, 0.075, 17.0, 0.0, True), ("A", 1, date(2025, 5, 2), 0.075, 17.0, 3.0, False)])
+    expected = [("A", 1, MAY_1, 0.075, 17.0, 0.0, True), ("A", 1, date(2025, 5, 2), 0.075, 17.0, 3.0, False)]
+    assert_same_rows(found, expected)
 
 
 def test_a_season_counts_the_readings_from_sowing_through_harvest_once(run):
@@ -120,7 +122,7 @@ def test_a_season_counts_the_readings_from_sowing_through_harvest_once(run):
 
 
 def test_history_weighs_farms_alike_and_goes_by_iso_weeks(run):
-    archive = [reading(farm, "2022-01-01", soil_moisture_pct=value) for farm, value in (("A", 10), ("A", 20), ("B", 35))]
+    archive = [reading(farm, "2022-01-01", soil_moisture_pct=value) for farm, value in zip("AAB", (10, 20, 35))]
     current = [reading("A", "2024-12-25", soil_moisture_pct=30.0)]
     shown = ("iso_year", "iso_week", "farms", "avg_moisture", "earlier_years", "usual_moisture")
     found = run(upkeep.build_season_history, *shown, past_readings=archive, sensor_readings=current)
