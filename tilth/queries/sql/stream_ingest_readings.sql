@@ -1,5 +1,5 @@
 -- uses: enriched
--- A backlog is caught up on in one batch, within which ids follow the messages' order.
-SELECT msg_id, row_number() OVER (ORDER BY msg_id) AS reading_id, * EXCLUDE (msg_id, src_row, ingested_at), ingested_at
+-- Without reading_id: which row gets which of the ids is open.
+SELECT msg_id, * EXCLUDE (msg_id, src_row, ingested_at), ingested_at
 FROM enriched
 WHERE msg_id IS NOT NULL
