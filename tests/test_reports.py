@@ -14,6 +14,7 @@ from tilth.dataset import Dataset
 from tilth.functions.agronomy import WATCHED_MEASURES
 from tilth.jobs import verification
 from tilth.jobs.dashboard import read_panel, refresh_dashboard
+from tilth.jobs.setup import use_in_session
 from tilth.plans import farms, sensors
 from tilth.plans.regions import with_region_name
 from tilth.queries import analyses, dashboard, quality, sql_statement, views
@@ -67,6 +68,11 @@ def test_the_region_filter_applies_after_the_latest_reading_is_chosen(spark, tmp
         dashboard.kpi_strip(spark, folder, "north")
 
 
+def test_the_panels_can_be_queried_by_name(spark, refreshed):
+    use_in_session(refreshed)
+    assert spark.table("panel_kpi_strip").count() == 4
+
+
 def test_a_failed_refresh_leaves_every_panel_as_it_was(awkward, refreshed):
     before = [read_panel(refreshed, panel).inputFiles() for panel in PANELS]
     broken = awkward.table("soil_tests").withColumn("n", F.raise_error("unreadable").cast("double"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilth import files
 from tilth.operators.columns import union_all
 from tilth.operators.sizing import in_file_sized_tasks
 from tilth.plans import panels, views
@@ -46,6 +47,16 @@ def read_panel(warehouse: Warehouse, panel: str, region: str | None = None) -> D
     return rows.where(F.col(REGION_FILTER).eqNullSafe(region)).drop(REGION_FILTER)
 
 
+def stored_panels(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The tables of the last refresh by name; none before the first."""
+    try:
+        folder = _output(warehouse).current()
+    except FileNotFoundError:
+        return {}
+    names = files.matching(warehouse.spark, folder, "[a-z]*")
+    return {f"panel_{panel}": warehouse.spark.read.parquet(f"{folder}/{panel}") for panel in names}
+
+
 def period_report(star: Star, period: Period, region: str | None = None) -> DataFrame:
     """Each region's figures for the ``chosen`` period and the ``previous`` one, reading only their days."""
     regions = star.regions if region is None else one_region(star.regions, region).select(star.regions)

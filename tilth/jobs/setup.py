@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.jobs.dashboard import stored_panels
 from tilth.operators.columns import union_all
 from tilth.session import small_frame
 from tilth.warehouse.star import REGIONS, STAR_TABLES, MissingTableError
@@ -73,6 +74,8 @@ def use_in_session(warehouse: Warehouse) -> None:
     """Name all tables, as they are now, and the views in this session. It needs no database."""
     for table in warehouse.tables():
         table.read().createOrReplaceTempView(table.name)
+    for name, rows in stored_panels(warehouse).items():
+        rows.createOrReplaceTempView(name)
     for name, text in (view_definitions(None) | {"vw_anomaly_log_recent": recent_anomalies_definition(None)}).items():
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text}")
 

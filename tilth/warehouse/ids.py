@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 from tilth import files
 
+_UNUSED = "unused"
+
 
 class IdSequence:
     """A folder with one empty file, named ``<next id>.<first id of the last range>.<who took that range>``.
@@ -17,7 +19,7 @@ class IdSequence:
 
     def start(self) -> None:
         if not files.exists(self._spark, self._folder):
-            files.create_text(self._spark, f"{self._folder}/1.1.nobody", "")
+            files.create_text(self._spark, f"{self._folder}/1.1.{_UNUSED}", "")
 
     def next_id(self) -> int:
         return self._state()[0]
@@ -32,8 +34,8 @@ class IdSequence:
                 return following
 
     def skip_past(self, highest: int) -> None:
-        """Never hand out an id up to ``highest``."""
-        while (state := self._state())[0] <= highest:
+        """Never hand out an id up to ``highest``. An unused sequence starts right after it, even below 1."""
+        while (state := self._state())[0] <= highest or state[2] == _UNUSED:
             self._change(state, (highest + 1, highest + 1, "nobody"))
 
     def _state(self) -> tuple[int, int, str]:
