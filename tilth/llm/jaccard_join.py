@@ -42,7 +42,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     g * g comparisons, which are spread over cells of bounded size.
     """
     with Workspace(docs.sparkSession) as work:
-        documents = work.stage(_survey(docs, similarity), "documents")
+        documents = work.stage(_described(docs, similarity), "documents")
         sets = work.stage(linking.distinct_sets(documents), "sets")
         shingled = linking.with_shingles(work, docs, _may_link(documents, sets, similarity.ratio), similarity.width)
         ordered = work.stage(_with_routing_keys(_ordered_sets(work, shingled), similarity.ratio), "ordered")
@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return linking.keep_leaders(docs, jaccard_join(docs, similarity))
 
 
-def _survey(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _described(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``(key, digest, size, probed)``, where ``probed`` are the shingles in the low part of the hash range."""
     limit = int(min(1, _PROBE_MARGIN * (1 - similarity.ratio)) * (2**64 - 1)) - 2**63
 

@@ -22,7 +22,7 @@ from tilth.operators.ordering import running_totals
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_SPACE = _WORD + r"[\x20\x09-\x0D]*"
-_SHUFFLE_ROUNDS = 40
+_SHUFFLE_STEPS = 40
 _ROWS_PER_CHUNK = 4096
 
 Weigh = Callable[[Column], Column]
@@ -142,12 +142,12 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
     This is Hoang, Morris and Rogaway's swap-or-not shuffle, which works on any size without a table.
     """
 
-    def swap_or_not(place: Column, round_key: Column) -> Column:
-        partner = F.pmod(F.pmod(round_key, size) - place, size)
-        return F.when(F.xxhash64(round_key, F.greatest(place, partner)) < 0, partner).otherwise(place)
+    def swap_or_not(place: Column, step_key: Column) -> Column:
+        partner = F.pmod(F.pmod(step_key, size) - place, size)
+        return F.when(F.xxhash64(step_key, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
-    round_keys = F.transform(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), lambda step: F.xxhash64(step, *key))
-    return F.aggregate(round_keys, index.cast("long"), swap_or_not)
+    step_keys = F.transform(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), lambda step: F.xxhash64(step, *key))
+    return F.aggregate(step_keys, index.cast("long"), swap_or_not)
 
 
 def shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
