@@ -75,6 +75,12 @@ def test_a_source_without_weight_gives_nothing_and_a_budget_out_of_reach_stops_a
     assert dict(plan_mix(docs, recipe).usage().select("doc_id", "taken").collect()) == {1: 9, 2: 6, 3: 0, 4: 0}
 
 
+@pytest.mark.parametrize("rows", [[], [(1, None, None)]], ids=["no rows", "no words"])
+def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
+    empty = plan_mix(corpus(spark, rows), RECIPE)
+    assert tally(empty.usage(), "target", "taken") == Counter([(0, 0)] * len(rows)) and empty.blocks().isEmpty()
+
+
 def test_shard_counts_vary_like_multinomial_draws(spark):
     sources = frame(spark, "origin string, quota long", [("a", 30_000), ("b", 10_000)])
     counts = shard_counts(sources, Recipe(weights_in_turn([1]), shard_blocks=100)).where("origin = 'b'").collect()

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from tests.llm.corpora import corpus, odd_rows, prose
-from tilth.llm.quality import Voting, fit_quality, term_vector
+from tilth.llm.quality import SHARPNESS, Voting, fit_quality, term_vector
 from tilth.llm.queries import is_held_out, quality_model, quality_scores, read_table
 
 LABELS = "doc_id long, quality int"
@@ -38,7 +38,8 @@ def test_a_score_is_the_weighted_vote_of_the_nearest_examples_for_odd_rows_too(s
         vector = term_vector((text or "").encode()) @ model.projection
         cosines = model.examples @ vector / np.linalg.norm(vector)
         nearest = np.argsort(-cosines)[:60]
-        assert score == pytest.approx(np.average(model.labels[nearest], weights=cosines[nearest].clip(0)), abs=1e-6)
+        weights = cosines[nearest].clip(0) ** SHARPNESS
+        assert score == pytest.approx(np.average(model.labels[nearest], weights=weights), abs=1e-6)
 
 
 def test_without_labels_every_score_is_one_half(spark):

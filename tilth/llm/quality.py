@@ -35,6 +35,10 @@ TERMS = _WORD_BUCKETS + 128 + 8**3 + 2 * _MAGNITUDES
 _TEXTS_PER_PRODUCT = 64
 _UNINFORMED_SCORE = 0.5
 
+# A vote weighs this power of its cosine. All texts are somewhat alike, so with plain cosines a rare kind
+# of text would be outvoted by unlike neighbours.
+SHARPNESS = 8
+
 
 @dataclass(frozen=True)
 class Voting:
@@ -77,7 +81,7 @@ class QualityModel(NamedTuple):
             block = slice(start, start + _TEXTS_PER_PRODUCT)
             cosines = _unit(np.stack([term_vector(text) for text in texts[block]]) @ self.projection) @ self.examples.T
             nearest = np.argpartition(cosines, -voters, axis=1)[:, -voters:]
-            weights = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0)
+            weights = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0) ** SHARPNESS
             total = weights.sum(axis=1)
             np.divide((weights * self.labels[nearest]).sum(axis=1), total, out=scores[block], where=total > 0)
         # The last digits of a matrix product depend on a row's place in its block.
