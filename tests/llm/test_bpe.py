@@ -9,7 +9,7 @@ import tokenizers
 
 from tests.helpers import frame
 from tests.llm.corpora import corpus, odd_rows, tally
-from tilth.llm.bpe import merge_long, merge_short, read_vocabulary
+from tilth.llm.bpe import Merges, merge_long, read_vocabulary
 from tilth.llm.queries import TOKENIZER_FILE, load_tokenizer, read_table, token_round_trip
 
 
@@ -63,10 +63,12 @@ def test_odd_ids_decode_as_in_the_library(spark, library):
 
 
 def test_the_heap_for_long_words_merges_like_the_rank_array(vocabulary_file):
-    ranks, chance = read_vocabulary(vocabulary_file).ranks, random.Random(0)
-    for _ in range(500):
-        word = bytes(chance.choices(chance.choice([b"a", b"the", b"-=", b"etaoinshr"]), k=chance.randint(1, 90)))
-        assert merge_long(word, ranks) == merge_short(word, ranks)
+    vocabulary, chance = read_vocabulary(vocabulary_file), random.Random(0)
+    alphabets = chance.choices([b"a", b"the", b"-=", b"etaoinshr"], k=500)
+    words = [bytes(chance.choices(alphabet, k=chance.randint(1, 90))) for alphabet in alphabets]
+    groups = Merges(vocabulary).apply(words)
+    found = {index: ids.tolist() for group in groups for index, ids in zip(*group, strict=True)}
+    assert found == {index: merge_long(word, vocabulary) for index, word in enumerate(words)}
 
 
 def test_a_tokenizer_of_another_kind_is_refused(vocabulary_file):

@@ -3,31 +3,31 @@
 import heapq
 import json
 import re
-import sys
-import unicodedata
 from array import array
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tilth.llm.batches import map_texts, portions
 
-# How byte-level tokenizers cut a text into words.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_BEYOND_LATIN = re.compile(r"[^\x00-\u036f]")
+# How byte-level tokenizers cut a text into words, spelled out for ASCII and the Latin letters.
+_LETTERS, _SPACES = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"\x09-\x0d\x20"
+_WORD = re.compile(
+    rf" ?[{_LETTERS}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^{_SPACES}{_LETTERS}0-9]+"
+    rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
+)
+_BEYOND_PATTERN = re.compile(rf"[^\x00-\x7f{_LETTERS}]+")
 
-_NO_MERGE = sys.maxsize
-_SHORT_WORD_BYTES = 128
-_REMEMBERED_WORDS = 400_000
+_NO_MERGE = np.iinfo(np.int32).max
+_SHORT_WORD_BYTES = 64
 
 
 class Vocabulary(NamedTuple):
@@ -105,39 +105,58 @@ class Tokenizer:
         return F.arrow_udf(run, "string")(token_ids)
 
 
-def split_words(text: str) -> list[str]:
-    """The words of a text, within which tokens are merged.
+class Merges:
+    """A vocabulary's merges as sorted arrays, for many words at once."""
 
-    Whether a character newer than Python's Unicode tables is a letter differs between regular
-    expression engines, so a text that has one is cut by the engine of ``tokenizers``.
-    """
-    if text.isascii() or all(unicodedata.category(symbol) != "Cn" for symbol in set(_BEYOND_LATIN.findall(text))):
-        return _WORD.findall(text)
-    return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
-
-
-def merge_short(word: bytes, ranks: dict[tuple[bytes, bytes], int]) -> list[int]:
-    """The boundaries of a word's tokens.
-
-    Two contiguous arrays hold the boundaries of the parts and the rank of each neighbouring pair. Each
-    step scans for the least rank, leftmost first, deletes that boundary and refreshes the two ranks beside it.
-    """
-    rank = ranks.get
-    bounds = list(range(len(word) + 1))
-    pairs = [rank((word[at : at + 1], word[at + 1 : at + 2]), _NO_MERGE) for at in range(len(word) - 1)]
-    while pairs and (least := min(pairs)) != _NO_MERGE:
-        at = pairs.index(least)
-        del bounds[at + 1], pairs[at]
-        start, end = bounds[at], bounds[at + 1]
-        if at > 0:
-            pairs[at - 1] = rank((word[bounds[at - 1] : start], word[start:end]), _NO_MERGE)
-        if at < len(pairs):
-            pairs[at] = rank((word[start:end], word[end : bounds[at + 2]]), _NO_MERGE)
-    return bounds
-
-
-def merge_long(word: bytes, ranks: dict[tuple[bytes, bytes], int]) -> list[int]:
-    """What ``merge_short`` returns, found with a heap because scanning a long word takes quadratic time."""
+    def __init__(self, vocabulary: Vocabulary):
+        ids = vocabulary.ids
+        self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
+        listed = sorted((ids[a] << 32 | ids[b], rank, ids[a + b]) for (a, b), rank in vocabulary.ranks.items())
+        self._pairs, self._ranks, merged = np.array([*listed, (np.iinfo(np.int64).max, _NO_MERGE, 0)]).T.copy()
+        self._merged = np.zeros(max(vocabulary.ranks.values(), default=0) + 1, np.int32)
+        self._merged[self._ranks[:-1]] = merged[:-1]
+        self._byte_ranks = self._rank(self._byte_ids[:, None], self._byte_ids)
+
+    def apply(self, words: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The token ids of short words: yields indexes of words, and a matrix with a row of ids for each.
+
+        Words with equally many parts are the rows of two contiguous arrays, one of the parts and one
+        with the rank at each boundary between them. A step scans every row for its least rank,
+        leftmost first, deletes that boundary and refreshes the two ranks beside it. The rows then
+        join the words that had one part less to begin with.
+        """
+        data, sizes = np.frombuffer(b"".join(words), np.uint8), np.fromiter(map(len, words), np.intp, len(words))
+        starts, longest = np.cumsum(sizes) - sizes, sizes.max(initial=1)
+        owners, parts, ranks = np.empty(0, np.intp), *(np.empty((0, n), np.int32) for n in (longest, longest - 1))
+        for width in range(longest, 0, -1):
+            joining = np.flatnonzero(sizes == width)
+            spelled = data[starts[joining, None] + np.arange(width)]
+            owners, parts = np.append(owners, joining), np.vstack([parts, self._byte_ids[spelled]])
+            ranks = np.vstack([ranks, self._byte_ranks[spelled[:, :-1], spelled[:, 1:]]])
+            going_on = ranks.min(axis=1, initial=_NO_MERGE) != _NO_MERGE
+            yield owners[~going_on], parts[~going_on]
+            if width > 1:
+                owners, (parts, ranks) = owners[going_on], self._merge_once(parts[going_on], ranks[going_on])
+
+    def _merge_once(self, parts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows, at, columns = np.arange(len(parts)), ranks.argmin(axis=1), np.arange(ranks.shape[1])
+        parts = np.where(columns < at[:, None], parts[:, :-1], parts[:, 1:])
+        parts[rows, at] = self._merged[ranks[rows, at]]
+        ranks = np.where(columns[:-1] < at[:, None], ranks[:, :-1], ranks[:, 1:])
+        for beside in (at - 1, at):
+            inside = (beside >= 0) & (beside < ranks.shape[1])
+            row, boundary = rows[inside], beside[inside]
+            ranks[row, boundary] = self._rank(parts[row, boundary], parts[row, boundary + 1])
+        return parts, ranks
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        places = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[places] == pairs, self._ranks[places], _NO_MERGE).astype(np.int32)
+
+
+def merge_long(word: bytes, vocabulary: Vocabulary) -> list[int]:
+    """The token ids of one word, found with a heap because scanning a long word takes quadratic time."""
     size = len(word)
     after, before = array("i", range(1, size + 2)), array("i", range(-1, size))
 
@@ -145,7 +164,7 @@ def merge_long(word: bytes, ranks: dict[tuple[bytes, bytes], int]) -> list[int]:
         """The rank and place of the pair that begins at ``start``, packed into one number."""
         if start < 0 or (middle := after[start]) >= size:
             return None
-        rank = ranks.get((word[start:middle], word[middle : after[middle]]))
+        rank = vocabulary.ranks.get((word[start:middle], word[middle : after[middle]]))
         return None if rank is None else rank * size + start
 
     heap = sorted(packed for packed in map(entry, range(size)) if packed is not None)
@@ -158,37 +177,62 @@ def merge_long(word: bytes, ranks: dict[tuple[bytes, bytes], int]) -> list[int]:
             for renewed in (entry(before[start]), entry(start)):
                 if renewed is not None:
                     heapq.heappush(heap, renewed)
-    return [*(at for at in range(size) if after[at] <= size), size]
+    return [vocabulary.ids[word[start : after[start]]] for start in range(size) if after[start] <= size]
 
 
-class _Encoder(dict):
-    """Encodes texts, and remembers the packed ids of a bounded number of short words."""
+class _StandIns(dict):
+    """For each code point, an ASCII character of its kind: letter, number, sign or space.
+
+    Unicode tables differ between programs, so the kind is asked of the ``tokenizers`` library, once.
+    """
+
+    def __missing__(self, point: int) -> str:
+        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self[point] = next((kind for kind in "a1!" if len(split(kind + chr(point))) == 1), "\t")
+        return self[point]
+
+
+class _Encoder:
+    """Encodes a portion of texts at a time, and each of its distinct words once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        self._vocabulary, self._merges, self._stand_ins = vocabulary, Merges(vocabulary), _StandIns()
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._around_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
 
-    def __missing__(self, word: str) -> bytes:
-        data = word.encode()
-        short = len(data) <= _SHORT_WORD_BYTES
-        bounds = (merge_short if short else merge_long)(data, self._vocabulary.ranks)
-        packed = array("i", [self._vocabulary.ids[data[start:end]] for start, end in pairwise(bounds)]).tobytes()
-        if short:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
-
     def encode_all(self, texts: list[bytes]) -> list[np.ndarray]:
-        return [np.frombuffer(b"".join(self._encode(text.decode())), np.int32) for text in texts]
-
-    def _encode(self, text: str) -> Iterator[bytes]:
-        for index, part in enumerate(self._around_specials(text)):
-            if index % 2:
-                yield array("i", [self._vocabulary.specials[part]]).tobytes()
-            else:
-                yield b"".join(map(self.__getitem__, split_words(part)))
+        # Ordinary stretches and special tokens take turns in each text.
+        stretches = [self._around_specials(text.decode()) for text in texts]
+        ordinary = iter(self._encode([self._words(stretch) for own in stretches for stretch in own[::2]]))
+        specials = self._vocabulary.specials
+        return [
+            np.concatenate([np.int32([specials[part]]) if at % 2 else next(ordinary) for at, part in enumerate(own)])
+            for own in stretches
+        ]
+
+    def _words(self, text: str) -> list[str]:
+        masked, changes = _BEYOND_PATTERN.subn(lambda run: run[0].translate(self._stand_ins), text)
+        words = _WORD.findall(masked)
+        if not changes:
+            return words
+        return [text[start:end] for start, end in pairwise(accumulate(map(len, words), initial=0))]
+
+    def _encode(self, texts: list[list[str]]) -> list[np.ndarray]:
+        words = pa.array(list(chain.from_iterable(texts)), pa.string()).cast(pa.binary()).dictionary_encode()
+        tokens = self._tokens(words.dictionary).take(words.indices)
+        ends = tokens.offsets.to_numpy()[np.cumsum([len(text) for text in texts])]
+        return np.split(tokens.values.to_numpy(), ends[:-1])
+
+    def _tokens(self, words: pa.Array) -> pa.ListArray:
+        is_long = pc.binary_length(words).to_numpy() > _SHORT_WORD_BYTES
+        short = np.flatnonzero(~is_long)
+        found = [(short[own], ids) for own, ids in self._merges.apply(words.take(short).to_numpy(False))]
+        for index in np.flatnonzero(is_long):
+            found.append((np.array([index]), np.int32([merge_long(words[index].as_py(), self._vocabulary)])))
+        sizes = np.concatenate([[0], *(np.full(*ids.shape) for _, ids in found)])
+        values = np.concatenate([ids.ravel() for _, ids in found])
+        lists = pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), values)
+        return lists.take(np.argsort(np.concatenate([own for own, _ in found])))
 
 
 def _spellings(vocabulary: Vocabulary) -> pa.Array:
