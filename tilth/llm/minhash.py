@@ -98,11 +98,13 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
         members = sets.select("digest", F.explode("bands").alias("band"))
         buckets = work.stage(members.groupBy("band").count().where(F.col("count") > 1), "buckets")
         sharing = join_counted(members, buckets, "band", "count").groupBy("digest")
-        sharing = work.stage(sharing.agg(F.collect_set("band").alias("seeks")), "shared-bands")
+        # Living with its fullest bucket keeps that bucket in few blocks.
+        home = F.max_by("band", F.struct("count", "band")).alias("home")
+        sharing = work.stage(sharing.agg(F.collect_set("band").alias("seeks"), home), "shared-bands")
 
         shingled = linking.with_shingles(work, docs, sets.join(sharing, "digest", "left_semi"), similarity.width)
         routed = shingled.join(sharing.join(sets.select("digest", F.col("bands").alias("detail")), "digest"), "digest")
-        routed = work.stage(routed.withColumns({"offers": F.col("seeks"), "home": F.col("tokens")[0]}), "routed")
+        routed = work.stage(routed.withColumn("offers", F.col("seeks")), "routed")
         work.discard(shingled)
         linked = linking.link_sets(work, routed, partial(verified_matches, similarity.ratio), similarity.cell_tokens)
         linked = linked.join(routed.select("node", "digest"), "node")
