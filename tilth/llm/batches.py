@@ -6,13 +6,14 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tilth.llm.columns import text_bytes
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PORTION_LENGTH = 1 << 20
 _PORTION_ROWS = 512
 
@@ -31,6 +32,7 @@ def map_texts(texts: Column | list[Column], start: Callable[[], Callable[..., It
 
     Every task calls ``start()`` once for a function that turns a list of texts from each column into a value per row.
     """
+    _prefer_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -45,6 +47,7 @@ def map_texts(texts: Column | list[Column], start: Callable[[], Callable[..., It
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str) -> DataFrame:
     """Stream each partition through ``transform`` as tuples, in which arrays of numbers are NumPy views."""
+    _prefer_small_batches(rows.sparkSession)
     spark_schema = StructType.fromDDL(returns)
     schema = to_arrow_schema(spark_schema)
 
@@ -57,6 +60,12 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tu
     return rows.mapInArrow(run, spark_schema)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size: Spark's default batch is large, and is copied several times on its way."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def _lengths(column: pa.Array) -> np.ndarray:
     measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
     return measure(column).fill_null(0).to_numpy()
