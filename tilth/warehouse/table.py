@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -219,7 +220,14 @@ class Table:
         """Complete what a job that was stopped in ``publish`` left undone."""
         for name in files.matching(self.spark, f"{self._aside}/unfinished", "*.json"):
             note = f"{self._aside}/unfinished/{name}"
-            self._swap(**json.loads(files.read_text(self.spark, note)))
+            try:
+                swap = json.loads(files.read_text(self.spark, note))
+            except Py4JJavaError:
+                # Its job may be alive, and have just finished.
+                if files.exists(self.spark, note):
+                    raise
+                continue
+            self._swap(**swap)
             files.move(self.spark, note, f"{self._aside}/retired/{name}")
 
     def mirror(self, source: "Table", parts: frozenset[Part], derive: Callable[[DataFrame], DataFrame]) -> None:
