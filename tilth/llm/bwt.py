@@ -205,11 +205,10 @@ def _extend(strings: np.ndarray, symbols: np.ndarray, scan: _Scan, empty_suffixe
     )
 
 
-def repeated_starts(strings: Sequence[bytes], length: int, storage: Storage) -> tuple[np.ndarray, np.ndarray]:
-    """For each string, the first and last offset whose ``length`` bytes also start elsewhere; -1 if none do."""
-    symbols, shared = transform(strings, length, storage)
-    repeats = shared >= length
-    repeats[:-1] |= repeats[1:].copy()
+def repeated_starts(strings: Sequence[bytes], lengths: np.ndarray, storage: Storage) -> tuple[np.ndarray, np.ndarray]:
+    """For each string, the first and last offset whose ``lengths`` bytes also start elsewhere; -1 if none do."""
+    symbols, shared = transform(strings, int(lengths.max()), storage)
+    longest = np.maximum(shared, np.append(shared[1:], shared[0]))
     one_longer = np.empty(len(symbols), np.int32)
     one_longer[np.argsort(symbols, kind="stable")] = np.arange(len(symbols), dtype=np.int32)
 
@@ -218,6 +217,6 @@ def repeated_starts(strings: Sequence[bytes], length: int, storage: Storage) ->
     first, last = np.full(len(strings), -1), np.full(len(strings), -1)
     for _ in range(offsets.max()):
         rows, offsets = one_longer[rows], offsets - 1
-        found = np.where(repeats[rows], offsets, -1)
+        found = np.where(longest[rows] >= lengths, offsets, -1)
         first, last = np.where(found >= 0, found, first), np.maximum(last, found)
     return first, last

@@ -10,11 +10,13 @@ bounded size. Before that, equal pieces are counted and reduced to one, so that
 of all documents is sorted once, and pieces whose anchor occurs nowhere else stay behind.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from os.path import commonprefix
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -77,18 +79,14 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     return rows.select("key.doc_id", F.length("bytes").cast("long").alias("n_bytes"), "removed", kept.alias("kept"))
 
 
-def piece_starts(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def piece_starts(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The first window and the anchor of each piece of ``data``.
 
-    A piece begins where the anchor changes or comes in again. So its windows all overlap, and no two
-    of them are equal. Hashes and minima both double their reach in each step.
+    A piece begins where the anchor changes or comes in again. So its windows all hold the same
+    occurrence of the anchor, and no two of them are equal.
     """
-    hashes, hashed = (data + np.uint64(1)) * _MULTIPLIER, 1
-    while hashed < _anchor_length(length):
-        left = hashes[:-hashed]
-        hashes = (left ^ (left >> np.uint64(29))) * _MULTIPLIER + hashes[hashed:] * np.uint64(2 * hashed + 1)
-        hashed *= 2
-    anchors, compared, per_window = hashes, 1, length - hashed + 1
+    anchors = hashes = _substring_hashes(data, _anchor_length(length))
+    compared, per_window = 1, length - _anchor_length(length) + 1
     while compared < per_window:
         step = min(compared, per_window - compared)
         anchors = np.minimum(anchors[:-step], anchors[step:])
@@ -97,6 +95,17 @@ def piece_starts(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     return firsts, anchors[firsts].view(np.int64)
 
 
+def _substring_hashes(data: bytes, length: int) -> np.ndarray:
+    """A hash of every ``length`` bytes, a power of two. Each step joins the hashes of two halves."""
+    hashed = min(length, 8)
+    hashes = np.ndarray(len(data) - hashed + 1, f"<u{hashed}", data, strides=1) * _MULTIPLIER
+    while hashed < length:
+        hashes ^= hashes >> np.uint64(29)
+        hashes = hashes[:-hashed] * _MULTIPLIER + hashes[hashed:]
+        hashed *= 2
+    return hashes
+
+
 def _anchor_length(window_length: int) -> int:
     """The largest power of two within a third of a window."""
     return 1 << max(0, (window_length // 3).bit_length() - 1)
@@ -130,7 +139,7 @@ def _cut(length: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, text_hash, text in rows:
         for base in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
             part = text[base : base + _WINDOWS_AT_ONCE + length - 1]
-            starts, anchors = piece_starts(np.frombuffer(part, np.uint8), length)
+            starts, anchors = piece_starts(part, length)
             ends = np.append(starts[1:] + length - 1, len(part))
             digests = [xxh3_128_digest(part[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
             kept = [at for at, own in enumerate(digests) if at < 2 or not own == digests[at - 1] == digests[at - 2]]
@@ -165,13 +174,37 @@ def _sort_suffixes(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
 
 def _spans_in_collections(search: RepeatSearch, storage: bwt.Storage, rows: Iterator[tuple]) -> Iterator[tuple]:
     for collection in _collections(rows, search.collection_pieces):
-        firsts, lasts = bwt.repeated_starts([row[-1] for row in collection], search.min_length, storage)
+        firsts, lasts = bwt.repeated_starts(*_abridged([row[-1] for row in collection], search.min_length), storage)
         for row, first, last in zip(collection, firsts.tolist(), lasts.tolist(), strict=True):
             _, doc_id, text_hash, start, single, _ = row
             if single and first >= 0:
                 yield doc_id, text_hash, start + first, start + last + search.min_length
 
 
+def _abridged(pieces: list[bytes], length: int) -> tuple[list[bytes], np.ndarray]:
+    """The pieces with what all windows of an anchor have in common replaced by a name, and their new window lengths.
+
+    Sorting takes time in the square of a piece's length. A name stands between bytes that UTF-8
+    lacks, so abridged windows are equal exactly when the whole ones are.
+    """
+    width = _anchor_length(length)
+    hashes, start, sides = _substring_hashes(b"".join(pieces), width), 0, defaultdict(list)
+    for index, piece in enumerate(pieces):
+        at = len(piece) - width - hashes[start : start + len(piece) - width + 1][::-1].argmin()
+        sides[piece[at : at + width]].append((index, piece[:at], piece[at + width :]))
+        start += len(piece)
+
+    strings, lengths = list(pieces), np.empty(len(pieces), np.int64)
+    for number, group in enumerate(sides.values()):
+        before = len(commonprefix([left[::-1][: length - width - len(right)] for _, left, right in group]))
+        after = len(commonprefix([right[: length - width - len(left)] for _, left, right in group]))
+        name = b"\xfe%x\xfd" % number
+        for index, left, right in group:
+            strings[index] = left[: len(left) - before] + name + right[after:]
+            lengths[index] = length - len(pieces[index]) + len(strings[index])
+    return strings, lengths
+
+
 def _collections(rows: Iterator[tuple], size: int) -> Iterator[list[tuple]]:
     """Rows sorted by anchor, in lists of about ``size`` that never part an anchor."""
     collection: list[tuple] = []
