@@ -174,18 +174,20 @@ def _sort_suffixes(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
 
 def _spans_in_collections(search: RepeatSearch, storage: bwt.Storage, rows: Iterator[tuple]) -> Iterator[tuple]:
     for collection in _collections(rows, search.collection_pieces):
-        firsts, lasts = bwt.repeated_starts(*_abridged([row[-1] for row in collection], search.min_length), storage)
-        for row, first, last in zip(collection, firsts.tolist(), lasts.tolist(), strict=True):
+        strings, lengths, offsets = _abridged([row[-1] for row in collection], search.min_length)
+        firsts, lasts = bwt.repeated_starts(strings, lengths, storage)
+        for row, offset, first, last in zip(collection, offsets, firsts.tolist(), lasts.tolist(), strict=True):
             _, doc_id, text_hash, start, single, _ = row
             if single and first >= 0:
-                yield doc_id, text_hash, start + first, start + last + search.min_length
+                yield doc_id, text_hash, start + offset + first, start + offset + last + search.min_length
 
 
-def _abridged(pieces: list[bytes], length: int) -> tuple[list[bytes], np.ndarray]:
-    """The pieces with what all windows of an anchor have in common replaced by a name, and their new window lengths.
+def _abridged(pieces: list[bytes], length: int) -> tuple[list[bytes], np.ndarray, list[int]]:
+    """Shorter strings with the same repeats, each with its new window length and the offset of its first window.
 
-    Sorting takes time in the square of a piece's length. A name stands between bytes that UTF-8
-    lacks, so abridged windows are equal exactly when the whole ones are.
+    Sorting takes time in the square of a piece's length. So a piece loses the windows that reach
+    further from the anchor than any other piece does, and what all remaining windows of an anchor
+    share is replaced by a name between bytes that UTF-8 lacks.
     """
     width = _anchor_length(length)
     hashes, start, sides = _substring_hashes(b"".join(pieces), width), 0, defaultdict(list)
@@ -194,15 +196,21 @@ def _abridged(pieces: list[bytes], length: int) -> tuple[list[bytes], np.ndarray
         sides[piece[at : at + width]].append((index, piece[:at], piece[at + width :]))
         start += len(piece)
 
-    strings, lengths = list(pieces), np.empty(len(pieces), np.int64)
-    for number, group in enumerate(sides.values()):
+    strings, lengths, offsets = [b""] * len(pieces), np.ones(len(pieces), np.int64), [0] * len(pieces)
+    for number, whole in enumerate(sides.values()):
+        back, ahead = (sorted([0, *(len(piece[side]) for piece in whole)])[-2] for side in (1, 2))
+        group = []
+        for index, left, right in whole:
+            offsets[index] = max(0, len(left) - back)
+            if min(len(left), back) + width + min(len(right), ahead) >= length:
+                group.append((index, left[offsets[index] :], right[:ahead]))
         before = len(commonprefix([left[::-1][: length - width - len(right)] for _, left, right in group]))
         after = len(commonprefix([right[: length - width - len(left)] for _, left, right in group]))
         name = b"\xfe%x\xfd" % number
         for index, left, right in group:
             strings[index] = left[: len(left) - before] + name + right[after:]
-            lengths[index] = length - len(pieces[index]) + len(strings[index])
-    return strings, lengths
+            lengths[index] = length - before - width - after + len(name)
+    return strings, lengths, offsets
 
 
 def _collections(rows: Iterator[tuple], size: int) -> Iterator[list[tuple]]:
