@@ -231,6 +231,7 @@ def _split_crowds(work: Workspace, pieces: DataFrame, search: RepeatSearch) -> D
     Here a window is its own anchor. A group then holds equal windows only, and counting them is enough.
     """
     length = search.min_length
+    pieces = pieces.repartition(shuffle_tasks(work.spark), *_OWNER, "start")
     offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("offset")
     digest = F.unhex(F.md5(F.col("bytes").substr(F.col("offset") + 1, F.lit(length)))).alias("digest")
     at = (F.col("start") + F.col("offset")).alias("at")
