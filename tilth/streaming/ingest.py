@@ -16,7 +16,7 @@ from tilth.plans.corrections import READING_KEY
 from tilth.plans.facts import readings_from_messages, with_stored_measures
 from tilth.schemas import SENSOR_MESSAGE
 from tilth.scratch import materialize
-from tilth.streaming.runner import DEFAULT_INTERVAL, keep_current, start_stream, with_first_sightings
+from tilth.streaming.runner import DEFAULT_INTERVAL, keep_merged, start_stream, with_first_sightings
 from tilth.warehouse.layout import Layout
 from tilth.warehouse.star import READINGS
 from tilth.warehouse.table import Load
@@ -106,15 +106,19 @@ def track_ingest_metrics(
 ) -> StreamingQuery:
     """Keep in ``ingest_metrics`` the messages and anomalies of each 30 seconds of arrival time.
 
-    There is no watermark, so a replayed backlog still counts; the state is 2,880 small rows a day.
+    A batch adds its counts to the stored ones, so a backlog counts however late it is replayed.
     """
-    counts = (
-        with_stored_measures(messages)
-        .groupBy(period_start("received_at", METRICS_INTERVAL).alias("batch_start"))
-        .agg(F.count("*").alias("batch_rows"), F.sum("anomaly_flag").alias("anomalies"))
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("batch_start").agg(*(F.sum(name).alias(name) for name in ("batch_rows", "anomalies")))
+
+    each = with_stored_measures(messages).select(
+        period_start("received_at", METRICS_INTERVAL).alias("batch_start"),
+        F.lit(1).cast("bigint").alias("batch_rows"),
+        F.col("anomaly_flag").cast("bigint").alias("anomalies"),
     )
-    layout = Layout(counts.schema, "Counts per ingest interval", day_column="batch_date", time_column="batch_start")
-    return keep_current(warehouse, INGEST_METRICS, counts, ["batch_start"], layout, every)
+    layout = Layout(each.schema, "Counts per ingest interval", day_column="batch_date", time_column="batch_start")
+    return keep_merged(warehouse, INGEST_METRICS, each, add_up, layout, every)
 
 
 def ingest_metrics(warehouse: Warehouse) -> DataFrame:

@@ -131,5 +131,5 @@ def track_sensor_trend(
         )
         .withColumn("hour_start", F.col("hour_start.start"))
     )
-    layout = Layout(trend.schema, "Hourly means per region")
+    layout = Layout(trend.schema, "Hourly means per region", day_column="reading_date", time_column="hour_start")
     return keep_current(warehouse, SENSOR_TREND, trend, ["region_name", "hour_start"], layout, every)

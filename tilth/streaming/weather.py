@@ -14,7 +14,7 @@ from tilth.plans.regions import in_listed_regions, with_region_id
 from tilth.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
 from tilth.scratch import materialize
 from tilth.sources.weather_replies import SLOT_LENGTH, forecast_slots, parse_replies
-from tilth.streaming.runner import DEFAULT_INTERVAL, keep_current, start_stream
+from tilth.streaming.runner import DEFAULT_INTERVAL, keep_merged, start_stream
 from tilth.warehouse.layout import BATCH, Layout, Part
 from tilth.warehouse.star import Star
 from tilth.warehouse.table import Load, Table
@@ -64,17 +64,28 @@ def track_current_forecast(
     every: str | None = DEFAULT_INTERVAL,
     dimensions: Star | None = None,
 ) -> StreamingQuery:
-    """Keep the newest forecast of each region and slot, and how many it has had, in ``live_forecast``."""
+    """Keep the newest forecast of each region and slot, and how many it has had, in ``live_forecast``.
+
+    A batch rewrites only the days that its replies forecast.
+    """
+    recency = ["fetched_at", *_TIE_BREAK]
+
+    def newest_of(candidates: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*FORECAST_VALUES, *recency), F.struct(*recency))
+        merged = candidates.groupBy(*SLOT_KEY).agg(newest.alias("newest"), F.sum("versions").alias("versions"))
+        return merged.select(*SLOT_KEY, "newest.*", "versions")
+
     slots = forecast_slots(parse_replies(in_listed_regions(replies, (dimensions or warehouse).regions)))
-    newest = F.max_by(F.struct(*FORECAST_VALUES, "reply_id", "fetched_at"), F.struct("fetched_at", *_TIE_BREAK))
-    current = (
-        slots.where(F.isnotnull("fetch_ts"))
-        .groupBy(*SLOT_KEY)
-        .agg(newest.alias("newest"), F.count("*").alias("versions"))
-        .select(*SLOT_KEY, "newest.*", "versions")
-    )
-    layout = Layout(current.schema, "The newest forecast per region and slot")
-    return keep_current(warehouse, CURRENT_FORECAST, current, SLOT_KEY, layout, every)
+    one = F.lit(1).cast("bigint").alias("versions")
+    slots = slots.where(F.isnotnull("fetch_ts")).select(*SLOT_KEY, *FORECAST_VALUES, *recency, one)
+    description = "The newest forecast per region and slot"
+    layout = Layout(slots.schema, description, day_column="fetch_date", time_column="fetch_ts")
+    return keep_merged(warehouse, CURRENT_FORECAST, slots, newest_of, layout, every)
+
+
+def current_forecast(warehouse: Warehouse) -> DataFrame:
+    """The forecasts that ``track_current_forecast`` keeps, each with the reply that it came from."""
+    return warehouse.read(CURRENT_FORECAST).select(*SLOT_KEY, *FORECAST_VALUES, "reply_id", "fetched_at", "versions")
 
 
 def pair_with_forecasts(
