@@ -1,12 +1,13 @@
 import random
+from collections import Counter
 from fractions import Fraction
 
 import duckdb
 import numpy as np
 import pytest
 
-from tests.llm.corpora import components_by_brute_force, copies_and_chains, corpus, prose, tally
-from tilth.llm.jaccard_join import build_trie, drop_near_duplicates, jaccard_join, trie_matches
+from tests.llm.corpora import components_by_brute_force, copies_and_chains, corpus, edited, prose, tally
+from tilth.llm.jaccard_join import build_trie, drop_near_duplicates, jaccard_components, jaccard_join, trie_matches
 from tilth.llm.linking import Similarity, TokenSet
 from tilth.llm.queries import SIMILAR_DOCUMENTS_SQL, similar_documents
 
@@ -20,6 +21,32 @@ def test_components_and_link_counts_equal_a_comparison_of_all_pairs(spark, simil
     assert tally(jaccard_join(corpus(spark, rows), similarity), *COLUMNS) == expected
 
 
+def test_components_alone_equal_a_comparison_of_all_pairs(spark):
+    # Two families, too far apart to link directly, and one text that joins them.
+    words = prose(11, 260).split()
+    windows = {start: " ".join(words[start : start + 200]) for start in (0, 17, 34)}
+    texts = [f"{windows[start]} end{number}" for start in (0, 34) for number in range(40)] + [windows[17]]
+    rows = [*copies_and_chains(), *enumerate(texts, 1_000)]
+    expected = Counter(row[:3] for row in components_by_brute_force(rows).elements())
+
+    assert {component for doc_id, _, component in expected if doc_id in range(1_000, 2_000)} == {1_000}
+    assert tally(jaccard_components(corpus(spark, rows), Similarity(cell_tokens=3_000)), *COLUMNS[:3]) == expected
+
+
+def test_a_large_family_is_connected_without_comparing_most_of_its_pairs(spark, monkeypatch):
+    compared, members, text = spark.sparkContext.accumulator(0), 2_000, prose(1, 150)
+
+    def counting(ratio, residents, visitors):
+        compared.add(len(residents) * len(visitors))
+        return trie_matches(ratio, residents, visitors)
+
+    monkeypatch.setattr("tilth.llm.jaccard_join.trie_matches", counting)
+    docs = corpus(spark, [(number, edited(text, number, 1)) for number in range(members)])
+
+    assert tally(jaccard_components(docs, Similarity(cell_tokens=8_000)), "component_id") == {(0,): members}
+    assert 0 < compared.value < 100 * members
+
+
 def test_the_report_equals_its_statement(spark, data_root):
     folder = data_root / "sf0.01"
     with duckdb.connect() as connection:

@@ -9,7 +9,7 @@
    remains of it and of the subtree's sets cannot reach the threshold.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import partial
@@ -39,23 +39,36 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     names a component only if none there has one. Other input columns are ignored.
 
     Exact copies cost nothing extra. Counting the links among g different near copies takes about
-    g * g comparisons, which are spread over cells of bounded size.
+    g * g comparisons, which are spread over cells of bounded size. ``jaccard_components`` spares them.
     """
+    return _classes(docs, similarity, linking.link_sets)
+
+
+def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Exactly the result of ``jaccard_join``, but for ``n_links``.
+
+    Sets that are already connected are not compared, so a family of near copies that are mostly
+    like each other costs in proportion to its size.
+    """
+    return _classes(docs, similarity, linking.group_sets).drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each of the ``jaccard_components``, with all its columns. A repeated row stays once."""
+    return linking.keep_leaders(docs, jaccard_components(docs, similarity))
+
+
+def _classes(docs: DataFrame, similarity: Similarity, link: Callable[..., DataFrame]) -> DataFrame:
     with Workspace(docs.sparkSession) as work:
         documents = work.stage(_described(docs, similarity), "documents")
         sets = work.stage(linking.distinct_sets(documents), "sets")
         shingled = linking.with_shingles(work, docs, _may_link(documents, sets, similarity.ratio), similarity.width)
-        ordered = work.stage(_with_routing_keys(_ordered_sets(work, shingled), similarity.ratio), "ordered")
-        linked = linking.link_sets(work, ordered, partial(trie_matches, similarity.ratio), similarity.cell_tokens)
+        ordered = work.stage(_with_routing_keys(_ordered_sets(work, shingled), similarity), "ordered")
+        linked = link(work, ordered, partial(trie_matches, similarity.ratio), similarity.cell_tokens)
         linked = linked.join(shingled.select("node", "digest"), "node")
         return work.result(linking.document_classes(work, documents, sets, linked), "components")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each component of ``jaccard_join``, with all its columns. A repeated row stays once."""
-    return linking.keep_leaders(docs, jaccard_join(docs, similarity))
-
-
 def _described(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``(key, digest, size, probed)``, where ``probed`` are the shingles in the low part of the hash range."""
     limit = int(min(1, _PROBE_MARGIN * (1 - similarity.ratio)) * (2**64 - 1)) - 2**63
@@ -113,8 +126,9 @@ def _ordered_sets(work: Workspace, shingled: DataFrame) -> DataFrame:
     )
 
 
-def _with_routing_keys(sets: DataFrame, ratio: Fraction) -> DataFrame:
+def _with_routing_keys(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The form that ``linking`` takes, with weights and frequencies as the detail."""
+    ratio, sets_in_a_cell = similarity.ratio, similarity.cell_tokens / linking.load_of(F.col("ranked"))
 
     def rare_end(share: Fraction) -> Column:
         """The tokens that can be the rarest of an overlap of ``share`` times the set's size."""
@@ -131,6 +145,7 @@ def _with_routing_keys(sets: DataFrame, ratio: Fraction) -> DataFrame:
             # The overlap with a partner that is no smaller is at least this larger share of a set.
             rare_end(2 * ratio / (1 + ratio)).alias("offers"),
             rare_end(ratio).alias("seeks"),
+            F.filter("ranked", lambda entry: entry["holders"] > sets_in_a_cell)["token"].alias("common"),
         )
         .where(F.size("seeks") > 0)
     )

@@ -5,6 +5,9 @@ beside sets that are probably like it, and *offers* some keys there. It *visits*
 offers one of the keys it *seeks*. So a set travels once for each block, not once for each partner.
 A block with many visitors is copied into several *cells*. A task compares the residents and
 visitors of a cell, and returns only a count of links and a spanning forest.
+
+Where links need no counting, a few random meetings first connect the large *families* of near copies,
+and the members of a family no longer visit each other.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -28,6 +31,7 @@ from tilth.scratch import scratch_scope
 # A set counts as this many tokens more than it has, which also bounds the number of sets in a cell.
 _SET_OVERHEAD = 256
 _MATRIX_ENTRIES = 1 << 22
+_MEETINGS = 3
 
 
 @dataclass(frozen=True)
@@ -90,20 +94,39 @@ def link_sets(work: Workspace, sets: DataFrame, compare: Compare, cell_tokens: i
     a ``home`` that similar sets tend to share. Of two sets that are alike, the later by size and node
     must seek a key that the earlier offers.
     """
-    seats = _seats(work, sets.withColumn("load", F.size("tokens") + _SET_OVERHEAD), cell_tokens)
-    rows = sets.join(seats, "node").select(F.inline("seats"), *TokenSet._fields)
-    cells = rows.repartition(shuffle_tasks(work.spark), "block", "lane")
-    cells = cells.sortWithinPartitions("block", "lane", "size", "node")
-    forests = map_rows(cells, partial(_link_cells, compare), "node long, root long, links long")
-    linked = forests.groupBy("node").agg(F.collect_set("root").alias("roots"), F.sum("links").alias("links"))
-    linked = work.stage(linked.withColumn("root", F.array_min("roots")), "forests")
+    routes = sets.withColumns({"load": load_of(F.col("tokens")), "family": F.lit(None).cast("long")})
+    return _connected(work, _forests(sets, _seats(work, routes, cell_tokens), compare))
 
-    # Only a set that has different roots in different cells leaves anything to connect.
-    bridges = linked.select(F.col("root").alias("a"), F.explode("roots").alias("b")).where("a != b").distinct()
-    with scratch_scope():
-        merged = work.stage(connected_components(bridges).toDF("root", "merged"), "groups")
-    grouped = join_narrow(linked.drop("roots"), merged, "root", "left")
-    return grouped.select("node", F.coalesce("merged", "root").alias("group"), "links")
+
+def group_sets(work: Workspace, sets: DataFrame, compare: Compare, cell_tokens: int) -> DataFrame:
+    """The same groups as ``link_sets``, in linear time for a family in which each set is like many others.
+
+    ``sets`` also has ``common``, those of its tokens that more sets hold than fit in a cell. They
+    only decide who meets first. ``links`` is positive for every linked set, but no longer a count.
+    """
+    guests = sets.select("node", load_of(F.col("tokens")).alias("load"), F.posexplode(_venues()).alias("turn", "block"))
+    crowded = _overfull(work, guests, "block", cell_tokens)
+    if crowded.isEmpty():
+        return link_sets(work, sets, compare, cell_tokens)
+    meetings = join_narrow(guests, crowded, "block", "left").withColumns(
+        {"lane": F.pmod(F.xxhash64("turn", "node"), _parts()), "resident": F.lit(True), "visitor": F.lit(True)}
+    )
+    met = _connected(work, _forests(sets, meetings, compare))
+    routes = sets.select("node", load_of(F.col("tokens")).alias("load"), "home", "offers", "seeks")
+    routes = work.stage(routes.join(met, "node", "left"), "routes")
+
+    # A small family stays where it lives: a home for each would only multiply the blocks to visit.
+    related = routes.where(F.isnotnull("group"))
+    family = F.when(F.isnotnull("ways"), F.col("group"))
+    moved = join_narrow(routes, _overfull(work, related, "group", cell_tokens), "group", "left")
+    moved = moved.withColumns({"family": family, "home": F.coalesce(family, "home")}).drop("ways")
+    found = _forests(sets, _seats(work, moved, cell_tokens), compare)
+    return _connected(work, found.unionByName(related.select("node", F.col("group").alias("root"), "links")))
+
+
+def load_of(tokens: Column) -> Column:
+    """How much of a cell a set with these tokens takes up."""
+    return F.size(tokens) + _SET_OVERHEAD
 
 
 def document_classes(work: Workspace, documents: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
@@ -164,48 +187,96 @@ def _seniority() -> Column:
     return F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
 
 
-def _seats(work: Workspace, sets: DataFrame, cell_tokens: int) -> DataFrame:
-    """``(node, seats)``: the cells ``(block, lane, resident)`` that each set is sent to."""
+def _venues() -> Column:
+    """The least of a set's ``common`` tokens, which similar sets tend to share. Too few are used again."""
+    least = F.slice(F.sort_array("common"), 1, _MEETINGS)
+    return F.slice(F.flatten(F.array_repeat(least, _MEETINGS)), 1, _MEETINGS)
+
+
+def _overfull(work: Workspace, rows: DataFrame, key: str, cell_tokens: int) -> DataFrame:
+    """The keys whose sets overfill a cell, and into how many ``ways`` to split them."""
+    sizes = rows.groupBy(key).agg(F.ceil(F.sum("load") / cell_tokens).alias("ways"))
+    return work.stage(sizes.where(F.col("ways") > 1), f"{key}-ways")
+
+
+def _parts() -> Column:
+    return F.coalesce("ways", F.lit(1))
+
+
+def _seats(work: Workspace, routes: DataFrame, cell_tokens: int) -> DataFrame:
+    """``(node, block, lane, resident, visitor)``: the cells that each set is sent to, and as what."""
+    residents = routes.where(F.size("offers") > 0).select("node", "home", "family", "load", "offers")
+    residents = join_narrow(residents, _overfull(work, residents, "home", cell_tokens), "home", "left")
+    residents = residents.withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("node"), _parts())))
+    visits = work.stage(_visits(work, routes, residents), "visits")
 
-    def ways(rows: DataFrame, key: str) -> DataFrame:
-        """The keys whose sets overfill a cell, and into how many parts to split them."""
-        sizes = rows.groupBy(key).agg(F.ceil(F.sum("load") / cell_tokens).alias("ways"))
-        return work.stage(sizes.where(F.col("ways") > 1), f"{key}-ways")
+    everyone = residents.select("node", "block", F.lit(True).alias("resident")).unionByName(
+        visits.select("node", "block", F.lit(False).alias("resident"))
+    )
+    own_lane = F.array(F.pmod(F.xxhash64("block", "node"), _parts()))
+    lanes = F.when(F.col("resident"), F.sequence(F.lit(0), _parts() - 1)).otherwise(own_lane)
+    seated = join_narrow(everyone, _overfull(work, visits, "block", cell_tokens), "block", "left")
+    return seated.withColumn("lane", F.explode(lanes)).withColumn("visitor", ~F.col("resident"))
 
-    parts = F.coalesce("ways", F.lit(1))
-    residents = sets.where(F.size("offers") > 0).select("node", "home", "load", "offers")
-    residents = join_narrow(residents, ways(residents, "home"), "home", "left").select(
-        "node", "offers", F.xxhash64("home", F.pmod(F.xxhash64("node"), parts)).alias("block")
+
+def _visits(work: Workspace, routes: DataFrame, residents: DataFrame) -> DataFrame:
+    """``(node, load, block)``: the blocks that offer what a set seeks.
+
+    The members of the largest family that offers a key do not seek it from each other.
+    """
+    offered = residents.select(
+        F.explode("offers").alias("sought"),
+        F.struct("block", "family").alias("offer"),
+        F.when(F.isnotnull("family"), _parts()).alias("family_blocks"),
     )
-    offered = residents.select(F.explode("offers").alias("sought"), "block")
-    seekers = sets.select("node", "load", F.explode("seeks").alias("sought"))
+    seekers = routes.select("node", "load", "family", F.explode("seeks").alias("sought"))
+    elsewhere = F.filter("offers", lambda offer: ~offer["family"].eqNullSafe(F.col("largest")))["block"]
     directory = (
         offered.unionByName(seekers.select("sought"), allowMissingColumns=True)
         .groupBy("sought")
-        .agg(F.collect_set("block").alias("blocks"), F.count_if(F.col("block").isNull()).alias("seekers"))
+        .agg(
+            F.collect_set("offer").alias("offers"),
+            F.max_by("offer.family", "family_blocks").alias("largest"),
+            F.count_if(F.isnull("offer")).alias("seekers"),
+        )
+        .select("sought", "seekers", "largest", F.col("offers.block").alias("all"), elsewhere.alias("elsewhere"))
     )
-    visits = (
+    blocks = F.when(F.col("family") == F.col("largest"), F.col("elsewhere")).otherwise(F.col("all"))
+    return (
         join_counted(seekers, work.stage(directory, "directory"), "sought", "seekers")
         .groupBy("node", "load")
-        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(blocks))).alias("blocks"))
         .select("node", "load", F.explode("blocks").alias("block"))
     )
-    visits = work.stage(visits, "visits")
 
-    everyone = residents.select("node", "block", F.lit(True).alias("resident")).unionByName(
-        visits.select("node", "block", F.lit(False).alias("resident"))
-    )
-    own_lane = F.array(F.pmod(F.xxhash64("block", "node"), parts))
-    lanes = F.when(F.col("resident"), F.sequence(F.lit(0), parts - 1)).otherwise(own_lane)
-    seated = join_narrow(everyone, ways(visits, "block"), "block", "left").withColumn("lane", F.explode(lanes))
-    return seated.groupBy("node").agg(F.collect_list(F.struct("block", "lane", "resident")).alias("seats"))
+
+def _forests(sets: DataFrame, seats: DataFrame, compare: Compare) -> DataFrame:
+    """``(node, root, links)`` for each cell in which a set finds a partner."""
+    seats = seats.groupBy("node").agg(F.collect_set(F.struct("block", "lane", "resident", "visitor")).alias("seats"))
+    rows = sets.join(seats, "node").select(F.inline("seats"), *TokenSet._fields)
+    cells = rows.repartition(shuffle_tasks(sets.sparkSession), "block", "lane")
+    cells = cells.sortWithinPartitions("block", "lane", "size", "node")
+    return map_rows(cells, partial(_link_cells, compare), "node long, root long, links long")
+
+
+def _connected(work: Workspace, forests: DataFrame) -> DataFrame:
+    """``(node, group, links)``: the trees of all cells, joined where they share a set."""
+    linked = forests.groupBy("node").agg(F.collect_set("root").alias("roots"), F.sum("links").alias("links"))
+    linked = work.stage(linked.withColumn("root", F.array_min("roots")), "forests")
+
+    # Only a set that has different roots in different cells leaves anything to connect.
+    bridges = linked.select(F.col("root").alias("a"), F.explode("roots").alias("b")).where("a != b").distinct()
+    with scratch_scope():
+        merged = work.stage(connected_components(bridges).toDF("root", "merged"), "groups")
+    grouped = join_narrow(linked.drop("roots"), merged, "root", "left")
+    return grouped.select("node", F.coalesce("merged", "root").alias("group"), "links")
 
 
 def _link_cells(compare: Compare, rows: Iterator[tuple]) -> Iterator[tuple[int, int, int]]:
     for _, cell in groupby(rows, lambda row: row[:2]):
-        residents, visitors = [], []
-        for _, _, resident, *fields in cell:
-            (residents if resident else visitors).append(TokenSet(*fields))
+        seated = [(resident, visitor, TokenSet(*fields)) for _, _, resident, visitor, *fields in cell]
+        residents = [entry for resident, _, entry in seated if resident]
+        visitors = [entry for _, visitor, entry in seated if visitor]
         if residents and visitors and residents[0][:2] < visitors[-1][:2]:
             yield from _spanning_forest(residents, visitors, compare(residents, visitors))
 
