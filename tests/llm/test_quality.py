@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from tests.llm.corpora import corpus, odd_rows, prose
-from tilth.llm.quality import SHARPNESS, Voting, fit_quality, term_vector
+from tilth.llm.quality import SHARPNESS, Voting, fit_quality, term_vectors
 from tilth.llm.queries import is_held_out, quality_model, quality_scores, read_table
 
 LABELS = "doc_id long, quality int"
@@ -35,7 +35,7 @@ def test_a_score_is_the_weighted_vote_of_the_nearest_examples_for_odd_rows_too(s
 
     assert model.examples.shape == (90, 20) and len(scored) == docs.count()
     for text, score in scored:
-        vector = term_vector((text or "").encode()) @ model.projection
+        vector = term_vectors([(text or "").encode()])[0] @ model.projection
         cosines = model.examples @ vector / np.linalg.norm(vector)
         nearest = np.argsort(-cosines)[:60]
         weights = cosines[nearest].clip(0) ** SHARPNESS

@@ -23,7 +23,7 @@ from tilth.llm import linking
 from tilth.llm.batches import map_texts
 from tilth.llm.columns import row_key, sums_before
 from tilth.llm.linking import Similarity, TokenSet, membership, similar_enough
-from tilth.llm.shingles import set_digest, shingle_set
+from tilth.llm.shingles import set_digest, shingle_sets
 from tilth.llm.staging import Workspace, join_counted
 
 # The probed part of the hash range, as a multiple of the share of shingles that a linked set may lack.
@@ -73,13 +73,11 @@ def _described(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``(key, digest, size, probed)``, where ``probed`` are the shingles in the low part of the hash range."""
     limit = int(min(1, _PROBE_MARGIN * (1 - similarity.ratio)) * (2**64 - 1)) - 2**63
 
-    def describe(text: bytes) -> tuple:
-        shingles = shingle_set(text, similarity.width)
-        return set_digest(shingles), len(shingles), shingles[: np.searchsorted(shingles, limit)]
+    def describe(texts: list[bytes]) -> list[tuple]:
+        sets = shingle_sets(texts, similarity.width)
+        return [(set_digest(own), len(own), own[: np.searchsorted(own, limit)]) for own in sets]
 
-    found = map_texts(
-        F.col("text"), lambda: lambda texts: list(map(describe, texts)), "digest binary, size long, probed array<long>"
-    )
+    found = map_texts(F.col("text"), lambda: describe, "digest binary, size long, probed array<long>")
     return docs.select(row_key().alias("key"), found.alias("found")).select("key", "found.*")
 
 

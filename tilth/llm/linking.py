@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tilth.llm.batches import map_rows, map_texts
 from tilth.llm.columns import row_key
-from tilth.llm.shingles import shingle_set
+from tilth.llm.shingles import shingle_sets
 from tilth.llm.staging import Workspace, join_counted, join_narrow, shuffle_tasks
 from tilth.operators.components import connected_components
 from tilth.scratch import scratch_scope
@@ -82,7 +82,7 @@ def with_shingles(work: Workspace, docs: DataFrame, sets: DataFrame, width: int)
     """Stage ``(node, digest, size, copies, tokens)`` for some ``distinct_sets``, from the text of their leaders."""
     wanted = work.stage(sets.select("leader.key", "digest", "size", "copies"), "candidates")
     texts = join_narrow(docs.select(row_key().alias("key"), "text"), wanted, "key").dropDuplicates(["digest"])
-    tokens = map_texts(F.col("text"), lambda: lambda batch: [shingle_set(text, width) for text in batch], "array<long>")
+    tokens = map_texts(F.col("text"), lambda: partial(shingle_sets, width=width), "array<long>")
     shingled = texts.select("digest", "size", "copies", tokens.alias("tokens"))
     return work.stage(shingled.withColumn("node", F.monotonically_increasing_id()), "shingles")
 

@@ -14,7 +14,7 @@ from tilth.llm import linking
 from tilth.llm.batches import map_texts
 from tilth.llm.columns import row_key
 from tilth.llm.linking import Similarity, TokenSet, membership, similar_enough
-from tilth.llm.shingles import set_digest, shingle_set
+from tilth.llm.shingles import set_digest, shingle_lists, shingle_sets
 from tilth.llm.staging import Workspace, join_counted
 
 _VALUE_BYTES = 4
@@ -50,7 +50,8 @@ class MinHash:
         """
 
         def sign_all(*columns: list[bytes]) -> list[list[bytes]]:
-            signed = {text: self.sign(shingle_set(text, self.similarity.width)) for text in set().union(*columns)}
+            distinct = list(set().union(*columns))
+            signed = dict(zip(distinct, map(self.sign, shingle_lists(distinct, self.similarity.width)), strict=True))
             return [[signed[text] for text in row] for row in zip(*columns, strict=True)]
 
         return map_texts(list(texts), lambda: sign_all, "array<binary>")
@@ -112,13 +113,11 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
 
 def _banded(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    def describe(text: bytes) -> tuple:
-        shingles = shingle_set(text, minhash.similarity.width)
-        return set_digest(shingles), len(shingles), minhash.band_keys(minhash.sign(shingles))
+    def describe(texts: list[bytes]) -> list[tuple]:
+        sets = shingle_sets(texts, minhash.similarity.width)
+        return [(set_digest(own), len(own), minhash.band_keys(minhash.sign(own))) for own in sets]
 
-    found = map_texts(
-        F.col("text"), lambda: lambda texts: list(map(describe, texts)), "digest binary, size long, bands array<long>"
-    )
+    found = map_texts(F.col("text"), lambda: describe, "digest binary, size long, bands array<long>")
     return docs.select(row_key().alias("key"), found.alias("found")).select("key", "found.*")
 
 

@@ -7,6 +7,7 @@ are broadcast, and every text is compared with all of them.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -79,7 +80,7 @@ class QualityModel(NamedTuple):
         voters = min(self.neighbours, len(self.labels))
         for start in range(0, len(texts) if voters else 0, _TEXTS_PER_PRODUCT):
             block = slice(start, start + _TEXTS_PER_PRODUCT)
-            cosines = _unit(np.stack([term_vector(text) for text in texts[block]]) @ self.projection) @ self.examples.T
+            cosines = _unit(np.stack(term_vectors(texts[block])) @ self.projection) @ self.examples.T
             nearest = np.argpartition(cosines, -voters, axis=1)[:, -voters:]
             weights = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0) ** SHARPNESS
             total = weights.sum(axis=1)
@@ -88,9 +89,13 @@ class QualityModel(NamedTuple):
         return scores.round(9)
 
 
-def term_vector(text: bytes) -> np.ndarray:
-    """The root of each term's share in its family, so that every family has length 1 or is absent."""
-    words = word_hashes(text)
+def term_vectors(texts: list[bytes]) -> list[np.ndarray]:
+    """For each text, the root of each term's share in its family, so that every family has length 1 or is absent."""
+    words, bounds = word_hashes(texts)
+    return [_term_vector(text, words[a:b]) for text, (a, b) in zip(texts, pairwise(bounds), strict=True)]
+
+
+def _term_vector(text: bytes, words: np.ndarray) -> np.ndarray:
     shapes = np.frombuffer((b"\n" + text + b"\n").translate(_SHAPE_OF), np.uint8).astype(np.uint16)
     _, recurrences = np.unique(shingle_hashes(words, 3), return_counts=True)
     families = (
@@ -112,7 +117,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(voting.max_examples)
-    terms = map_texts(F.col("text"), lambda: lambda texts: [term_vector(text).tobytes() for text in texts], "binary")
+    terms = map_texts(F.col("text"), lambda: lambda texts: [own.tobytes() for own in term_vectors(texts)], "binary")
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

@@ -4,16 +4,46 @@ A collision matters only between shingles of two documents that are being compar
 does not grow with the corpus.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SHORT_WORD_BYTES = 32
+
+
+def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, list[int]]:
+    """A hash of each word of all ``texts`` in order, and the bounds between which each text's words lie.
+
+    Words are separated by ASCII white space, with A-Z in lower case. All short words are hashed
+    together, eight bytes at a time.
+    """
+    data = b" ".join([b"", *texts, b" " * 8]).lower()
+    edges = np.flatnonzero(np.diff(np.frombuffer(data.translate(_IS_SPACE), bool))) + 1
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
+    hashes, unfinished = lengths.astype(np.uint64) * _MULTIPLIER, slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        part = eights[starts[unfinished] + done] & _LOW_BYTES.take(lengths[unfinished] - done, mode="clip")
+        hashes[unfinished] = _scrambled(hashes[unfinished] ^ part)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for index in unfinished:
+        hashes[index] = xxh3_64_intdigest(data[starts[index] : starts[index] + lengths[index]])
+    return hashes, np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)])).tolist()
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A hash of each word, in order. Words are separated by ASCII white space, with A-Z in lower case."""
-    words = text.lower().split()
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mix, in place, after which every bit depends on all the others."""
+    for _ in range(2):
+        values ^= values >> np.uint64(32)
+        values *= _MULTIPLIER
+    values ^= values >> np.uint64(29)
+    return values
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -28,12 +58,22 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The distinct shingles of a text in ascending order, as signed numbers like Spark's."""
-    hashes = np.sort(shingle_hashes(word_hashes(text), width).view(np.int64))
-    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+def shingle_lists(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
+    """The ``shingle_hashes`` of each text, as signed numbers like Spark's."""
+    words, bounds = word_hashes(texts)
+    runs = shingle_hashes(words, width)
+    return [
+        (runs[a : b - width + 1] if b - a >= width else shingle_hashes(words[a:b], width)).view(np.int64)
+        for a, b in pairwise(bounds)
+    ]
+
+
+def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
+    """The distinct shingles of each text, in ascending order."""
+    ascending = map(np.sort, shingle_lists(texts, width))
+    return [np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]]) for hashes in ascending]
 
 
 def set_digest(shingles: np.ndarray) -> bytes:
-    """128 bits that name a ``shingle_set``."""
+    """128 bits that name one of the ``shingle_sets``."""
     return xxh3_128_digest(shingles.tobytes())
