@@ -1,10 +1,12 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from tests.llm.corpora import components_by_brute_force, copies_and_chains, corpus, edited, prose, shingles, tally
 from tilth.llm.linking import Similarity
-from tilth.llm.minhash import MinHash, near_duplicates
+from tilth.llm.minhash import MinHash, near_duplicate_components, near_duplicates
 
 
 def test_banding_and_verification_equal_a_comparison_of_all_pairs(spark):
@@ -13,8 +15,16 @@ def test_banding_and_verification_equal_a_comparison_of_all_pairs(spark):
     assert tally(found, "doc_id", "n_shingles", "component_id", "n_links") == components_by_brute_force(rows)
 
 
-def test_an_empty_corpus_has_no_duplicates(spark):
-    assert near_duplicates(corpus(spark, [])).isEmpty()
+def test_components_alone_equal_a_comparison_of_all_pairs(spark):
+    rows = copies_and_chains()
+    found = near_duplicate_components(corpus(spark, rows), MinHash(Similarity(cell_tokens=5_000)))
+    expected = Counter(row[:3] for row in components_by_brute_force(rows).elements())
+    assert tally(found, "doc_id", "n_shingles", "component_id") == expected
+
+
+@pytest.mark.parametrize("search", [near_duplicates, near_duplicate_components])
+def test_an_empty_corpus_has_no_duplicates(spark, search):
+    assert search(corpus(spark, [])).isEmpty()
 
 
 def test_likeness_estimates_the_jaccard_similarity_of_whole_texts(spark):

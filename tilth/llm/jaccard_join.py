@@ -126,7 +126,7 @@ def _ordered_sets(work: Workspace, shingled: DataFrame) -> DataFrame:
 
 def _with_routing_keys(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The form that ``linking`` takes, with weights and frequencies as the detail."""
-    ratio, sets_in_a_cell = similarity.ratio, similarity.cell_tokens / linking.load_of(F.col("ranked"))
+    ratio = similarity.ratio
 
     def rare_end(share: Fraction) -> Column:
         """The tokens that can be the rarest of an overlap of ``share`` times the set's size."""
@@ -143,7 +143,7 @@ def _with_routing_keys(sets: DataFrame, similarity: Similarity) -> DataFrame:
             # The overlap with a partner that is no smaller is at least this larger share of a set.
             rare_end(2 * ratio / (1 + ratio)).alias("offers"),
             rare_end(ratio).alias("seeks"),
-            F.filter("ranked", lambda entry: entry["holders"] > sets_in_a_cell)["token"].alias("common"),
+            linking.common_keys(F.col("ranked"), F.col("ranked"), similarity.cell_tokens).alias("common"),
         )
         .where(F.size("seeks") > 0)
     )

@@ -94,17 +94,17 @@ def link_sets(work: Workspace, sets: DataFrame, compare: Compare, cell_tokens: i
     a ``home`` that similar sets tend to share. Of two sets that are alike, the later by size and node
     must seek a key that the earlier offers.
     """
-    routes = sets.withColumns({"load": load_of(F.col("tokens")), "family": F.lit(None).cast("long")})
+    routes = sets.withColumns({"load": _load(), "family": F.lit(None).cast("long")})
     return _connected(work, _forests(sets, _seats(work, routes, cell_tokens), compare))
 
 
 def group_sets(work: Workspace, sets: DataFrame, compare: Compare, cell_tokens: int) -> DataFrame:
     """The same groups as ``link_sets``, in linear time for a family in which each set is like many others.
 
-    ``sets`` also has ``common``, those of its tokens that more sets hold than fit in a cell. They
-    only decide who meets first. ``links`` is positive for every linked set, but no longer a count.
+    ``sets`` also has ``common``, its ``common_keys``, which only decide who meets first. ``links`` is
+    positive for every linked set, but no longer a count.
     """
-    guests = sets.select("node", load_of(F.col("tokens")).alias("load"), F.posexplode(_venues()).alias("turn", "block"))
+    guests = sets.select("node", _load(), F.posexplode(_venues()).alias("turn", "block"))
     crowded = _overfull(work, guests, "block", cell_tokens)
     if crowded.isEmpty():
         return link_sets(work, sets, compare, cell_tokens)
@@ -112,7 +112,7 @@ def group_sets(work: Workspace, sets: DataFrame, compare: Compare, cell_tokens:
         {"lane": F.pmod(F.xxhash64("turn", "node"), _parts()), "resident": F.lit(True), "visitor": F.lit(True)}
     )
     met = _connected(work, _forests(sets, meetings, compare))
-    routes = sets.select("node", load_of(F.col("tokens")).alias("load"), "home", "offers", "seeks")
+    routes = sets.select("node", _load(), "home", "offers", "seeks")
     routes = work.stage(routes.join(met, "node", "left"), "routes")
 
     # A small family stays where it lives: a home for each would only multiply the blocks to visit.
@@ -124,9 +124,9 @@ def group_sets(work: Workspace, sets: DataFrame, compare: Compare, cell_tokens:
     return _connected(work, found.unionByName(related.select("node", F.col("group").alias("root"), "links")))
 
 
-def load_of(tokens: Column) -> Column:
-    """How much of a cell a set with these tokens takes up."""
-    return F.size(tokens) + _SET_OVERHEAD
+def common_keys(shared: Column, tokens: Column, cell_tokens: int) -> Column:
+    """Those of a set's ``shared (token, holders)`` that more sets hold than fit in a cell, if all were its size."""
+    return F.filter(shared, lambda entry: entry["holders"] * _load(tokens) > cell_tokens)["token"]
 
 
 def document_classes(work: Workspace, documents: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
@@ -187,8 +187,12 @@ def _seniority() -> Column:
     return F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
 
 
+def _load(tokens: Column | str = "tokens") -> Column:
+    return (F.size(tokens) + _SET_OVERHEAD).alias("load")
+
+
 def _venues() -> Column:
-    """The least of a set's ``common`` tokens, which similar sets tend to share. Too few are used again."""
+    """The least of a set's ``common`` keys, which similar sets tend to share. Too few are used again."""
     least = F.slice(F.sort_array("common"), 1, _MEETINGS)
     return F.slice(F.flatten(F.array_repeat(least, _MEETINGS)), 1, _MEETINGS)
 

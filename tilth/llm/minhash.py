@@ -1,6 +1,6 @@
 """MinHash fingerprints of documents, and near-duplicate detection by their bands."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
@@ -92,6 +92,18 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     shingles reaches the threshold. Every pair in a bucket is checked, however large the bucket.
     Columns, null ids, empty texts and repeated rows are as in ``jaccard_join``.
     """
+    return _classes(docs, minhash, linking.link_sets)
+
+
+def near_duplicate_components(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """Exactly the result of ``near_duplicates``, but for ``n_links``.
+
+    The members of a large family are not checked against each other once they are connected.
+    """
+    return _classes(docs, minhash, linking.group_sets).drop("n_links")
+
+
+def _classes(docs: DataFrame, minhash: MinHash, link: Callable[..., DataFrame]) -> DataFrame:
     similarity = minhash.similarity
     with Workspace(docs.sparkSession) as work:
         documents = work.stage(_banded(docs, minhash), "documents")
@@ -101,13 +113,16 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
         sharing = join_counted(members, buckets, "band", "count").groupBy("digest")
         # Living with its fullest bucket keeps that bucket in few blocks.
         home = F.max_by("band", F.struct("count", "band")).alias("home")
-        sharing = work.stage(sharing.agg(F.collect_set("band").alias("seeks"), home), "shared-bands")
+        shared = F.collect_set(F.struct(F.col("band").alias("token"), F.col("count").alias("holders")))
+        sharing = work.stage(sharing.agg(shared.alias("shared"), home), "shared-bands")
 
         shingled = linking.with_shingles(work, docs, sets.join(sharing, "digest", "left_semi"), similarity.width)
         routed = shingled.join(sharing.join(sets.select("digest", F.col("bands").alias("detail")), "digest"), "digest")
-        routed = work.stage(routed.withColumn("offers", F.col("seeks")), "routed")
+        common = linking.common_keys(F.col("shared"), F.col("tokens"), similarity.cell_tokens)
+        keys = {"offers": F.col("shared.token"), "seeks": F.col("shared.token"), "common": common}
+        routed = work.stage(routed.withColumns(keys).drop("shared"), "routed")
         work.discard(shingled)
-        linked = linking.link_sets(work, routed, partial(verified_matches, similarity.ratio), similarity.cell_tokens)
+        linked = link(work, routed, partial(verified_matches, similarity.ratio), similarity.cell_tokens)
         linked = linked.join(routed.select("node", "digest"), "node")
         return work.result(linking.document_classes(work, documents, sets, linked), "components")
 
