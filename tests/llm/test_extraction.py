@@ -16,6 +16,7 @@ from tilth.llm.wrappers import generalise, page_wrapper
 
 PAGES = "page_id long, url string, html string"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Part {n}</a>' for n in range(5)) + "</ul>"
+NOTICE = "Get our weekly letter for free."
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1>{menu}</header><main><article><header><h1>{title}</h1>By us</header>{body}"
     "<aside>{noise}</aside></article><section id='comments'>{comments}</section></main><footer>{noise}</footer>",
@@ -129,3 +130,38 @@ def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, data_r
         text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
         expected[page_id, url, text, len(text)] += 1
     assert tally(page_texts(spark, folder), "*") == expected
+
+
+def article(n: int, paragraphs: list[str], layout: str = "<article>{}</article>", host: str = "a.example") -> tuple:
+    body = f"<h1>Title {n}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    return n, f"https://{host}/{n}", layout.format(body)
+
+
+def story(n: int, paragraphs: int = 2) -> list[str]:
+    return [prose(100 * n + part, 30) for part in range(paragraphs)]
+
+
+def text_of(n: int, paragraphs: list[str]) -> tuple[int, str]:
+    return n, "\n\n".join([f"Title {n}", *paragraphs])
+
+
+def extracted(spark, rows: list[tuple]) -> Counter:
+    return tally(extract_text(frame(spark, PAGES, rows)), "page_id", "text")
+
+
+def test_template_is_what_three_quarters_of_all_pages_have(spark):
+    rows, expected = [], Counter()
+    for host, sharing in enumerate([20, 29, 29, 29, 30, 30, 30, 32]):
+        for index in range(40):
+            n = len(rows)
+            paragraphs = story(n) + [NOTICE] * (index < sharing)
+            rows.append(article(n, paragraphs, host=f"{host}.example"))
+            expected[text_of(n, story(n) if sharing >= 30 else paragraphs)] += 1
+    assert extracted(spark, rows) == expected
+
+
+def test_pages_count_apart_if_they_share_their_longest_text_and_once_if_only_furniture_differs(spark):
+    terms = prose(9_000, 50)
+    rows = [article(n, [*story(n), terms]) for n in range(4)]
+    rows += [article(0, [*story(0), terms], f"<article>{{}}</article><aside>Offer {n}</aside>") for n in range(20)]
+    assert extracted(spark, rows) == Counter(text_of(row[0], story(row[0])) for row in rows)

@@ -6,7 +6,6 @@ article: text that recurs is template, and the article is the part that holds mo
 """
 
 import json
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -19,30 +18,41 @@ from tilth.llm.batches import map_rows
 from tilth.llm.columns import text_bytes
 from tilth.llm.markup import CONTAINER_TAGS, FURNITURE_MARK, TEXT, tag_of
 from tilth.llm.staging import Workspace
-from tilth.llm.wrappers import Node, generalise, matching_slots, page_wrapper, text_hash
+from tilth.llm.wrappers import Node, generalise, matching_slots, page_wrapper, place_names, text_hash
 from tilth.operators.joins import join_skewed
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-_PARTIAL = "host string, part int, shape int, wrapper string"
+_OUTLINE = "host string, shape long, outline string, page long, slots array<struct<size: long, texts: array<long>>>"
+_PARTIAL = "host string, part long, shape long, wrapper string"
 _PARTS_PER_HOST = 256
-_NODES_IN_MEMORY = 100_000
+_EDGE_TEXTS = 4
+# A text is template if this share of the pages that fill its slot have it there, and at least so many.
+_TEMPLATE_SHARE = 0.75
+_TEMPLATE_PAGES = 3
 # A wrapper this large takes in no more layouts. Their slots are then judged from the page alone.
 _LARGEST_WRAPPER = 2_000
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, expression, wrapper)`` for each host of ``pages (url, html)``; ``wrapper`` is JSON.
+    """``(host, wrapper, expression, slots)`` for each host of ``pages (url, html)``.
 
-    Pages of one shape are merged before the shuffle. A host's shapes are then aligned in up to 256
-    parts, and those with each other, always in the same order however the pages are partitioned.
+    ``wrapper`` is JSON, and so is ``slots``: the usual size and the template texts of each slot,
+    counted over all pages of the host.
     """
+    with Workspace(pages.sparkSession) as work:
+        outlines = map_rows(pages.select(_host(), text_bytes(F.col("html"))), _outline_pages, _OUTLINE)
+        outlines = work.stage(outlines, "outlines")
+        shapes = work.stage(outlines.select("host", "shape", "outline").distinct(), "shapes")
+        wrappers = work.stage(_aligned(shapes), "aligned")
 
-    def merge(partials: DataFrame) -> DataFrame:
-        grouped = partials.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
-        return map_rows(grouped, _merge_parts, f"{_PARTIAL}, expression string")
+        matched = join_skewed(shapes, wrappers.select("host", "wrapper"), ["host"])
+        names = work.stage(map_rows(matched, _name_slots, "host string, shape long, names array<long>"), "names")
+        evidence = _slot_evidence(join_skewed(outlines.drop("outline"), names, ["host", "shape"]), work)
 
-    shapes = map_rows(pages.select(_host(), text_bytes(F.col("html"))), _wrappers_by_shape, _PARTIAL)
-    return merge(merge(shapes).drop("expression")).select("host", "expression", "wrapper")
+        used = names.select("host", F.explode("names").alias("slot")).distinct()
+        listed = F.to_json(F.sort_array(F.collect_list(F.struct("slot", "size", "template"))))
+        slots = join_skewed(used, evidence, ["host", "slot"]).groupBy("host").agg(listed.alias("slots"))
+        return work.result(wrappers.join(slots, "host", "left"), "wrappers")
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -53,9 +63,9 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     rows are all returned, and do not make their text look like template. Other columns are ignored.
     """
     if wrappers is None:
-        wrappers = Workspace(pages.sparkSession).result(infer_wrappers(pages), "wrappers")
+        wrappers = infer_wrappers(pages)
     rows = pages.select(F.col("page_id").cast("long"), "url", _host(), text_bytes(F.col("html")).alias("html"))
-    rows = join_skewed(rows, wrappers.select("host", "wrapper"), ["host"], "left").drop("host")
+    rows = join_skewed(rows, wrappers.select("host", "wrapper", "slots"), ["host"], "left").drop("host")
     return map_rows(rows, _extract_rows, "page_id long, url string, text string")
 
 
@@ -63,70 +73,96 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host")
 
 
-def _wrappers_by_shape(rows: Iterator[tuple]) -> Iterator[tuple]:
-    def emptied(held: dict[tuple[str, str], Node]) -> Iterator[tuple]:
-        while held:
-            (host, expression), wrapper = held.popitem()
-            shape = text_hash(expression) >> 1
-            yield host, shape % _PARTS_PER_HOST, shape, json.dumps(wrapper.to_lists())
-
-    held, held_nodes = {}, 0
+def _outline_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
     for host, html in rows:
         page = page_wrapper(markup.tokens(html.decode()))
-        if len(nodes := page.walk()) > _LARGEST_WRAPPER:
+        if len(page.walk()) > _LARGEST_WRAPPER:
             continue
-        for node in nodes:
-            node.values = []
-        if (same := held.setdefault((host, page.expression()), page)) is not page:
-            generalise(same, page)
-        elif (held_nodes := held_nodes + len(nodes)) > _NODES_IN_MEMORY:
-            yield from emptied(held)
-            held_nodes = 0
-    yield from emptied(held)
+        outline, sizes = _to_json(page), {slot: slot.characters for slot in page.text_slots()}
+        edges = {slot: slot.values[:_EDGE_TEXTS] + slot.values[-_EDGE_TEXTS:] for slot in sizes}
+        slots = [(size, list({text_hash(text) for _, text in edges[slot]})) for slot, size in sizes.items()]
+        yield host, text_hash(outline), outline, _Layout(page, sizes).fingerprint(), slots
+
+
+def _to_json(wrapper: Node) -> str:
+    return json.dumps(wrapper.to_lists(), separators=(",", ":"))
+
+
+def _from_json(wrapper: str) -> Node:
+    return Node.from_lists(json.loads(wrapper))
+
+
+def _aligned(shapes: DataFrame) -> DataFrame:
+    """Aligns a host's shapes in up to 256 parts, and those with each other, in an order that no partitioning alters."""
+
+    def merge(partials: DataFrame) -> DataFrame:
+        grouped = partials.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
+        return map_rows(grouped, _merge_parts, f"{_PARTIAL}, expression string")
+
+    partials = shapes.select("host", (F.col("shape") % _PARTS_PER_HOST).alias("part"), "shape", "outline")
+    return merge(merge(partials).drop("expression")).drop("part", "shape")
 
 
 def _merge_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
     """Aligns the wrappers of each host and part, and hands the result on as one shape of the host's part 0."""
     for (host, part), partials in groupby(rows, lambda row: row[:2]):
-        wrapper = None
-        for _, same in groupby(partials, lambda row: row[2]):
-            shapes = (Node.from_lists(json.loads(row[3])) for row in same)
-            shape = next(shapes)
-            for other in shapes:
-                generalise(shape, other)
-            if wrapper is None:
-                wrapper = shape
-            elif len(wrapper.walk()) < _LARGEST_WRAPPER:
+        shapes = (_from_json(row[3]) for row in partials)
+        wrapper = next(shapes)
+        for shape in shapes:
+            if len(wrapper.walk()) < _LARGEST_WRAPPER:
                 generalise(wrapper, shape)
-        yield host, 0, part, json.dumps(wrapper.to_lists(), separators=(",", ":")), wrapper.expression()
+        yield host, 0, part, _to_json(wrapper), wrapper.expression()
+
+
+def _name_slots(rows: Iterator[tuple]) -> Iterator[tuple]:
+    site_of = lru_cache(maxsize=128)(Site)
+    for host, shape, outline, wrapper in rows:
+        yield host, shape, list(site_of(wrapper).slot_names(_from_json(outline)).values())
+
+
+def _slot_evidence(outlines: DataFrame, work: Workspace) -> DataFrame:
+    """``(host, slot, size, template)`` from the ``outlines`` of all pages and the ``names`` of their slots."""
+    key, pages = ["host", "slot"], F.count_distinct("page")
+    filled = outlines.select("host", "page", F.inline(F.arrays_zip("names", "slots")))
+    filled = filled.select("host", F.col("names").alias("slot"), "page", "slots.*")
+    totals = filled.groupBy(*key).agg(pages.alias("pages"), (F.sum("size") / F.count("*")).alias("size"))
+    totals = work.stage(totals, "slot-totals")
+
+    counts = filled.select(*key, "page", F.explode("texts").alias("text")).groupBy(*key, "text").agg(pages.alias("n"))
+    recurring = work.stage(counts.where(F.col("n") >= _TEMPLATE_PAGES), "recurring")
+    fixed = join_skewed(recurring, totals, key, where=F.col("n") >= _TEMPLATE_SHARE * F.col("pages"))
+    templates = fixed.groupBy(*key).agg(F.sort_array(F.collect_list("text")).alias("template"))
+    return work.stage(totals.drop("pages").join(templates, key, "left"), "evidence")
 
 
 def _extract_rows(rows: Iterator[tuple]) -> Iterator[tuple]:
     site_of = lru_cache(maxsize=128)(Site)
-    for page_id, url, html, wrapper in rows:
-        yield page_id, url, site_of(wrapper).main_text(html.decode())
+    for page_id, url, html, wrapper, slots in rows:
+        yield page_id, url, site_of(wrapper, slots).main_text(html.decode())
 
 
 class Site:
-    """A host's wrapper, with the texts that are template in each slot: those that nearly all witnesses have."""
+    """A wrapper of a host, with the usual size of each slot and the texts that are template in it."""
+
+    def __init__(self, wrapper: str | None, slots: str | None = None):
+        self._wrapper = _from_json(wrapper) if wrapper else Node("page")
+        self._names = place_names(self._wrapper)
+        self._slots = {row["slot"]: (row["size"], set(row.get("template", ()))) for row in json.loads(slots or "[]")}
 
-    def __init__(self, wrapper: str | None):
-        self._wrapper = Node.from_lists(json.loads(wrapper)) if wrapper else Node("page")
-        self._template: dict[Node, set[int]] = {}
-        for slot in self._wrapper.walk():
-            heard = Counter(text for texts in slot.witnesses.values() for text in texts)
-            self._template[slot] = {text for text, n in heard.items() if n >= max(3, 0.75 * len(slot.witnesses))}
+    def slot_names(self, page: Node) -> dict[Node, int]:
+        """Each text slot of ``page``, named after the wrapper's slot that it fills or else after its own place."""
+        known, slots = dict(matching_slots(self._wrapper, page)), page.text_slots()
+        own = {} if all(slot in known for slot in slots) else place_names(page)
+        return {slot: self._names[known[slot]] if slot in known else own[slot] for slot in slots}
 
     def main_text(self, html: str) -> str:
         page = page_wrapper(markup.tokens(html))
-        usual_size = {slot: float(slot.characters) for slot in page.walk() if slot.label == TEXT}
-        recurring = set()
-        for slot, known in matching_slots(self._wrapper, page):
-            if slot.label == TEXT:
-                template = self._template[known]
-                fixed = [value for value in slot.values if template and text_hash(value[1]) in template]
-                usual_size[slot] = 1.0 if len(fixed) == len(slot.values) else known.characters / known.pages
-                recurring.update(fixed)
+        usual_size, recurring = {}, set()
+        for slot, name in self.slot_names(page).items():
+            size, template = self._slots.get(name) or (slot.characters, ())
+            fixed = [value for value in slot.values if template and text_hash(value[1]) in template]
+            usual_size[slot] = 1.0 if len(fixed) == len(slot.values) else size
+            recurring.update(fixed)
 
         layout = _Layout(page, usual_size)
         blocks = layout.article()
@@ -157,6 +193,10 @@ class _Layout:
             self._prose[node] = prose
         self.titles = {value for node in nodes if tag_of(node.label) == "h1" for value in self._blocks(node)}
 
+    def fingerprint(self) -> int:
+        """The same for pages that differ only in their furniture, so that copies count once."""
+        return text_hash("\n".join(text for _, text in sorted(self.titles.union(self._blocks(self._page)))))
+
     def article(self) -> list[tuple[int, str]]:
         visible = self._visible(self._page)
         region = self._narrowed(self._declared(visible))

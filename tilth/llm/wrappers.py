@@ -6,34 +6,29 @@ generalises them: texts that differ make a slot, and tags that differ make a rep
 echo their neighbours and an optional one if not.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
-from xxhash import xxh32_intdigest
+from xxhash import xxh64_intdigest
 
 from tilth.llm.markup import CLOSE, LINKS, OPEN, TEXT
 
 _LONGEST_GROUP = 4
-_WITNESSES = 12
-_EDGE_TEXTS = 4
 
 
 @dataclass(eq=False)
 class Node:
     """An element, a group of neighbouring elements, or a slot.
 
-    A slot keeps evidence of what fills it: how many pages use it, their characters in all, and for
-    a few witness pages the hashes of its first and last texts. The wrapper of a single page also
-    has its ``values (position, text)``, and counts each node's ``occurrences``.
+    The wrapper of a single page also has each slot's ``values (position, text)``, and counts each
+    node's ``occurrences``.
     """
 
     label: str
     children: list["Node"] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
-    pages: int = 0
-    characters: int = 0
-    witnesses: dict[str, list[int]] = field(default_factory=dict)
     values: list[tuple[int, str]] = field(default_factory=list)
     occurrences: int = 1
 
@@ -45,6 +40,13 @@ class Node:
     def is_group(self) -> bool:
         return self.label.startswith("(")
 
+    @property
+    def characters(self) -> int:
+        return sum(len(text) for _, text in self.values)
+
+    def text_slots(self) -> list["Node"]:
+        return [node for node in self.walk() if node.label == TEXT]
+
     def walk(self) -> list["Node"]:
         nodes = [self]
         for node in nodes:
@@ -61,7 +63,7 @@ class Node:
     def to_lists(self) -> list:
         """The wrapper without any page's values, in a form that JSON can hold."""
         children = [child.to_lists() for child in self.children]
-        return [self.label, children, self.optional, self.repeated, self.pages, self.characters, self.witnesses]
+        return [self.label, children, self.optional, self.repeated]
 
     @classmethod
     def from_lists(cls, lists: list) -> "Node":
@@ -70,28 +72,19 @@ class Node:
 
 
 def text_hash(text: str) -> int:
-    return xxh32_intdigest(text.encode())
+    return xxh64_intdigest(text.encode()) >> 1
 
 
 def page_wrapper(tokens: Iterable[tuple[str, str]]) -> Node:
     """The wrapper of one well-nested token stream, with the page's texts in its slots."""
-    stack, longest = [Node("page")], ""
+    stack = [Node("page")]
     for position, (kind, value) in enumerate(tokens):
         if kind == OPEN:
             stack.append(Node(value))
         elif kind != CLOSE:
             _append(stack[-1].children, Node(kind, values=[(position, value)]))
-            longest = value if len(value) > len(longest) else longest
         elif (element := stack.pop()).children:
             _append(stack[-1].children, element)
-
-    # A page bears witness under the name of its longest text, so that its copies count once.
-    witness = f"{text_hash(longest):08x}"
-    for slot in stack[0].walk():
-        if slot.values:
-            texts = [text for _, text in slot.values]
-            slot.pages, slot.characters = 1, sum(map(len, texts))
-            slot.witnesses = {witness: sorted(map(text_hash, {*texts[:_EDGE_TEXTS], *texts[-_EDGE_TEXTS:]}))}
     return stack[0]
 
 
@@ -101,13 +94,7 @@ def generalise(wrapper: Node, other: Node) -> None:
     wrapper.repeated |= other.repeated
     wrapper.occurrences += other.occurrences
     if wrapper.is_slot:
-        wrapper.pages += other.pages
-        wrapper.characters += other.characters
         wrapper.values += other.values
-        if other.witnesses:
-            # The lowest names stay, whatever the order in which pages are merged.
-            heard = dict(sorted([*wrapper.witnesses.items(), *other.witnesses.items()]))
-            wrapper.witnesses = dict(list(heard.items())[:_WITNESSES])
         return
     merged = []
     for own, added in _align(wrapper.children, other.children):
@@ -128,6 +115,23 @@ def matching_slots(wrapper: Node, page: Node) -> Iterator[tuple[Node, Node]]:
             yield from matching_slots(known, found)
 
 
+def place_names(wrapper: Node) -> dict[Node, int]:
+    """A number for each element and slot, made from its path, so that wrappers name the same place alike."""
+    names, elements = {wrapper: 0}, [wrapper]
+    for element in elements:
+        seen = Counter()
+        for child in _ungrouped(element.children):
+            seen[child.label] += 1
+            names[child] = text_hash(f"{names[element]} {child.label} {seen[child.label]}")
+            elements.append(child)
+    return names
+
+
+def _ungrouped(nodes: list[Node]) -> Iterator[Node]:
+    for node in nodes:
+        yield from _ungrouped(node.children) if node.is_group else [node]
+
+
 def _append(siblings: list[Node], node: Node) -> None:
     """Add a node, and while the last few siblings echo those before them fold both into a repeated one."""
     siblings.append(node)
