@@ -165,3 +165,8 @@ def test_pages_count_apart_if_they_share_their_longest_text_and_once_if_only_fur
     rows = [article(n, [*story(n), terms]) for n in range(4)]
     rows += [article(0, [*story(0), terms], f"<article>{{}}</article><aside>Offer {n}</aside>") for n in range(20)]
     assert extracted(spark, rows) == Counter(text_of(row[0], story(row[0])) for row in rows)
+
+
+def test_template_is_found_in_the_middle_of_long_articles(spark):
+    rows = [article(n, [*story(n, 20)[: 6 + n], NOTICE, *story(n, 20)[6 + n :]]) for n in range(5)]
+    assert extracted(spark, rows) == Counter(text_of(n, story(n, 20)) for n in range(5))

@@ -25,7 +25,6 @@ _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _OUTLINE = "host string, shape long, outline string, page long, slots array<struct<size: long, texts: array<long>>>"
 _PARTIAL = "host string, part long, shape long, wrapper string"
 _PARTS_PER_HOST = 256
-_EDGE_TEXTS = 4
 # A text is template if this share of the pages that fill its slot have it there, and at least so many.
 _TEMPLATE_SHARE = 0.75
 _TEMPLATE_PAGES = 3
@@ -79,8 +78,7 @@ def _outline_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
         if len(page.walk()) > _LARGEST_WRAPPER:
             continue
         outline, sizes = _to_json(page), {slot: slot.characters for slot in page.text_slots()}
-        edges = {slot: slot.values[:_EDGE_TEXTS] + slot.values[-_EDGE_TEXTS:] for slot in sizes}
-        slots = [(size, list({text_hash(text) for _, text in edges[slot]})) for slot, size in sizes.items()]
+        slots = [(size, list({text_hash(text) for _, text in slot.values})) for slot, size in sizes.items()]
         yield host, text_hash(outline), outline, _Layout(page, sizes).fingerprint(), slots
 
 
