@@ -170,3 +170,26 @@ def test_pages_count_apart_if_they_share_their_longest_text_and_once_if_only_fur
 def test_template_is_found_in_the_middle_of_long_articles(spark):
     rows = [article(n, [*story(n, 20)[: 6 + n], NOTICE, *story(n, 20)[6 + n :]]) for n in range(5)]
     assert extracted(spark, rows) == Counter(text_of(n, story(n, 20)) for n in range(5))
+
+
+def class_name(n: int) -> str:
+    return "x" + "".join(chr(ord("a") + int(digit)) for digit in str(n))
+
+
+def boxes(first: int, count: int) -> str:
+    """Furniture of two nodes for each box, which no wrapper can fold."""
+    return "<aside>" + "".join(f"<div class={class_name(first + n)}>box</div>" for n in range(count)) + "</aside>"
+
+
+def test_a_host_of_very_large_pages_has_its_template_found(spark):
+    rows = [article(n, [*story(n), NOTICE], "<article>{}</article>" + boxes(n, 1_100)) for n in range(4)]
+    assert extracted(spark, rows) == Counter(text_of(n, story(n)) for n in range(4))
+
+
+def test_every_layout_of_a_host_with_many_has_its_template_found(spark, no_broadcast):
+    # Each layout has just three pages, of different shapes, so its notice is found only if all of them count.
+    layouts = [f"<article class={class_name(n // 3)}>{{}}</article>" + boxes(100 * n, 50) for n in range(120)]
+    pages = frame(spark, PAGES, [article(n, [*story(n), NOTICE], layout) for n, layout in enumerate(layouts)])
+    wrappers = infer_wrappers(pages)
+    assert tally(extract_text(pages, wrappers), "page_id", "text") == Counter(text_of(n, story(n)) for n in range(120))
+    assert wrappers.count() > 1

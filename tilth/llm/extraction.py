@@ -1,8 +1,9 @@
-"""The main text of web pages, through a wrapper inferred for each host.
+"""The main text of web pages, through wrappers inferred for each host.
 
-All pages of a host are aligned into one wrapper (see ``wrappers``). Each page is then matched
-against it, and what the host's pages usually put in a slot decides whether the slot belongs to the
-article: text that recurs is template, and the article is the part that holds most other prose.
+All pages of a host are aligned into one wrapper (see ``wrappers``), or several if it has many
+layouts. Each page is then matched against its own, and what the host's pages usually put in a slot
+decides whether the slot belongs to the article: text that recurs is template, and the article is
+the part that holds most other prose.
 """
 
 import json
@@ -17,41 +18,47 @@ from tilth.llm import markup
 from tilth.llm.batches import map_rows
 from tilth.llm.columns import text_bytes
 from tilth.llm.markup import CONTAINER_TAGS, FURNITURE_MARK, TEXT, tag_of
-from tilth.llm.staging import Workspace
+from tilth.llm.staging import Workspace, join_narrow
 from tilth.llm.wrappers import Node, generalise, matching_slots, page_wrapper, place_names, text_hash
 from tilth.operators.joins import join_skewed
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _OUTLINE = "host string, shape long, outline string, page long, slots array<struct<size: long, texts: array<long>>>"
-_PARTIAL = "host string, part long, shape long, wrapper string"
+_PARTIAL = "host string, part long, layout long, wrapper string, shapes array<long>"
 _PARTS_PER_HOST = 256
+# Any other part or layout is named after a shape, which is never negative.
+_COMMON_PART = _DEFAULT_LAYOUT = -1
 # A text is template if this share of the pages that fill its slot have it there, and at least so many.
 _TEMPLATE_SHARE = 0.75
 _TEMPLATE_PAGES = 3
-# A wrapper this large takes in no more layouts. Their slots are then judged from the page alone.
-_LARGEST_WRAPPER = 2_000
+# Another wrapper is started once one has this many nodes, and twice as many as the largest that went into it.
+_FULL_WRAPPER = 2_000
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, wrapper, expression, slots)`` for each host of ``pages (url, html)``.
+    """``(host, layout, wrapper, shapes, expression, slots)`` for each wrapper that ``pages (url, html)`` need.
 
     ``wrapper`` is JSON, and so is ``slots``: the usual size and the template texts of each slot,
-    counted over all pages of the host.
+    counted over all pages of the host, whichever wrapper they have. ``shapes`` is a JSON list of the
+    shapes of page that a wrapper is for, empty for the host's default wrapper, which takes all others.
     """
+    key = ["host", "layout"]
     with Workspace(pages.sparkSession) as work:
         outlines = map_rows(pages.select(_host(), text_bytes(F.col("html"))), _outline_pages, _OUTLINE)
         outlines = work.stage(outlines, "outlines")
         shapes = work.stage(outlines.select("host", "shape", "outline").distinct(), "shapes")
         wrappers = work.stage(_aligned(shapes), "aligned")
 
-        matched = join_skewed(shapes, wrappers.select("host", "wrapper"), ["host"])
-        names = work.stage(map_rows(matched, _name_slots, "host string, shape long, names array<long>"), "names")
+        placed = join_skewed(shapes, work.stage(_layouts(wrappers), "layouts"), ["host", "shape"], "left")
+        matched = join_skewed(placed.fillna(_DEFAULT_LAYOUT, "layout"), wrappers.select(*key, "wrapper"), key)
+        names = map_rows(matched, _name_slots, "host string, shape long, layout long, names array<long>")
+        names = work.stage(names, "names")
         evidence = _slot_evidence(join_skewed(outlines.drop("outline"), names, ["host", "shape"]), work)
 
-        used = names.select("host", F.explode("names").alias("slot")).distinct()
+        used = work.stage(names.select(*key, F.explode("names").alias("slot")).distinct(), "used-slots")
         listed = F.to_json(F.sort_array(F.collect_list(F.struct("slot", "size", "template"))))
-        slots = join_skewed(used, evidence, ["host", "slot"]).groupBy("host").agg(listed.alias("slots"))
-        return work.result(wrappers.join(slots, "host", "left"), "wrappers")
+        slots = join_skewed(used, evidence, ["host", "slot"]).groupBy(*key).agg(listed.alias("slots"))
+        return work.result(wrappers.join(slots, key, "left"), "wrappers")
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -64,7 +71,9 @@ def extract_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFra
     if wrappers is None:
         wrappers = infer_wrappers(pages)
     rows = pages.select(F.col("page_id").cast("long"), "url", _host(), text_bytes(F.col("html")).alias("html"))
-    rows = join_skewed(rows, wrappers.select("host", "wrapper", "slots"), ["host"], "left").drop("host")
+    key = ["host", "layout"]
+    rows = join_skewed(_with_layout(rows, wrappers), wrappers.select(*key, "wrapper", "slots"), key, "left")
+    rows = rows.select("page_id", "url", "html", "wrapper", "slots")
     return map_rows(rows, _extract_rows, "page_id long, url string, text string")
 
 
@@ -72,11 +81,32 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host")
 
 
+def _layouts(wrappers: DataFrame) -> DataFrame:
+    return wrappers.select("host", F.explode(F.from_json("shapes", "array<long>")).alias("shape"), "layout")
+
+
+def _with_layout(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Adds the ``layout`` of each page's own wrapper. Only hosts with several have their pages parsed for it."""
+    if _layouts(wrappers).isEmpty():
+        return rows.withColumn("layout", F.lit(_DEFAULT_LAYOUT).cast("long"))
+    rows = rows.withColumn("page", F.xxhash64("host", "html"))
+    with Workspace(rows.sparkSession) as work:
+        layouts = work.stage(_layouts(wrappers), "layouts")
+        mixed = join_skewed(rows, work.stage(layouts.select("host").distinct(), "hosts"), ["host"])
+        shapes = map_rows(mixed.select("host", "page", "html"), _shape_pages, "host string, page long, shape long")
+        placed = join_skewed(work.stage(shapes, "shapes"), layouts, ["host", "shape"])
+        placed = work.result(placed.groupBy("page").agg(F.min("layout").alias("layout")), "page-layouts")
+    return join_narrow(rows, placed, "page", "left").fillna(_DEFAULT_LAYOUT, "layout")
+
+
+def _shape_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for host, page, html in rows:
+        yield host, page, text_hash(_to_json(page_wrapper(markup.tokens(html.decode()))))
+
+
 def _outline_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
     for host, html in rows:
         page = page_wrapper(markup.tokens(html.decode()))
-        if len(page.walk()) > _LARGEST_WRAPPER:
-            continue
         outline, sizes = _to_json(page), {slot: slot.characters for slot in page.text_slots()}
         slots = [(size, list({text_hash(text) for _, text in slot.values})) for slot, size in sizes.items()]
         yield host, text_hash(outline), outline, _Layout(page, sizes).fingerprint(), slots
@@ -94,28 +124,44 @@ def _aligned(shapes: DataFrame) -> DataFrame:
     """Aligns a host's shapes in up to 256 parts, and those with each other, in an order that no partitioning alters."""
 
     def merge(partials: DataFrame) -> DataFrame:
-        grouped = partials.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
+        grouped = partials.repartition("host", "part").sortWithinPartitions("host", "part", "layout")
         return map_rows(grouped, _merge_parts, f"{_PARTIAL}, expression string")
 
-    partials = shapes.select("host", (F.col("shape") % _PARTS_PER_HOST).alias("part"), "shape", "outline")
-    return merge(merge(partials).drop("expression")).drop("part", "shape")
+    part, layout = (F.col("shape") % _PARTS_PER_HOST).alias("part"), F.col("shape").alias("layout")
+    partials = shapes.select("host", part, layout, "outline", F.array("shape").alias("shapes"))
+    return merge(merge(partials).drop("expression")).drop("part").withColumn("shapes", F.to_json("shapes"))
 
 
 def _merge_parts(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Aligns the wrappers of each host and part, and hands the result on as one shape of the host's part 0."""
+    """Aligns the wrappers of each host and part, starting another whenever one is full.
+
+    A full wrapper is handed on as a part of its own, and the last one to the host's common part.
+    """
+
+    def handed_on(part: int) -> tuple:
+        layout, listed = (_DEFAULT_LAYOUT, []) if is_default else (shapes[0], shapes)
+        return host, part, layout, _to_json(wrapper), listed, wrapper.expression()
+
     for (host, part), partials in groupby(rows, lambda row: row[:2]):
-        shapes = (_from_json(row[3]) for row in partials)
-        wrapper = next(shapes)
-        for shape in shapes:
-            if len(wrapper.walk()) < _LARGEST_WRAPPER:
-                generalise(wrapper, shape)
-        yield host, 0, part, _to_json(wrapper), wrapper.expression()
+        wrapper, shapes, largest, is_default = None, [], 0, part == _COMMON_PART
+        for *_, partial, its_shapes in partials:
+            if wrapper and len(wrapper.walk()) >= max(_FULL_WRAPPER, 2 * largest):
+                yield handed_on(shapes[0])
+                wrapper, shapes, largest, is_default = None, [], 0, False
+            other = _from_json(partial)
+            largest = max(largest, len(other.walk()))
+            shapes += its_shapes.tolist()
+            if wrapper:
+                generalise(wrapper, other)
+            else:
+                wrapper = other
+        yield handed_on(_COMMON_PART)
 
 
 def _name_slots(rows: Iterator[tuple]) -> Iterator[tuple]:
     site_of = lru_cache(maxsize=128)(Site)
-    for host, shape, outline, wrapper in rows:
-        yield host, shape, list(site_of(wrapper).slot_names(_from_json(outline)).values())
+    for host, shape, outline, layout, wrapper in rows:
+        yield host, shape, layout, list(site_of(wrapper).slot_names(_from_json(outline)).values())
 
 
 def _slot_evidence(outlines: DataFrame, work: Workspace) -> DataFrame:
