@@ -61,6 +61,13 @@ def many_tasks(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Makes a test's few rows count as more than the session's shuffle tasks can hold, as they would at scale."""
+    monkeypatch.setattr("tilth.operators.sizing._TASK_FILE_BYTES", 1000)
+    monkeypatch.setattr("tilth.operators.sizing._TASK_ROWS", 250)
+
+
 @pytest.fixture(scope="session")
 def awkward_tables() -> dict[str, list[dict]]:
     return AwkwardData().tables()

@@ -12,7 +12,9 @@ from tilth.operators.components import connected_components
 from tilth.operators.joins import join_lookup
 from tilth.operators.ordering import BLOCK, cut_into_blocks, neighbours, number_rows, running_totals
 from tilth.operators.quantiles import exact_quantiles
-from tilth.operators.selection import drop_copies, first_per_key, last_per_key, top_rows
+from tilth.operators.selection import drop_copies, first_per_key, last_per_key, thin_to_newest, top_rows
+from tilth.operators.sizing import shuffle_tasks, tasks_to_hold
+from tilth.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -37,6 +39,37 @@ def test_a_run_of_equal_rows_is_cut_across_blocks(spark):
     assert largest_share(cut_into_blocks(copies, ["key"]), BLOCK) < 0.25
 
 
+@pytest.mark.parametrize("stored", [True, False], ids=["files", "no files"])
+def test_more_rows_make_more_blocks_and_not_larger_ones(spark, small_tasks, stored):
+    def largest_block(count: int) -> float:
+        rows = materialize(spark.range(count), "ids") if stored else spark.range(count)
+        return count * largest_share(cut_into_blocks(rows, ["id"]), BLOCK)
+
+    assert largest_block(20_000) < 2 * largest_block(4_000)
+
+
+def test_a_join_of_small_tables_gets_no_extra_tasks(spark):
+    ids = materialize(spark.range(50_000), "ids")
+    assert tasks_to_hold(ids.join(ids, "id")) == shuffle_tasks(ids)
+
+
+@pytest.mark.parametrize("held_rows", [1, 15_000, 100_000])
+def test_thinning_keeps_every_newest_row_with_its_ties(spark, held_rows):
+    rows = spark.range(35_000, numPartitions=1).selectExpr(
+        "id",
+        "nullif(string(id % 7), '0') AS farm",
+        "id % 3 AS day",
+        "if(id % 7 = 1 OR id % 11 = 0, NULL, timestamp_seconds(hash(id) % 200)) AS time",
+    )
+    greatest = "time <=> max(time) OVER (PARTITION BY farm, day) AS newest"
+    newest = rows_of(rows.selectExpr("*", greatest).where("newest").drop("newest"))
+
+    thinned = thin_to_newest(rows, ["farm", "day"], "time", held_rows)
+
+    assert rows_of(thinned.selectExpr("*", greatest).where("newest").drop("newest")) == newest
+    assert thinned.count() < 1.1 * len(newest)
+
+
 def test_running_totals_carry_across_blocks(spark):
     amounts = {key: random.Random(2).choices(range(9), k=60) for key in ("a", "b", None)}
     rows = [(key, place, amount) for key, values in amounts.items() for place, amount in enumerate(values)]
