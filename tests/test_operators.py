@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, executed_plan, frame, rows_of
 from tilth.operators.components import connected_components
 from tilth.operators.joins import join_lookup
-from tilth.operators.ordering import BLOCK, cut_into_blocks, neighbours, number_rows, running_totals
+from tilth.operators.ordering import (
+    BLOCK,
+    cut_into_blocks,
+    neighbours,
+    number_distinct_rows,
+    number_rows,
+    running_totals,
+)
 from tilth.operators.quantiles import exact_quantiles
 from tilth.operators.selection import drop_copies, first_per_key, last_per_key, thin_to_newest, top_rows
 from tilth.operators.sizing import shuffle_tasks, tasks_to_hold
@@ -34,6 +41,20 @@ def test_numbers_have_no_gaps_whatever_the_partitioning(spark, partitions):
     assert rows_of(numbered, "id", "key") == list(enumerate(sorted(keys), start=2**40))
 
 
+def test_copies_in_any_partition_get_one_number_in_many_small_blocks(spark, small_tasks):
+    columns = ("nullif(id % 300, 0) AS key", "nullif(double(id % 7), 0D) AS measure")
+    rows = spark.range(6300, numPartitions=5).selectExpr(*columns)
+
+    numbered = number_distinct_rows(rows, ["key"], "number")
+
+    keys = [key for key in (*range(1, 300), None) for _ in range(7)]
+    assert rows_of(numbered, "number", "key") == list(enumerate(keys, start=1))
+    assert rows_of(numbered.drop("number")) == rows_of(rows.distinct())
+    assert len(numbered.inputFiles()) > shuffle_tasks(rows)
+    with pytest.raises(ValueError, match="floating-point"):
+        number_distinct_rows(rows, ["measure"], "number")
+
+
 def test_a_run_of_equal_rows_is_cut_across_blocks(spark):
     copies = spark.range(16_000, numPartitions=16).select((F.col("id") * 0).alias("key"))
     assert largest_share(cut_into_blocks(copies, ["key"]), BLOCK) < 0.25
