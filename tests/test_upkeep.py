@@ -1,11 +1,12 @@
 """Retention, compaction, merges, repairs, summaries and exports."""
 
+import gzip
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, at, frame, rows_of
+from tests.helpers import assert_same_rows, at, frame, local_path, rows_of
 from tilth import schemas
 from tilth.functions.temporal import utc_date, utc_text, whole_second
 from tilth.jobs import loads, maintenance, merges, repairs
@@ -91,6 +92,19 @@ def test_an_export_loads_back_to_the_same_readings(spark, warehouse, awkward, tm
     assert rows_of(warehouse.readings, *READINGS.columns) == rows_of(to_the_second, *READINGS.columns)
 
 
+def test_an_export_holds_the_plain_lines_in_a_fraction_of_their_size(awkward, tmp_path):
+    def exported(name: str, **options) -> list[bytes]:
+        folder = local_path(maintenance.export_readings(awkward.readings, str(tmp_path / name), **options))
+        return [path.read_bytes() for path in sorted(folder.glob("part-*"))]
+
+    packed = b"".join(exported("packed"))
+    lines = gzip.decompress(packed)
+
+    assert lines == b"".join(exported("plain", compression="none"))
+    assert lines.count(b"\n") == awkward.readings.count()
+    assert len(packed) < len(lines) / 4
+
+
 def test_the_export_query_shows_each_line_with_its_times(spark, awkward):
     shown = export_readings_json(spark, awkward.folder).drop("json_line")
     stored = awkward.readings.select("reading_id", "sensor_id", utc_text("reading_ts"), utc_text("ingested_at"))

@@ -198,9 +198,16 @@ def list_unused(spark, warehouse: Warehouse):
 
 
 @command
-def export(spark, warehouse: Warehouse, output: str, start: datetime | None = None, end: datetime | None = None):
+def export(
+    spark,
+    warehouse: Warehouse,
+    output: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    compression: maintenance.Compression = "gzip",
+):
     """Write the readings, or those from START until END, as JSON lines, and print where they are."""
-    print(maintenance.export_readings(warehouse.readings_in(_period(start, end)), output))
+    print(maintenance.export_readings(warehouse.readings_in(_period(start, end)), output, compression))
 
 
 @command
