@@ -4,7 +4,9 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.helpers import executed_plan
 from tests.llm.corpora import corpus, odd_rows, prose, tally
 from tilth.llm.license_templates import PHRASES, TEMPLATES, Template
 from tilth.llm.licenses import containment_join, scan_licenses
@@ -71,6 +73,20 @@ def test_notices_are_found_however_they_are_wrapped_and_odd_rows_are_kept(spark,
     )
 
 
+def test_words_end_at_each_ascii_sign_and_are_found_without_character_ranges(spark):
+    # Made up for the test: a notice with each kind of character between its words.
+    between = [*map(chr, range(256)), "\u2028", "\uffff", "\U0001f600"]
+    rows = [*enumerate(f"under the MIT{character}License" for character in between), *odd_rows()]
+
+    found = scan_licenses(corpus(spark, rows).repartition(2))
+
+    assert tally(found, "doc_id", "n_words", F.size("mentions"), F.size("notices")) == Counter(
+        (doc_id, len(words_of(text)), len(mentions_in(text)), len(mentions_in(text))) for doc_id, text, *_ in rows
+    )
+    classes = re.findall(r"\[\^(.*?)\]", executed_plan(found))
+    assert classes and not any("-" in listed for listed in classes)
+
+
 def test_the_report_counts_the_phrases_of_the_sample_corpus(spark, data_root):
     folder, expected = str(data_root / "sf0.01"), Counter()
     for doc_id, text in read_table(spark, folder, "documents").select("doc_id", "text").collect():

license_report: match words with a listed character class

Symptom: The license scan took 457 CPU seconds a GB, nearly all in the two stages that split texts into words.
Evidence: Those stages took 112 and 115 JVM seconds on 0.51 GB. The word pattern was a class of four ranges, which Java tests through a chain of calls for every character of the text.
Fix: List the same ASCII separators one by one, so that Java looks them up in a table. Words and results are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 625 -> 325 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5284 -> 1433 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 67 -> 28 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 304 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,8 +16,10 @@ from tilth.llm.license_templates import PHRASES, TEMPLATES, Template
 from tilth.llm.staging import Workspace
 from tilth.operators.joins import join_lookup
 
-# Anything but ASCII signs, spaces and controls.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII signs, spaces and controls. They are listed one by one, because Java's regular expressions find
+# listed characters in a table, but make several calls per character of the text to test a row of ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _PARAGRAPH_BREAK = r"\n[\x20\t\r]*\n"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
