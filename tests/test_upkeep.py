@@ -6,12 +6,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, at, frame, local_path, rows_of
+from tests.helpers import assert_same_rows, at, executed_plan, frame, local_path, rows_of, write_dataset
 from tilth import schemas
+from tilth.dataset import Dataset
 from tilth.functions.temporal import utc_date, utc_text, whole_second
 from tilth.jobs import loads, maintenance, merges, repairs
 from tilth.jobs.quarantine import QUARANTINE
-from tilth.queries.upkeep import export_readings_json
+from tilth.queries.upkeep import export_readings_json, merge_late_readings
 from tilth.sources.landing import read_lines
 from tilth.warehouse.star import FARMS, READINGS, REGIONS, WEATHER
 
@@ -155,6 +156,43 @@ def test_a_correction_keeps_its_id_and_leaves_other_days_alone(spark, warehouse)
     assert rows_of(warehouse.read(QUARANTINE), "row_id", "reason") == [(3, "no reading_ts")]
 
 
+def test_a_few_updates_label_a_merge_without_a_shuffle_of_the_table(spark, tmp_path):
+    time = at("2025-05-01T10:00")
+    readings = [dict(reading_id=1, sensor_id="S0", reading_ts=time)]
+    messages = [dict(msg_id=n, sensor_id=f"S{n}", reading_ts=time, received_at=time) for n in range(20_000)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+
+    merged = merge_late_readings(session, write_dataset(tmp_path, sensor_readings=readings, sensor_feed=messages))
+
+    assert "Exchange hashpartitioning" not in executed_plan(merged)
+    assert rows_of(merged.groupBy("merge_action").count()) == [("inserted", 19_999), ("updated", 1)]
+
+
+@pytest.mark.parametrize("new_sensors", [0, 1, 5])
+def test_a_merge_labels_and_numbers_odd_rows_whatever_the_share_of_updates(spark, tmp_path, new_sensors):
+    time = at("2025-05-01T10:00")
+    stored = [(-3, "S", time), (4, "S", time), (4, "K", time), (4, "K", time), (None, "N", time), (None, "K", time)]
+    stored += [(2, None, time), (1, "S", None), (0, "U", time)]
+    readings = [dict(zip(("reading_id", "sensor_id", "reading_ts"), row, strict=True)) for row in stored]
+    new = [f"new-{n}" for n in range(new_sensors)]
+    sensors = enumerate(["S", "S", "N", "U", None, *new])
+    messages = [dict(msg_id=n, sensor_id=sensor, reading_ts=time, received_at=time) for n, sensor in sensors] * 2
+    folder = write_dataset(tmp_path, sensor_readings=readings, sensor_feed=messages)
+    data = Dataset(spark, folder)
+    warehouse = data.scratch_warehouse(REGIONS, READINGS)
+
+    labels = rows_of(merge_late_readings(spark, folder), "sensor_id", "merge_action")
+    changes = merges.merge_messages(warehouse, data.table("sensor_feed"))
+
+    changed = [*((sensor, "updated") for sensor in "NSU"), *((sensor, "inserted") for sensor in new)]
+    assert_same_rows(labels, [*changed, *((sensor, "kept") for sensor in ("K", "K", "K", None, "S"))])
+    assert_same_rows(rows_of(changes, "sensor_id", "merge_action"), changed)
+    ids = rows_of(warehouse.readings.where(F.isnotnull("msg_id")), "reading_id", "sensor_id")
+    assert ids == [(-3, "S"), (0, "U"), *enumerate(["N", *new], start=5)]
+    assert warehouse.table(READINGS).ids.next_id() == 6 + new_sensors
+
+
 def test_flat_readings_move_to_their_new_days_with_every_other_value(stocked, stop_at):
     other_values = rows_of(stocked.readings.drop("reading_ts", "reading_date"))
     stop_at(READINGS.name)

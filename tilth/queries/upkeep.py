@@ -75,11 +75,15 @@ def merge_late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the sensor messages into the stored readings, and say what happened to each reading."""
     data = Dataset(spark, folder)
     warehouse = data.scratch_warehouse(REGIONS, READINGS)
-    changes = merges.merge_messages(warehouse, data.table("sensor_feed"))
     table, shown = warehouse.table(READINGS), (*READING_KEY, "farm_id", *WATCHED_MEASURES, "ingested_at")
-    rewritten = table.parts(table.days_of(changes))
-    labelled = table.read(rewritten).select(*shown).join(changes, READING_KEY, "left")
-    untouched = table.read(table.parts() - rewritten).select(*shown)
+    old_parts, first_new_id = table.parts(), table.ids.next_id()
+    changes = merges.merge_messages(warehouse, data.table("sensor_feed"))
+
+    # An inserted reading is known by its new id, so only the updated ones are looked up.
+    parts, updated = table.parts(), changes.where(F.col("merge_action") == "updated")
+    action = F.coalesce("merge_action", F.when(F.col("reading_id") >= first_new_id, "inserted")).alias("merge_action")
+    labelled = table.read(parts - old_parts).join(updated, READING_KEY, "left").select(*shown, action)
+    untouched = table.read(parts & old_parts).select(*shown)
     return labelled.unionByName(untouched, allowMissingColumns=True).fillna({"merge_action": "kept"})
 
 
