@@ -86,6 +86,40 @@ def test_days_whose_files_reach_the_target_size_are_not_compacted(stocked, awkwa
     assert report.where("files_after != files_before").isEmpty()
 
 
+def test_compaction_takes_the_open_day_from_the_scan_that_sizes_the_days(spark, stocked, awkward):
+    table, context = stocked.table(READINGS), spark.sparkContext
+    table.append(awkward.readings)
+
+    def jobs(name: str, open_from: date | None) -> int:
+        context.setLocalProperty("spark.jobGroup.id", name)
+        maintenance.compact_days(table, open_from, file_bytes=1)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs("day-found", None) == jobs("day-given", date(2025, 5, 4)) > 0
+
+
+@pytest.mark.parametrize("arrival", [at("2025-05-02T23:59"), None], ids=["known", "unknown"])
+def test_compaction_keeps_repeated_undated_and_ancient_rows(spark, warehouse, arrival):
+    table = warehouse.table(READINGS)
+    ancient, first, second = at("1582-10-10T12:00"), at("2025-05-01T10:00"), at("2025-05-02T10:00")
+    rows = [(1, ancient, None), (2, first, None), (2, first, None), (None, second, None), (3, None, arrival)]
+    for _ in range(2):
+        table.append(frame(spark, "reading_id int, reading_ts timestamp, ingested_at timestamp", rows))
+    stored, closed = rows_of(table.read()), arrival is not None
+
+    report = maintenance.compact_days(table)
+
+    assert rows_of(table.read()) == stored
+    assert rows_of(report) == [
+        (None, False, 2, 2, 2, 2),
+        (ancient.date(), closed, 2, 2, 2, 1 if closed else 2),
+        (first.date(), closed, 4, 4, 2, 1 if closed else 2),
+        (second.date(), False, 2, 2, 2, 2),
+    ]
+
+
 def test_an_export_loads_back_to_the_same_readings(spark, warehouse, awkward, tmp_path):
     exported = maintenance.export_readings(awkward.readings, str(tmp_path / "export"))
     loads.load_json_lines(warehouse, read_lines(spark, exported).withColumnRenamed("file_id", "load_id"), "back")
