@@ -11,6 +11,7 @@ from tests.llm.corpora import corpus, odd_rows, prose, tally
 from tilth.llm.license_templates import PHRASES, TEMPLATES, Template
 from tilth.llm.licenses import containment_join, scan_licenses
 from tilth.llm.queries import license_report, read_table
+from tilth.llm.staging import Workspace
 
 
 def words_of(text: str | None) -> list[str]:
@@ -87,6 +88,24 @@ def test_words_end_at_each_ascii_sign_and_are_found_without_character_ranges(spa
     assert classes and not any("-" in listed for listed in classes)
 
 
+def test_word_pairs_are_looked_up_by_hash_and_a_clash_matches_nothing(spark, monkeypatch):
+    plans, stage, xxhash64 = {}, Workspace.stage, F.xxhash64
+
+    def noting_plans(work, rows, purpose):
+        plans[purpose] = executed_plan(rows)
+        return stage(work, rows, purpose)
+
+    monkeypatch.setattr(Workspace, "stage", noting_plans)
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: xxhash64(*columns) % 2)
+    templates = [Template("reserved", "reserved", "All rights reserved"), Template("short", "short", "reserved")]
+    rows = [(1, "ALL rights, reserved"), (2, "reserved rights all"), (3, "allr ights reserved"), (4, "reserved")]
+
+    found = containment_join(corpus(spark, [*rows, *odd_rows()]), templates, 0.5)
+
+    assert tally(found, "key.doc_id", "label", "containment") == Counter([(1, "reserved", 1.0)])
+    assert re.search(r"BroadcastHashJoin \[\(xxhash64", plans["blocks"]) and "concat" not in plans["blocks"]
+
+
 def test_the_report_counts_the_phrases_of_the_sample_corpus(spark, data_root):
     folder, expected = str(data_root / "sf0.01"), Counter()
     for doc_id, text in read_table(spark, folder, "documents").select("doc_id", "text").collect():

license_report: look word pairs up by their hash

Symptom: The stage that finds template word pairs in the corpus still took 66 of the scan's 100 JVM seconds on 0.51 GB.
Evidence: Its plan joined every pair of neighbouring words into a string twice, once for a null check and once as the join key, though nearly no pair is in a template.
Fix: Keep a pair as its two words, join on their hash, and compare the words of each hit, so a clash matches nothing. Results and the corpus-wide token order are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 625 -> 325 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5284 -> 1433 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 67 -> 28 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 304 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -88,6 +88,10 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def _token(first: Column, second: Column) -> Column:
+    return F.struct(first.alias("first"), second.alias("second"))
+
+
 def _mentions(text: Column, phrases: Mapping[str, str]) -> Column:
     def places(words: Column, phrase: str, label: str) -> Column:
         sought = F.array(*map(F.lit, phrase.split()))
@@ -111,7 +115,7 @@ def _template_sets(spark: SparkSession, templates: Sequence[Template]) -> DataFr
     rows = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "entry"))
 
     def pairs(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, before: F.concat_ws(" ", words[before], word))
+        return F.transform(F.slice(words, 2, F.size(words)), lambda word, before: _token(words[before], word))
 
     tokens = let(_words(F.lower("entry.text")), pairs)
     return rows.select("template", "entry.label", "entry.family", tokens.alias("tokens"))
@@ -123,12 +127,16 @@ def _block_tokens(docs: DataFrame) -> DataFrame:
     blocks = keyed.select("key", paragraphs).select("key", "block", _words(F.col("paragraph")).alias("words"))
     # The outer form keeps Spark from splitting each paragraph once more, only to see whether it is empty.
     words = blocks.select("key", "block", "words", F.posexplode_outer("words").alias("at", "word"))
-    return words.select("key", "block", F.concat("word", F.lit(" "), F.get("words", F.col("at") + 1)).alias("token"))
+    return words.select("key", "block", _token(F.col("word"), F.get("words", F.col("at") + 1)).alias("token"))
 
 
 def _coded(tokens: DataFrame, vocabulary: DataFrame, *owner: str) -> DataFrame:
     """Each owner's set of token codes. Tokens of no template cannot add to a containment and are left out."""
-    return tokens.join(F.broadcast(vocabulary), "token").groupBy(*owner).agg(F.collect_set("code").alias("codes"))
+    # Nearly every token is in no template, and a number is ruled out much faster than two words.
+    known = F.broadcast(vocabulary.withColumnRenamed("token", "known"))
+    hits = tokens.join(known, F.xxhash64("token") == F.xxhash64("known"))
+    code = F.when(F.col("token") == F.col("known"), F.col("code"))
+    return hits.groupBy(*owner).agg(F.collect_set(code).alias("codes"))
 
 
 def _frequency_ranks(blocks: DataFrame, vocabulary: DataFrame) -> Column:
